@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,15 +12,23 @@ from voxtriage.study import CLASS_LABELS
 # Averaging equal values can leave differences of this relative size, which are not variation.
 ROUNDING_NOISE = 1e-13
 
+# Statistics that agree to this many decimals are ties, whatever the order of summation.
+TIE_DECIMALS = 12
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, safe with dots, spaces and backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_array(items: Iterable[str]) -> Column:
+    """An array of SQL expressions. One string reaches the JVM far faster than hundreds of Column calls."""
+    return F.expr(f"array({', '.join(items)})")
+
+
 def packed(columns: Sequence[str]) -> Column:
     """Numeric columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'cast({quoted(name)} as double)' for name in columns)})").cast("array<double>")
+    return sql_array(map(quoted, columns)).cast("array<double>")
 
 
 def text_array(texts: Sequence[str]) -> Column:
@@ -28,6 +36,16 @@ def text_array(texts: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
+def name_at(names: Sequence[str], position: str = "pos") -> Column:
+    """The name that a position column stands for. Positions are what gets shuffled; names are added last."""
+    return F.get(text_array(names), position)
+
+
+def index_of(items: Column | str, item: Column | str) -> Column:
+    """The place from 0 of an item's first occurrence, or -1, for which ``get`` gives null."""
+    return F.array_position(items, item).cast("int") - 1
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf
@@ -38,6 +56,11 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def finite_sql(value: str) -> str:
+    """``finite`` as SQL text, with the result as a double."""
+    return f"if(abs(double({value})) < double('inf'), double({value}), null)"
+
+
 def has_no_nulls(values: Column) -> Column:
     """Whether an array of finite doubles is filled everywhere.
 
@@ -65,6 +88,11 @@ def percent(part: Column, whole: Column) -> Column:
     return F.round(F.try_divide(part * 100.0, whole), 1)
 
 
+def reported(value: Column | str) -> Column:
+    """A metric or probability as it is shown to people: rounded half up to four decimals."""
+    return F.round(value, 4)
+
+
 def logistic(score: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-score))
 
@@ -93,5 +121,5 @@ def hour_start(moment: Column) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """Wrap a costly expression so that later filters use its result instead of a pushed-down copy of it."""
+    """Wrap a costly expression so that later filters and lambdas use its result instead of a copy of it."""
     return F.explode(F.array(value))

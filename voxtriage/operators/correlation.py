@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtriage.functions.arrays import to_matrix
-from voxtriage.functions.columns import ROUNDING_NOISE
+from voxtriage.functions.columns import ROUNDING_NOISE, name_at
 from voxtriage.operators.matrix import FeatureMatrix
 
 PAIRS_PER_STRIPE = 2048

@@ -6,10 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtriage.functions.columns import has_no_nulls, quoted, text_array
+from voxtriage.errors import InvalidInput
+from voxtriage.functions.columns import finite_sql, has_no_nulls, name_at, quoted, sql_array, text_array
 from voxtriage.runtime import materialize
 
 
+def require_columns(table: DataFrame, names: Sequence[str]) -> None:
+    present = set(table.columns)
+    absent = [name for name in names if name not in present]
+    if absent:
+        raise InvalidInput(f"The table has no column named {', '.join(absent)}.")
+
+
 @dataclass(frozen=True)
 class FeatureMatrix:
     """Rows whose array column ``values`` holds one finite double or null for each name in ``features``.
@@ -21,6 +29,13 @@ class FeatureMatrix:
     rows: DataFrame
     features: Sequence[str]
 
+    @staticmethod
+    def from_wide(table: DataFrame, features: Sequence[str], carried: Sequence[str] = ()) -> "FeatureMatrix":
+        """Pack named columns, row by row. NaN and the infinities count as missing."""
+        require_columns(table, [*carried, *features])
+        values = sql_array(finite_sql(quoted(name)) for name in features).cast("array<double>")
+        return FeatureMatrix(table.select(*carried, values.alias("values")), features)
+
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
@@ -39,10 +54,22 @@ class FeatureMatrix:
     def with_column(self, name: str, value: Column) -> "FeatureMatrix":
         return FeatureMatrix(self.rows.withColumn(name, value), self.features)
 
+    def carrying(self, *columns: str) -> "FeatureMatrix":
+        return FeatureMatrix(self.rows.select(*columns, "values"), self.features)
+
+    def join(self, other: DataFrame, key: str) -> "FeatureMatrix":
+        return FeatureMatrix(self.rows.join(other, key), self.features)
+
     def complete(self) -> "FeatureMatrix":
         """The rows that lack no feature. Nothing is ever imputed."""
         return self.where(has_no_nulls(F.col("values")))
 
+    def with_blank_row(self) -> "FeatureMatrix":
+        """Add a row without values, so that statistics per feature list every feature even if there is no data."""
+        nothing = F.array_repeat(F.lit(None).cast("double"), len(self.features))
+        blank = self.spark.range(1, numPartitions=1).select(nothing.alias("values"))
+        return FeatureMatrix(self.rows.unionByName(blank, allowMissingColumns=True), self.features)
+
     def materialize(self) -> "FeatureMatrix":
         return self.transform(materialize)
 
@@ -53,10 +80,18 @@ class FeatureMatrix:
     def value_of(self, feature: str) -> Column:
         return F.col("values")[self.features.index(feature)]
 
+    def values_of(self, features: Sequence[str]) -> Column:
+        if list(features) == list(self.features):
+            return F.col("values")
+        return sql_array(f"`values`[{pos}]" for pos in self.positions(features))
+
+    def lacking(self) -> Column:
+        """The names of the features for which a row has no value, in order."""
+        return F.filter(text_array(self.features), lambda _, pos: F.get("values", pos).isNull())
+
     def select(self, features: Sequence[str]) -> "FeatureMatrix":
         """Keep only these features, in this order."""
-        picks = ", ".join(f"`values`[{pos}]" for pos in self.positions(features))
-        return FeatureMatrix(self.rows.withColumn("values", F.expr(f"array({picks})")), list(features))
+        return FeatureMatrix(self.rows.withColumn("values", self.values_of(features)), list(features))
 
     def cells(self) -> DataFrame:
         """One row per row and feature, with ``pos``, ``value`` and ``feature``."""
@@ -70,8 +105,3 @@ class FeatureMatrix:
         named = [f"`values`[{pos}] as {quoted(name)}" for pos, name in enumerate(self.features)]
         trailing = ["class"] if "class" in self.carried else []
         return self.rows.selectExpr(*leading, *named, *trailing)
-
-
-def name_at(names: Sequence[str], position: str = "pos") -> Column:
-    """The name that a position column stands for. Positions are what gets shuffled; names are added last."""
-    return F.get(text_array(names), position)

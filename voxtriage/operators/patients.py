@@ -1,84 +1,62 @@
 """From recordings to patients: the mean of every column over its finite values.
 
-One aggregate per column is fine for the few dozen inputs of a model, but with hundreds of columns Spark
-plans slowly and drops code generation. A wide table is therefore folded into blocks of a few columns and
-grouped by patient and block, so that one small generated aggregate serves all columns. Either way Spark
-aggregates before the shuffle, and a patient with a third of all recordings costs no more than any other.
+Recordings are grouped by patient and block of columns. Spark aggregates before the shuffle, so a patient
+with a third of all recordings costs no more than any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
-from voxtriage.functions.columns import finite, packed, quoted
-from voxtriage.operators.matrix import FeatureMatrix, name_at
+from voxtriage.functions.columns import finite, name_at, packed, sql_array
+from voxtriage.operators.blocks import fold_columns
+from voxtriage.operators.matrix import FeatureMatrix, require_columns
 
-MAX_UNFOLDED_COLUMNS = 40
-BLOCK_WIDTH = 16
-
-
-def require_columns(recordings: DataFrame, names: Sequence[str]) -> None:
-    present = set(recordings.columns)
-    absent = [name for name in names if name not in present]
-    if absent:
-        raise InvalidInput(f"The recordings have no column named {', '.join(absent)}.")
+BLOCK_WIDTH = 32
 
 
 def feature_columns(recordings: DataFrame) -> list[str]:
     """All columns but id and class, in table order."""
     require_columns(recordings, ["id", "class"])
-    return [name for name in recordings.columns if name not in ("id", "class")]
-
-
-def fold_columns(table: DataFrame, carried: Sequence[str], columns: Sequence[str], width: int) -> DataFrame:
-    """Cut each row into blocks of ``width`` columns, named c0, c1, ... and null where not finite.
-
-    ``first_pos`` is the place of a block's first column in ``columns``. The last block is padded with nulls.
-    """
-    if width == len(columns):
-        rows = table.selectExpr(
-            *carried, "0 as first_pos", *[f"cast({quoted(name)} as double) as c{i}" for i, name in enumerate(columns)]
-        )
-    else:
-        rows = (
-            table.select(*carried, packed(columns).alias("cells"))
-            .selectExpr("*", f"explode(sequence(0, {len(columns) - 1}, {width})) as first_pos")
-            .selectExpr(*carried, "first_pos", *[f"get(cells, first_pos + {i}) as c{i}" for i in range(width)])
-        )
-    cleaned = [f"if(abs(c{i}) < double('inf'), c{i}, null) as c{i}" for i in range(width)]
-    return rows.selectExpr(*carried, "first_pos", *cleaned)
-
-
-def _aggregate_blocks(recordings: DataFrame, columns: Sequence[str], **functions: str) -> DataFrame:
-    """Per patient and block: the mean class, and one array per named SQL aggregate function."""
-    require_columns(recordings, ["id", "class", *columns])
-    width = len(columns) if len(columns) <= MAX_UNFOLDED_COLUMNS else BLOCK_WIDTH
-    arrays = [
-        F.expr(f"array({', '.join(f'{function}(c{i})' for i in range(width))})").alias(name)
-        for name, function in functions.items()
-    ]
+    features = [name for name in recordings.columns if name not in ("id", "class")]
+    if not features:
+        raise InvalidInput("The recordings have no columns besides id and class.")
+    return features
+
+
+def measured_columns(recordings: DataFrame) -> list[str]:
+    """All columns but id, in table order."""
+    return [name for name in recordings.columns if name != "id"]
+
+
+def aggregate_blocks(recordings: DataFrame, columns: Sequence[str], **functions: str) -> DataFrame:
+    """Per patient and block: the mean class, ``n_recordings`` and one array per named SQL aggregate function."""
+    width = min(len(columns), BLOCK_WIDTH)
+    arrays = [sql_array(f"{function}(c{i})" for i in range(width)).alias(name) for name, function in functions.items()]
     return (
         fold_columns(recordings, ["id", "class"], columns, width)
         .where("id is not null")
         .groupBy("id", "first_pos")
-        .agg(F.avg(finite(F.col("class"))).alias("class"), *arrays)
+        .agg(F.avg(finite(F.col("class"))).alias("class"), F.count("*").alias("n_recordings"), *arrays)
     )
 
 
-def _aggregate_patients(recordings: DataFrame, columns: Sequence[str], **functions: str) -> DataFrame:
-    blocks = _aggregate_blocks(recordings, columns, **functions)
-    if len(columns) <= MAX_UNFOLDED_COLUMNS:
+def join_blocks(blocks: DataFrame, n_columns: int) -> DataFrame:
+    """Put the blocks of each patient together again, into one row with arrays of ``n_columns`` entries."""
+    if n_columns <= BLOCK_WIDTH:
         return blocks.drop("first_pos")
+    scalars = ["class", "n_recordings"]
+    arrays = [name for name in blocks.columns if name not in ("id", "first_pos", *scalars)]
     # Each list has one entry per block, whatever the number of recordings.
-    in_order = F.sort_array(F.collect_list(F.struct("first_pos", *functions)))
-    joined = [F.slice(F.flatten(F.col("blocks")[name]), 1, len(columns)).alias(name) for name in functions]
+    in_order = F.sort_array(F.collect_list(F.struct("first_pos", *arrays)))
+    joined = [F.slice(F.flatten(F.col("blocks")[name]), 1, n_columns).alias(name) for name in arrays]
     return (
         blocks.repartition("id")
         .groupBy("id")
-        .agg(F.first("class").alias("class"), in_order.alias("blocks"))
-        .select("id", "class", *joined)
+        .agg(*[F.first(name).alias(name) for name in scalars], in_order.alias("blocks"))
+        .select("id", *scalars, *joined)
     )
 
 
@@ -88,7 +66,8 @@ def _with_clear_class(patients: DataFrame) -> DataFrame:
 
 def all_patients(recordings: DataFrame, features: Sequence[str]) -> FeatureMatrix:
     """The feature means of every patient. ``class`` is the mean class: a fraction if diagnoses conflict."""
-    return FeatureMatrix(_aggregate_patients(recordings, features, values="avg"), features)
+    means = join_blocks(aggregate_blocks(recordings, features, values="avg"), len(features))
+    return FeatureMatrix(means.drop("n_recordings"), features)
 
 
 def diagnosed_patients(recordings: DataFrame, features: Sequence[str] | None = None) -> FeatureMatrix:
@@ -100,9 +79,9 @@ def diagnosed_patients(recordings: DataFrame, features: Sequence[str] | None = N
 def diagnosed_cells(recordings: DataFrame, features: Sequence[str]) -> DataFrame:
     """The means of ``diagnosed_patients`` as (id, class, pos, value), without the shuffle that joins blocks."""
     return (
-        _with_clear_class(_aggregate_blocks(recordings, features, values="avg"))
-        .select("id", "class", "first_pos", F.posexplode_outer("values").alias("offset", "value"))
-        .select("id", "class", (F.col("first_pos") + F.col("offset")).alias("pos"), "value")
+        _with_clear_class(aggregate_blocks(recordings, features, values="avg"))
+        .select("id", "class", "first_pos", F.posexplode_outer("values").alias("shift", "value"))
+        .selectExpr("id", "class", "first_pos + shift as pos", "value")
         .where(F.col("pos") < len(features))
     )
 
@@ -126,7 +105,7 @@ def diagnoses(recordings: DataFrame) -> DataFrame:
     return _with_clear_class(patients)
 
 
-def _standing():
+def _standing() -> Column:
     mean_class = F.col("mean_class")
     return (
         F.when(F.col("id").isNull(), "no_id")
@@ -148,29 +127,27 @@ def intake_summary(recordings: DataFrame) -> DataFrame:
     """One row that accounts for what training has to leave out."""
     standing = _standing()
     return class_tally(recordings).agg(
-        F.coalesce(F.sum("n_recordings"), F.lit(0)).alias("n_recordings"),
-        F.coalesce(F.sum(F.when(standing == "no_id", F.col("n_recordings"))), F.lit(0)).alias("n_without_id"),
+        F.zeroifnull(F.sum("n_recordings")).alias("n_recordings"),
+        F.zeroifnull(F.sum(F.when(standing == "no_id", F.col("n_recordings")))).alias("n_without_id"),
         F.count_if(standing == "diagnosed").alias("n_diagnosed"),
         F.count_if(standing == "no_class").alias("n_no_class"),
         F.count_if(standing == "unclear_class").alias("n_unclear_class"),
     )
 
 
-def patient_totals(recordings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per patient, arrays with the ``counts`` and ``sums`` of each column's finite values.
+def mean_blocks(recordings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The aggregation behind ``patient_table``, on its own so that a stream can keep it as its state."""
+    return aggregate_blocks(recordings, columns, values="avg", _counts="count")
+
 
-    Unlike means, totals can be brought up to date by adding those of later recordings.
-    """
-    return _aggregate_patients(recordings, columns, counts="count", sums="sum").drop("class")
+def patient_table(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per patient with a named column per mean. ``_counts`` tells how many values each one rests on."""
+    return FeatureMatrix(join_blocks(blocks, len(columns)).select("id", "_counts", "values"), columns).wide()
 
 
-def means_from_totals(totals: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per patient and column, with ``column_name``, ``n_values`` and ``mean_value``."""
-    carried = [name for name in totals.columns if name not in ("id", "counts", "sums")]
-    return totals.select("id", "sums", *carried, F.posexplode_outer("counts").alias("pos", "n_values")).select(
-        "id",
-        name_at(columns).alias("column_name"),
-        "n_values",
-        F.try_divide(F.get("sums", "pos"), F.col("n_values")).alias("mean_value"),
-        *carried,
+def listed_means(table: DataFrame, columns: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """A patient table as one row per patient and column, with ``column_name``, ``n_values`` and ``mean_value``."""
+    cells = table.select("id", "_counts", *carried, F.posexplode(packed(columns)).alias("pos", "mean_value"))
+    return cells.select(
+        "id", name_at(columns).alias("column_name"), F.get("_counts", "pos").alias("n_values"), "mean_value", *carried
     )

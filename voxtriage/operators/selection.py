@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
-from voxtriage.functions.columns import unit_scaled, varies
+from voxtriage.functions.columns import TIE_DECIMALS, name_at, unit_scaled, varies
 from voxtriage.operators.correlation import Cohorts, pairwise_correlations
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.runtime import concurrently
 from voxtriage.study import CORRELATION_THRESHOLD, K_FEATURES
 
-# Scores and correlations that agree to this many decimals are ties, whatever the order of summation.
-TIE_DECIMALS = 12
-
 
 def minmax_scale(cells: DataFrame) -> DataFrame:
     """Add ``scaled`` to (pos, value) cells: the value's place in its feature's range, from 0 to 1."""
@@ -34,7 +31,7 @@ def minmax_scale(cells: DataFrame) -> DataFrame:
 
 
 def chi2_scores(cells: DataFrame, cohorts: Cohorts | None = None) -> DataFrame:
-    """Score (class, pos, value) cells: one row (cohort, pos, n, chi2, place) per cohort and feature.
+    """Score (class, pos, value) cells: one row (cohort, pos, n, chi2) per cohort and feature.
 
     A feature's min-max scaled values are taken as mass, and chi2 measures how far the mass that falls on
     each class is from that class's share of the rows. This is not Spark ML's test of categorical features.
@@ -42,8 +39,7 @@ def chi2_scores(cells: DataFrame, cohorts: Cohorts | None = None) -> DataFrame:
 
         n0 * n1 * (mean1 - mean0)^2 / ((max - min) * (n0 * (mean0 - min) + n1 * (mean1 - min)))
 
-    so the values need no scaling pass of their own. Constant features have no score and rank last; ties go
-    to the later column.
+    so the values need no scaling pass of their own. Constant features have no score.
     """
     cohorts = cohorts or Cohorts.everyone()
     in_class = [F.when(F.col("class") == label, F.col("value")) for label in (0, 1)]
@@ -68,10 +64,29 @@ def chi2_scores(cells: DataFrame, cohorts: Cohorts | None = None) -> DataFrame:
     mean0, mean1 = F.try_divide("sum0", n0), F.try_divide("sum1", n1)
     mass = n0 * (mean0 - low) + n1 * (mean1 - low)
     chi2 = F.coalesce(F.try_divide((mean1 - mean0) ** 2 * n0 * n1, (high - low) * mass), F.lit(0.0))
-    best_first = Window.partitionBy("cohort").orderBy(F.round("chi2", TIE_DECIMALS).desc_nulls_last(), F.desc("pos"))
-    return by_cohort.select(
-        "cohort", "pos", (n0 + n1).alias("n"), F.when(varies(low, high), chi2).alias("chi2")
-    ).withColumn("place", F.row_number().over(best_first))
+    return by_cohort.select("cohort", "pos", (n0 + n1).alias("n"), F.when(varies(low, high), chi2).alias("chi2"))
+
+
+def chi2_ranking(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Every feature with its score and ``place``. Unscored ones rank last, and ties go to the later column."""
+    every_feature = cells.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) as pos")
+    # The window sees one row per feature.
+    best_first = Window.orderBy(F.round("chi2", TIE_DECIMALS).desc_nulls_last(), F.desc("pos"))
+    return every_feature.join(chi2_scores(cells), "pos", "left").select(
+        name_at(features).alias("feature"),
+        F.zeroifnull("n").alias("n_patients"),
+        "chi2",
+        F.row_number().over(best_first).alias("place"),
+    )
+
+
+def chi2_by_feature(patients: FeatureMatrix, cohorts: Cohorts | None = None) -> list[dict[str, float]]:
+    """Per cohort, the score of each feature that has one."""
+    cohorts = cohorts or Cohorts.everyone()
+    scores = [{} for _ in cohorts.members]
+    for row in chi2_scores(patients.cells(), cohorts).where("chi2 is not null").collect():
+        scores[row.cohort][patients.features[row.pos]] = row.chi2
+    return scores
 
 
 @dataclass(frozen=True)
@@ -137,9 +152,7 @@ def screen_features(
     patients: FeatureMatrix, floor: float = CORRELATION_THRESHOLD, cohorts: Cohorts | None = None
 ) -> list[FeatureScreen]:
     """One screen per cohort, for thresholds of ``floor`` or more. Scans the patients twice in all."""
-    scored = chi2_scores(patients.cells(), cohorts).where("chi2 is not null").select("cohort", "pos", "chi2")
-    pairs, scores = concurrently(patients.spark, [lambda: strong_pairs(patients, floor, cohorts), scored.collect])
-    return [
-        FeatureScreen(found, {patients.features[row.pos]: row.chi2 for row in scores if row.cohort == cohort})
-        for cohort, found in enumerate(pairs)
-    ]
+    pairs, scores = concurrently(
+        patients.spark, [lambda: strong_pairs(patients, floor, cohorts), lambda: chi2_by_feature(patients, cohorts)]
+    )
+    return [FeatureScreen(*statistics) for statistics in zip(pairs, scores)]

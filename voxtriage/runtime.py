@@ -45,6 +45,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later plans can skip columns and know the true size."""
+    folder = scratch_folder(frame.sparkSession, "staged")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in the cache for the length of a block. Lost parts are recomputed from lineage."""
@@ -55,6 +62,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all cores by a unique key, ahead of work that costs far more than their bytes suggest."""
+    spark = frame.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(n_tasks, key)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -65,5 +79,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of metadata, such as one row per feature, that is embedded in the plan and needs no task."""
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], schema=to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    columns = list(zip(*rows)) or [[] for _ in struct]
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(struct)), struct)

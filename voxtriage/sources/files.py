@@ -26,6 +26,17 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_data_file(spark: SparkSession, path: str) -> str:
+    """The name of some visible entry of a folder; the path's own last part if it is a file or a pattern."""
+    file_system, location = _locate(spark, path)
+    if file_system.isDirectory(location):
+        for status in file_system.listStatus(location):
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+    return location.getName()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -54,11 +54,11 @@ class Table:
                     break
         return live[::-1]
 
-    def read(self, before: int | None = None, schema=None) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         folders = [version.folder for version in self.live_versions(before)]
         if not folders:
             raise ArtifactMissing(f"No table has been written at {self.path}.")
-        rows = self.spark.read.load(folders, self.file_format, schema)
+        rows = self.spark.read.load(folders, self.file_format)
         if not self.keys or len(folders) == 1:
             return rows
         # Paths sort by version, and a key has at most one row in each of the few live versions.
@@ -70,13 +70,13 @@ class Table:
             .drop("_file", "_age")
         )
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as read from it."""
-        folder = self._write(rows, self.next_version(), "full")
-        return self.spark.read.load(folder, self.file_format, rows.schema)
+        return self._write(rows, self.next_version() if version is None else version, "full")
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        self._write(rows, self.next_version() if version is None else version, "delta")
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add these rows, and return them as read from the table."""
+        return self._write(rows, version, "delta")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert rows with new keys and update those with known ones. ``rows`` holds each key once."""
@@ -84,12 +84,12 @@ class Table:
         if len(self.live_versions()) > MAX_LIVE_VERSIONS:
             self._write(self.read(), version, "full")
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
+    def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
         prefix = f"v{number:010d}-"
         attempt = sum(name.startswith(prefix) for name in files.children(self.spark, self.path))
         folder = f"{self.path}/{prefix}{attempt:03d}-{kind}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder, self.file_format)
-        return folder
+        return self.spark.read.load(folder, self.file_format, rows.schema)
 
     def _newest_first(self) -> Iterator[Version]:
         previous = None
