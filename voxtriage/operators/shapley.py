@@ -56,15 +56,17 @@ def _exact(forest: TreeModel, bundles: Sequence[Paths], rows: np.ndarray) -> tup
 def _feature_sets(n_players: int, n_sets: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Masks of feature sets and their regression weights (Lundberg and Lee, 2017).
 
-    If the budget covers all proper subsets the result is exact. Otherwise sizes follow the Shapley kernel, and
-    every set comes with its complement, which cancels the error from all pairwise interactions.
+    If the budget covers all proper subsets the result is exact. Otherwise every single feature is a set, the
+    other sets are drawn by the Shapley kernel, and each comes with its complement, which cancels the error from
+    pairwise interactions. That takes at least three sets per feature, to which a smaller budget is raised.
     """
+    n_sets = max(n_sets, 3 * n_players)
     if 2**n_players - 2 <= n_sets:
         masks = np.array(list(product([False, True], repeat=n_players)), dtype=bool)[1:-1]
         return masks, np.array([1 / math.comb(n_players - 2, size - 1) for size in masks.sum(axis=1)])
     generator, sizes = np.random.default_rng(seed), np.arange(1, n_players)
     kernel = 1 / (sizes * (n_players - sizes))
-    n_drawn = max(n_sets // 2 - n_players, 1)
+    n_drawn = n_sets // 2 - n_players
     drawn = generator.choice(sizes[1:-1], n_drawn, p=kernel[1:-1] / kernel[1:-1].sum())
     masks = np.vstack([np.eye(n_players, dtype=bool), *[generator.permutation(n_players) < size for size in drawn]])
     weights = np.r_[np.full(n_players, 2 * kernel[0] / n_players), np.full(n_drawn, kernel[1:-1].sum() / n_drawn)]

@@ -1,9 +1,12 @@
 """A stored table of patient means that uploads are merged into, without reading old recordings again.
 
-The store keeps sums and counts, which unlike means can be added up. Merges use a ledger in the same way as
-ingestion, so merging a file again, or rerunning a merge that stopped, changes nothing.
+The store covers the workspace's listed features and the class. It keeps sums and counts, which unlike means can
+be added up. Merges use a ledger in the same way as ingestion, so merging a file again, or rerunning a merge that
+stopped, changes nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,53 +14,68 @@ from voxtriage.functions.columns import name_at
 from voxtriage.operators.patients import aggregate_blocks, join_blocks
 from voxtriage.plans.ingest import unseen_uploads
 from voxtriage.runtime import small_frame, staged
+from voxtriage.sources.inputs import read_recordings
+from voxtriage.sources.tables import Table
 from voxtriage.sources.uploads import accepted_lines
 from voxtriage.sources.workspace import Workspace
 
+LEDGER = "merged_uploads"
+
+
+def _store(workspace: Workspace) -> Table:
+    return workspace.table("patient_totals", keys=["id"])
+
+
+def _totals(recordings: DataFrame, features: Sequence[str]) -> DataFrame:
+    columns = [*features, "class"]
+    blocks = aggregate_blocks(recordings, columns, counts="count", sums="sum")
+    return join_blocks(blocks, len(columns)).select("id", "counts", "sums")
+
+
+def _labelled(totals: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Name the features in the schema, so that the store stays readable when training saves another list."""
+    return totals.withMetadata("sums", {"features": list(features)})
+
+
+def _features(stored: DataFrame) -> list[str]:
+    return stored.schema["sums"].metadata["features"]
+
+
+def store_patients(workspace: Workspace, data: str | DataFrame) -> None:
+    """Build the patient store afresh from recordings, with no upload merged."""
+    features, ledger = workspace.load_features(), workspace.table(LEDGER)
+    totals, version = _totals(read_recordings(workspace.spark, data), features), ledger.next_version()
+    _store(workspace).replace(_labelled(totals.withColumn("merge_action", F.lit("unchanged")), features), version)
+    ledger.replace(small_frame(workspace.spark, [], "upload_id long"), version)
+
+
+def merge_uploads(workspace: Workspace, uploads: DataFrame) -> None:
+    """Add the readable lines of new uploads to the patient store. Only the patients in them are written."""
+    ledger = workspace.table(LEDGER)
+    version = ledger.next_version()
+    stored = _store(workspace).read(before=version)
+    features, fresh = _features(stored), unseen_uploads(uploads, ledger)
+    # Knowing the size of the arrivals, Spark sends a small batch to the store instead of shuffling the store.
+    arrivals = staged(_totals(accepted_lines(fresh, features, ["id", "class"]).wide(), features))
+    known = stored.join(arrivals.select("id"), "id", "left_semi").select("id", F.struct("*").alias("old"))
+
+    def added(name: str) -> Column:
+        both = F.zip_with(name, f"old.{name}", lambda new, old: F.zeroifnull(new) + F.zeroifnull(old))
+        return F.coalesce(both, name).alias(name)
+
+    action = F.when(F.col("old.merge_action") != "inserted", "updated").otherwise("inserted").alias("merge_action")
+    changed = arrivals.join(known, "id", "left").select("id", added("counts"), added("sums"), action)
+    _store(workspace).upsert(_labelled(changed, features), version)
+    ledger.append(fresh.select("upload_id"), version)
+
 
-class PatientStore:
-    """The means of the workspace's listed features and of the class, per patient."""
-
-    def __init__(self, workspace: Workspace):
-        self.features = workspace.load_features()
-        self.columns = [*self.features, "class"]
-        self.totals = workspace.table("patient_totals", keys=["id"])
-        self.ledger = workspace.table("merged_uploads")
-
-    def _totals_of(self, recordings: DataFrame) -> DataFrame:
-        blocks = aggregate_blocks(recordings, self.columns, counts="count", sums="sum")
-        return join_blocks(blocks, len(self.columns)).select("id", "counts", "sums")
-
-    def rebuild(self, recordings: DataFrame) -> None:
-        """Start over from these recordings, with no upload merged."""
-        version = self.ledger.next_version()
-        self.totals.replace(self._totals_of(recordings).withColumn("merge_action", F.lit("unchanged")), version)
-        self.ledger.replace(small_frame(recordings.sparkSession, [], "upload_id long"), version)
-
-    def merge(self, uploads: DataFrame) -> None:
-        """Add the readable lines of new uploads. Only the patients that they mention are written."""
-        version = self.ledger.next_version()
-        stored, fresh = self.totals.read(before=version), unseen_uploads(uploads, self.ledger)
-        # Knowing the size of the arrivals, Spark sends a small batch to the store instead of shuffling the store.
-        arrivals = staged(self._totals_of(accepted_lines(fresh, self.features, ["id", "class"]).wide()))
-        known = stored.join(arrivals.select("id"), "id", "left_semi").select("id", F.struct("*").alias("old"))
-
-        def added(name: str) -> Column:
-            both = F.zip_with(name, f"old.{name}", lambda new, old: F.zeroifnull(new) + F.zeroifnull(old))
-            return F.coalesce(both, name).alias(name)
-
-        action = F.when(F.col("old.merge_action") != "inserted", "updated").otherwise("inserted").alias("merge_action")
-        changed = arrivals.join(known, "id", "left").select("id", added("counts"), added("sums"), action)
-        self.totals.upsert(changed, version)
-        self.ledger.append(fresh.select("upload_id"), version)
-
-    def means(self) -> DataFrame:
-        """One row per patient and column. ``merge_action`` tells what uploads did to the patient since the rebuild."""
-        cells = self.totals.read().select("*", F.posexplode("counts").alias("pos", "n_values"))
-        return cells.select(
-            "id",
-            name_at(self.columns).alias("column_name"),
-            "n_values",
-            F.try_divide(F.get("sums", "pos"), "n_values").alias("mean_value"),
-            "merge_action",
-        )
+def stored_means(workspace: Workspace) -> DataFrame:
+    """One row per patient and column. ``merge_action`` tells what uploads did to the patient since the build."""
+    stored = _store(workspace).read()
+    return stored.select("*", F.posexplode("counts").alias("pos", "n_values")).select(
+        "id",
+        name_at([*_features(stored), "class"]).alias("column_name"),
+        "n_values",
+        F.try_divide(F.get("sums", "pos"), "n_values").alias("mean_value"),
+        "merge_action",
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxtriage.models.classifiers import LINEAR
 from voxtriage.plans.ingest import ingest, line_statuses
-from voxtriage.plans.patient_store import PatientStore
+from voxtriage.plans.patient_store import merge_uploads, store_patients, stored_means
 from voxtriage.plans.predict import screen_uploads
 from voxtriage.queries import folder
 from voxtriage.sources.model_tables import ModelTableFolder
@@ -45,7 +45,7 @@ def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_patient_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored patient means after merging the uploads into those of the recordings."""
-    store = PatientStore(folder.workspace_with_features(spark, data_dir))
-    store.rebuild(folder.recordings(spark, data_dir))
-    store.merge(_uploads(spark, data_dir))
-    return store.means()
+    workspace = folder.workspace_with_features(spark, data_dir)
+    store_patients(workspace, folder.recordings(spark, data_dir))
+    merge_uploads(workspace, _uploads(spark, data_dir))
+    return stored_means(workspace)

@@ -18,6 +18,7 @@ N_FOLDS = 5
 SPLIT_SEED = 10
 RESAMPLE_SEED = 0
 MODEL_SEED = 42
+N_TREES = 100
 BACKGROUND_SIZE = 50
 
 TRAINING = "training"
