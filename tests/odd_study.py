@@ -121,7 +121,8 @@ def _trial_scores() -> pa.Table:
         for patient in [*range(90), *[5] * 45, None]:
             label = int((patient or 0) % 3 > 0)
             rows.append((model, patient, label, scorer(label)))
-    rows += [("fine", 1, 0, 0.9), ("fine", 2, None, 0.4), ("fine", 2, 2, 0.4), ("fine", 3, 0, -0.0), ("cases", 1, 1, 1.0)]
+    rows += [("fine", 1, 0, 0.9), ("fine", 2, None, 0.4), ("fine", 2, 2, 0.4), ("fine", 3, 0, -0.0)]
+    rows.append(("affected_only", 1, 1, 1.0))
     table = pa.table(list(zip(*rows)), ["model", "id", "class", "score"])
     return table.append_column("scored_at", [[START + timedelta(hours=7 * i % 60) for i in range(len(rows))]])
 
@@ -139,7 +140,8 @@ def _tree_nodes() -> list[dict]:
             return
         feature, left_cover = str(generator.choice(list(centres))), int(generator.integers(1, cover))
         row |= {"is_leaf": False, "feature": feature, "threshold": centres[feature] * generator.choice([0.98, 1, 1.02])}
-        nodes.append(row | {"left_node": 2 * node + 2, "right_node": 2 * node + 1, "gain": (tree > 1) * generator.random()})
+        row |= {"left_node": 2 * node + 2, "right_node": 2 * node + 1}
+        nodes.append(row | {"gain": (tree > 1) * generator.random()})
         grow(model, tree, 2 * node + 2, left_cover, depth - 1)
         grow(model, tree, 2 * node + 1, cover - left_cover, depth - 1)
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.compare import assert_same_rows, run_sql
@@ -119,6 +120,18 @@ def test_training_one_model_leaves_the_others_alone(workspace, odd_dir):
     assert changed == workspace.load().names == ["logistic_regression"]
 
 
+def test_leak_free_training_is_evaluated_on_its_own_holdout(spark, workspace, odd_dir):
+    recordings, patients = folder.recordings(spark, odd_dir), by_hand.patients(odd_dir)
+    held_out = patients.head(-(-len(patients) // 10))
+    options = {"k_features": 5, "test_size": 0.1, "model": "logistic_regression", "leak_free": True}
+    [model] = train(workspace, recordings, **options).trained.models
+    assert evaluate(workspace, recordings).first().n_patients == len(held_out.dropna(subset=model.features))
+
+    spike = F.when(F.col("id").isin(held_out.index.tolist()), 1e6).otherwise(0.0)
+    tampered = recordings.withColumns({name: recordings[name] + spike for name in model.features})
+    assert train(workspace, tampered, **options).trained.features == model.features
+
+
 def test_freshly_trained_models_are_ranked_explained_and_checked(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(training, "train", partial(train, k_features=7, n_trees=3))
     ranking = training.trained_feature_importance(spark, odd_dir).toPandas().sort_values("place")

@@ -6,7 +6,7 @@ import random
 import re
 
 from voxtriage.sources.requests import parse_requests
-from voxtriage.sources.uploads import MISSING_TOKENS, parse_uploads
+from voxtriage.sources.uploads import MISSING_TOKENS, infer_column_types, parse_uploads
 from voxtriage.study import DEFAULT_MODEL, MODEL_NAMES
 
 FEATURES = ["a", "b"]
@@ -80,8 +80,9 @@ def _read_line(header: list[str], line: str) -> tuple:
 
 
 def _random_upload(chance: random.Random) -> str:
-    good = ["1", "-7", "+3", " 12 ", "007", "1.", ".5", "1e3", "-2.5E-3", "9223372036854775807", " NA ", *MISSING_TOKENS]
-    bad = [".", "e5", "1e", "--1", "1 2", "\t1", "1\r", "1f", "0x10", "1_0", "Infinity", "-NaN", "na", "1e400", "１", "1\x85"]
+    good = ["1", "-7", "+3", " 12 ", "007", "1.", ".5", "1e3", "-2.5E-3", str(2**63 - 1), " NA ", *MISSING_TOKENS]
+    bad = [".", "e5", "1e", "--1", "1 2", "\t1", "1\r", "1f", "0x10", "1_0"]
+    bad += ["Infinity", "-NaN", "na", "1e400", "１", "1\x85"]
     header = chance.sample(["id", " id", "id", "class", "a", "a ", "b", "B", ""], chance.randrange(1, 7))
     lines = [
         [chance.choice(good if chance.random() < 0.93 else bad) for _ in range(len(header) + (chance.random() < 0.1))]
@@ -105,6 +106,12 @@ def test_uploads_are_read_line_by_line(spark):
     assert found == expected
 
 
+def test_a_file_of_many_lines_is_read_whole(spark):
+    uploads = spark.range(1).selectExpr("id as upload_id", r"concat('id,a', repeat('\n7,0.5', 200000)) as content")
+    assert parse_uploads(uploads, FEATURES).rows.selectExpr("max(line_no)", "sum(values[0])").first() == (200_000, 1e5)
+    assert [row.n_lines for row in infer_column_types(uploads).collect()] == [200_000] * 2
+
+
 def test_very_long_lines_and_strings_are_read_whole(spark):
     header, line = ",".join(["id", *["x"] * 50_000, "b"]), ",".join(["1", *["0.5"] * 50_000, "9"])
     uploads = spark.createDataFrame([(1, f"{header}\n{line}")], "upload_id long, content string")

@@ -1,5 +1,6 @@
 import hashlib
 import math
+from bisect import bisect_left
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from tests import by_hand
 from voxtriage.errors import InvalidInput
 from voxtriage.functions.columns import draw_key
 from voxtriage.operators import sampling
-from voxtriage.operators.ranking import key_at_rank, with_place
+from voxtriage.operators.ranking import cutoff_for_lowest, with_place
 from voxtriage.queries import splits
 
 
@@ -19,14 +20,16 @@ def _patients(spark, size: int, partitions: int = 3):
 def test_ranks_agree_with_a_full_sort_when_buckets_hold_many_keys(spark):
     keys = [hashlib.md5(f"10:{patient}".encode()).hexdigest() for patient in range(300_000)]
     rows, in_order = spark.range(len(keys)), sorted(keys)
-    for rank in (1, 77_777, 77_778, len(keys)):
-        assert key_at_rank(rows, draw_key(10), lambda _: rank) == in_order[rank - 1]
+    for quota in (0, 1, 77_777, 77_778, len(keys)):
+        assert bisect_left(in_order, cutoff_for_lowest(rows, draw_key(10), lambda _, quota=quota: quota)) == quota
     places = with_place(rows, draw_key(10)).toArrow().sort_by("place")
     np.testing.assert_array_equal(places["place"], np.arange(len(keys)))
     np.testing.assert_array_equal(places["id"], np.argsort(keys))
 
 
-@pytest.mark.parametrize("size, share, held_out", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (252, 0.2, 51), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    "size, share, held_out", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (252, 0.2, 51), (100, 0.07, 7)]
+)
 def test_the_holdout_has_its_exact_size(spark, size, share, held_out):
     patients = _patients(spark, size)
     assert patients.where(sampling.find_holdout(patients, share).is_validation()).count() == held_out

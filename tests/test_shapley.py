@@ -31,7 +31,11 @@ def test_forest_values_follow_the_definition(spark, odd_dir):
     found, trees = explanation.forest_shapley_values(spark, odd_dir).toPandas(), by_hand.trees(odd_dir, "random_forest")
     patients = _held_out(odd_dir)
     assert len(found) == len(patients) * len(LISTED)
-    _assert_follows_the_definition(found, lambda known: np.mean([by_hand.tree_output(t, known) for t in trees]), patients)
+
+    def worth(known: dict) -> float:
+        return np.mean([by_hand.tree_output(tree, known) for tree in trees])
+
+    _assert_follows_the_definition(found, worth, patients)
 
 
 def test_sampled_values_are_exact_when_the_budget_covers_all_sets(spark, odd_dir):

@@ -46,8 +46,8 @@ def test_a_version_that_is_written_again_counts_once(spark, workspace):
     assert table.read(before=1).collect() == [("a", 1)]
 
 
-def test_upserts_keep_the_newest_row_and_few_versions_to_merge(spark, workspace, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 2)
+def test_upserts_keep_the_newest_row_and_fold_grown_deltas(spark, workspace, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_CHECK", 2)
     table = workspace.table("t", keys=["key"])
     for version in (0, 1, 2, 2, 3):
         table.upsert(_rows(spark, **{"always": version, f"only_{version}": version}), version)
@@ -55,6 +55,15 @@ def test_upserts_keep_the_newest_row_and_few_versions_to_merge(spark, workspace,
     assert sorted(table.read().collect()) == [("always", 3), *[(f"only_{version}", version) for version in range(4)]]
 
 
+def test_small_deltas_do_not_rewrite_a_large_table(spark, workspace, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_CHECK", 1)
+    table = workspace.table("t", keys=["key"])
+    table.replace(spark.range(10_000).selectExpr("string(id) as key", "0 as value"))
+    table.upsert(_rows(spark, **{"7": 1}), 1)
+    assert [version.is_full for version in table.live_versions()] == [True, False]
+    assert table.read().selectExpr("count(*)", "sum(value)").first() == (10_000, 1)
+
+
 def test_models_come_back_bit_for_bit(spark, workspace, odd_dir):
     saved = ModelTableFolder(spark, odd_dir).load()
     workspace.save(saved)
@@ -92,8 +101,8 @@ def test_a_model_too_large_for_the_tasks_is_refused(spark, odd_dir, monkeypatch)
 
 
 def test_csv_exports_give_the_same_patients_as_the_table(spark, odd_dir, tmp_path):
-    rows = by_hand.table(odd_dir, "recordings").astype({"id": "Int64"})
-    rows[:200].to_csv(tmp_path / "first.csv", index=False, na_rep="NA")
+    rows = by_hand.table(odd_dir, "recordings")
+    rows[:200].astype({"id": "Int64"}).to_csv(tmp_path / "first.csv", index=False, na_rep="NA")
     rows[200:].to_csv(tmp_path / "second.csv.gz", index=False)
     from_csv, from_table = (
         diagnosed_patients(read_recordings(spark, path)).cells().toArrow()

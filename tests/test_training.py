@@ -130,7 +130,9 @@ def test_a_forest_depends_on_the_seed_but_not_on_the_layout(odd_training):
     assert leaf_values(1, 42) == leaf_values(5, 42) != leaf_values(5, 43)
 
 
-@pytest.mark.parametrize("query, floor", [(training.train_random_forest, 0.85), (training.train_gradient_boosting, 0.8)])
+@pytest.mark.parametrize(
+    "query, floor", [(training.train_random_forest, 0.85), (training.train_gradient_boosting, 0.8)]
+)
 def test_held_out_quality_of_the_ensembles(spark, large_dir, query, floor):
     found, (_, held_out) = query(spark, large_dir).toPandas(), _sides(large_dir, by_hand.listed_features(large_dir))
     assert dict(zip(found.id, found["class"])) == held_out["class"].to_dict()

@@ -39,12 +39,12 @@ JOBS = {
     "store-patients": Job(patient_store.store_patients, read_recordings),
     "merge-uploads": Job(patient_store.merge_uploads, _batch(UPLOAD_SCHEMA)),
     "explore": Job(explore.explore, read_recordings),
-    "preprocess": Job(preprocess.preprocess, read_recordings, ["k_features", "threshold"]),
-    "train": Job(train.train, read_recordings, ["k_features", "test_size", "seed", "model", "n_trees"]),
+    "preprocess": Job(preprocess.preprocess, read_recordings, ["k_features", "threshold", "absolute"]),
+    "train": Job(train.train, read_recordings, ["k_features", "test_size", "seed", "model", "n_trees", "leak_free"]),
     "retrain": Job(train.retrain, read_recordings, ["test_size", "seed", "model", "n_trees"]),
-    "evaluate": Job(evaluate.evaluate, read_recordings, ["model_path", "k_features", "test_size"]),
-    "overfitting": Job(evaluate.overfitting_check, read_recordings, ["test_size"]),
-    "report": Job(evaluate.report, read_recordings, ["recommended", "test_size"]),
+    "evaluate": Job(evaluate.evaluate, read_recordings, ["model_path", "k_features"]),
+    "overfitting": Job(evaluate.overfitting_check, read_recordings),
+    "report": Job(evaluate.report, read_recordings, ["recommended"]),
     "predict": Job(predict.predict, _batch(REQUEST_SCHEMA)),
     "screen-uploads": Job(predict.screen_uploads, _batch(UPLOAD_SCHEMA), ["model"]),
     "screen-patients": Job(predict.screen_patients, read_recordings),
@@ -62,6 +62,8 @@ JOBS = {
 OPTIONS = {
     "k_features": {"type": int, "help": f"number of features to select (default {study.K_FEATURES})"},
     "threshold": {"type": float, "help": f"correlation that drops a feature (default {study.CORRELATION_THRESHOLD})"},
+    "absolute": {"action": "store_true", "help": "drop strongly negative correlations too"},
+    "leak_free": {"action": "store_true", "help": "select features without looking at the held-out patients"},
     "test_size": {"type": float, "help": f"share of patients held out (default {study.TEST_SIZE})"},
     "seed": {"type": int, "help": f"seed of the fits (default {study.MODEL_SEED})"},
     "n_trees": {"type": int, "help": f"trees per ensemble (default {study.N_TREES})"},

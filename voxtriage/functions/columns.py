@@ -36,6 +36,11 @@ def text_array(texts: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
+def number_array(numbers: Iterable[float]) -> Column:
+    """A constant array of finite doubles, exact to the last bit."""
+    return sql_array(f"{float(number)!r}D" for number in numbers).cast("array<double>")
+
+
 def name_at(names: Sequence[str], position: str = "pos") -> Column:
     """The name that a position column stands for. Positions are what gets shuffled; names are added last."""
     return F.get(text_array(names), position)

@@ -1,7 +1,8 @@
 """The two forms that a fitted classifier takes, whether it was trained here or imported from tables.
 
 Scoring, serving and explanation work on these alone. They are small and don't grow with the data, so they
-travel to the tasks with the plan; ``MAX_MODEL_NODES`` is the check that keeps this true.
+travel to the tasks with the plan; ``MAX_MODEL_NODES`` is the check that keeps this true. Each model records
+the ``test_size`` of the split that it was fitted on.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,11 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from voxtriage.errors import InvalidInput
 from voxtriage.functions.arrays import sigmoid
+from voxtriage.study import TEST_SIZE
 
 # A linear model gives a probability; a margin model only a decision score, to which the logistic link is applied.
 LINEAR, MARGIN = "linear", "margin"
@@ -38,6 +41,7 @@ class LinearModel:
     weights: Sequence[float]
     offsets: Sequence[float] | None = None
     scales: Sequence[float] | None = None
+    test_size: float = TEST_SIZE
 
     @property
     def slopes(self) -> np.ndarray:
@@ -74,10 +78,11 @@ class Nodes(NamedTuple):
     cover: np.ndarray
 
     @staticmethod
-    def from_numbered(node: np.ndarray, **columns: np.ndarray) -> "Nodes":
-        """Build from nodes in any order whose children are given by their number in the tree, 0 being the root."""
-        order = np.lexsort((node, node != 0, columns["tree"]))
-        nodes = Nodes(**{name: column[order] for name, column in columns.items()})
+    def from_table(table: pa.Table) -> "Nodes":
+        """Build from rows in any order that name children by their ``node`` number in the tree, 0 being the root."""
+        node = table["node"].to_numpy()
+        order = np.lexsort((node, node != 0, table["tree"].to_numpy()))
+        nodes = Nodes(*(table[name].to_numpy()[order] for name in Nodes._fields))
         trees = nodes.tree.tolist()
         position = {key: pos for pos, key in enumerate(zip(trees, node[order].tolist()))}
         left, right = (
@@ -94,6 +99,7 @@ class TreeModel:
     features: Sequence[str]
     intercept: float
     nodes: Nodes
+    test_size: float = TEST_SIZE
 
     def __post_init__(self):
         if len(self.nodes.tree) > MAX_MODEL_NODES:
@@ -125,6 +131,11 @@ class ModelSet:
     def names(self) -> list[str]:
         return [model.name for model in self.models]
 
+    @property
+    def test_size(self) -> float:
+        """The share of patients that none of the models was fitted on: a smaller holdout is part of a larger one."""
+        return min((model.test_size for model in self.models), default=TEST_SIZE)
+
     def of_kind(self, *kinds: str) -> list[Model]:
         return [model for model in self.models if model.kind in kinds]
 

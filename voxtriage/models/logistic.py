@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
 from voxtriage.functions.arrays import sigmoid, to_matrix
-from voxtriage.functions.columns import has_no_nulls, sql_array, varies
+from voxtriage.functions.columns import has_no_nulls, varies
 from voxtriage.models.classifiers import LINEAR, LinearModel
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.operators.sampling import class_sizes, require_both_classes
+from voxtriage.operators.scoring import weighted_deviations
 from voxtriage.runtime import cached
 from voxtriage.study import LOGISTIC_REGRESSION
 
@@ -81,7 +82,9 @@ class _Descent:
         self.converged = -gradient @ self.step <= TOLERANCE * objective
 
 
-def _task_terms(batches: Iterator[pa.RecordBatch], descents: dict[int, _Descent], width: int) -> Iterator[pa.RecordBatch]:
+def _task_terms(
+    batches: Iterator[pa.RecordBatch], descents: dict[int, _Descent], width: int
+) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         values, classes = to_matrix(batch["values"], width), batch["class"].to_numpy()
@@ -156,5 +159,5 @@ def fit_scaled_logistic(training: FeatureMatrix) -> LinearModel:
     scale = F.when(varies(low, high), 1 / (high - low)).otherwise(0.0)
     ranges = training.with_blank_row().cells().groupBy("pos").agg(F.zeroifnull(low), scale).collect()
     _, offsets, scales = map(list, zip(*sorted(ranges)))
-    scaled = sql_array(f"(`values`[{pos}] - {offset!r}D) * {factor!r}D" for pos, offset, factor in sorted(ranges))
+    scaled = weighted_deviations(F.col("values"), offsets, scales)
     return replace(fit_logistic(training.with_column("values", scaled)), offsets=offsets, scales=scales)

@@ -1,10 +1,19 @@
-"""What the models say about themselves, read from their weights and nodes."""
+"""Which features matter to the models: by their own weights and nodes, or by what scrambling one costs."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxtriage.functions.columns import draw_key, name_at
+from voxtriage.models.classifiers import Model
+from voxtriage.operators.matrix import FeatureMatrix
+from voxtriage.operators.ranking import with_place
+from voxtriage.operators.roc import binary_metrics
+from voxtriage.operators.scoring import score_all
+from voxtriage.runtime import spread
 from voxtriage.sources.model_tables import LINEAR_KINDS, ModelTables
-from voxtriage.study import MODEL_NAMES
+from voxtriage.study import MODEL_NAMES, MODEL_SEED
 
 N_TOP_FEATURES = 20
 
@@ -39,6 +48,29 @@ def top_features(importance: DataFrame, n: int = N_TOP_FEATURES, least: bool = F
     return ranked.where(F.col("place") <= n)
 
 
+def permutation_importance(patients: FeatureMatrix, models: Sequence[Model], seed: int = MODEL_SEED) -> DataFrame:
+    """Per model and feature, the ROC-AUC when that feature is scrambled among the patients, and the drop to it.
+
+    Unlike weights and gains, the drop is comparable across units and kinds of model. The shuffled patients stand
+    in a ring and each borrows values from the next, so one join serves all features.
+    """
+    ring = patients.transform(with_place, draw_key(seed)).materialize()
+    before = F.pmod(F.col("place") - 1, F.lit(max(ring.rows.count(), 1)))
+    lenders = ring.rows.select(before.alias("place"), F.col("values").alias("borrowed"))
+    # Position -1 scrambles nothing and gives the baseline.
+    variants = F.explode(F.sequence(F.lit(-1), F.lit(len(patients.features) - 1)))
+    mixed = F.transform("values", lambda own, pos: F.when(pos == F.col("pos"), F.get("borrowed", pos)).otherwise(own))
+    pairs = ring.join(lenders, "place").materialize().transform(spread, "id")
+    scored = score_all(pairs.with_column("pos", variants).with_column("values", mixed).carrying("class", "pos"), models)
+    baseline = F.first("roc_auc").over(Window.partitionBy("model").orderBy("pos"))
+    return (
+        binary_metrics(scored.withColumnRenamed("probability", "score"), ["model", "pos"])
+        .withColumn("auc_drop", baseline - F.col("roc_auc"))
+        .where("pos >= 0")
+        .select("model", name_at(patients.features).alias("feature"), "roc_auc", "auc_drop")
+    )
+
+
 def model_catalog(tables: ModelTables) -> DataFrame:
     """Per model: its kind and size, and whether a request may name it."""
     inputs = tables.tree_nodes.selectExpr("model", "node", "if(is_leaf, null, feature) as feature").unionByName(

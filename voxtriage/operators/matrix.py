@@ -57,8 +57,9 @@ class FeatureMatrix:
     def carrying(self, *columns: str) -> "FeatureMatrix":
         return FeatureMatrix(self.rows.select(*columns, "values"), self.features)
 
-    def join(self, other: DataFrame, key: str) -> "FeatureMatrix":
-        return FeatureMatrix(self.rows.join(other, key), self.features)
+    def join(self, narrow: DataFrame, key: str) -> "FeatureMatrix":
+        """Attach a few columns by a key that is unique on both sides, without sorting the wide rows."""
+        return FeatureMatrix(self.rows.join(narrow.hint("shuffle_hash"), key), self.features)
 
     def complete(self) -> "FeatureMatrix":
         """The rows that lack no feature. Nothing is ever imputed."""

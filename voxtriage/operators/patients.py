@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
-from voxtriage.functions.columns import finite, name_at, packed, sql_array
+from voxtriage.functions.columns import finite, packed, sql_array
 from voxtriage.operators.blocks import fold_columns
 from voxtriage.operators.matrix import FeatureMatrix, require_columns
 
@@ -145,9 +145,7 @@ def patient_table(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     return FeatureMatrix(join_blocks(blocks, len(columns)).select("id", "_counts", "values"), columns).wide()
 
 
-def listed_means(table: DataFrame, columns: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+def listed_means(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A patient table as one row per patient and column, with ``column_name``, ``n_values`` and ``mean_value``."""
-    cells = table.select("id", "_counts", *carried, F.posexplode(packed(columns)).alias("pos", "mean_value"))
-    return cells.select(
-        "id", name_at(columns).alias("column_name"), F.get("_counts", "pos").alias("n_values"), "mean_value", *carried
-    )
+    cells = FeatureMatrix(table.select("id", "_counts", packed(columns).alias("values")), columns).cells()
+    return cells.selectExpr("id", "feature as column_name", "_counts[pos] as n_values", "value as mean_value")

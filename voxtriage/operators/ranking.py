@@ -8,36 +8,31 @@ from pyspark.sql import functions as F
 
 from voxtriage.runtime import materialize
 
-# Hash keys are uniform, so this many leading hex digits cut any table into at most 65,536 even buckets.
-BUCKET_DIGITS = 4
+# Hash keys are uniform, so this many leading hex digits cut any table into at most 4,096 even buckets.
+BUCKET_DIGITS = 3
 
+ABOVE_ALL_KEYS = "g"
 
-def key_at_rank(rows: DataFrame, key: Column, rank_among: Callable[[int], int]) -> str:
-    """The ``rank_among(n)``-th lowest of the n distinct hex keys, or "", which is below all, for rank 0.
 
-    Counts the keys per bucket and descends into the bucket that holds the rank: one or two aggregations
-    up to billions of rows, and no sort.
+def cutoff_for_lowest(rows: DataFrame, key: Column, quota_among: Callable[[int], int]) -> str:
+    """A text that exactly the lowest ``quota_among(n)`` of the n distinct hex keys sort below.
+
+    Counts the keys per bucket and descends into the bucket in which the quota runs out: three aggregations for
+    billions of rows, and no sort.
     """
-    keys = rows.select(key.alias("key"))
-    prefix, rank = "", None
+    keys, prefix, quota = rows.select(key.alias("key")), "", None
     while True:
-        buckets = (
-            keys.groupBy(F.substring("key", 1, len(prefix) + BUCKET_DIGITS).alias("bucket"))
-            .agg(F.count("*").alias("size"), F.max("key").alias("highest"))
-            .toArrow()
-            .sort_by("bucket")
-        )
-        reached = np.cumsum([0, *buckets["size"].to_pylist()])
-        if rank is None:
-            rank = min(rank_among(int(reached[-1])), reached[-1])
-        if rank <= 0:
-            return ""
-        at = int(np.searchsorted(reached, rank)) - 1
-        prefix, highest = buckets["bucket"][at].as_py(), buckets["highest"][at].as_py()
-        if rank == reached[at + 1] or prefix == highest:
-            return highest
-        rank -= reached[at]
-        keys = keys.where(F.col("key").startswith(prefix))
+        bucket = F.substring("key", 1, len(prefix) + BUCKET_DIGITS).alias("bucket")
+        buckets = keys.where(F.col("key").startswith(prefix)).groupBy(bucket).count().toArrow().sort_by("bucket")
+        below = np.cumsum([0, *buckets["count"].to_pylist()])
+        quota = quota_among(int(below[-1])) if quota is None else quota
+        if quota >= below[-1]:
+            return ABOVE_ALL_KEYS
+        last = int(np.searchsorted(below, quota, side="right")) - 1
+        cutoff, quota = buckets["bucket"][last].as_py(), quota - below[last]
+        if quota == 0 or cutoff == prefix:
+            return cutoff
+        prefix = cutoff
 
 
 def with_place(rows: DataFrame, key: Column) -> DataFrame:

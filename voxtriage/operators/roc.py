@@ -5,7 +5,7 @@ into even slices that are ranked in parallel, so no task ever holds all scores o
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voxtriage.functions.columns import predicted_class
 from voxtriage.operators.metrics import BY_MODEL, with_rates
 from voxtriage.operators.ranking import with_running_totals, with_slice
-from voxtriage.runtime import materialize
+from voxtriage.runtime import materialize, staged
 from voxtriage.study import RESAMPLE_SEED
 
 AUC_TOLERANCE = 0.002
@@ -103,9 +103,8 @@ def approximate_auc(scored: DataFrame, by: Sequence[str] = BY_MODEL, tolerance:
     close, crowded = estimates.where(is_close).select(columns), estimates.where(~is_close)
     if crowded.isEmpty():
         return close
-    # Keeping the rows instead would shuffle them by group, and one group may hold most of them.
-    is_crowded = F.struct(*by).isin([F.struct(*map(F.lit, key)) for key in crowded.select(*by).collect()])
-    return close.union(binary_metrics(scored.where(is_crowded), by).select(columns))
+    rescored = scored.join(staged(crowded.select(*by)), list(by), "left_semi")
+    return close.union(binary_metrics(rescored, by).select(columns))
 
 
 def _running_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -126,12 +125,11 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
 
 def screening_threshold(scored: DataFrame, by: Sequence[str] = BY_MODEL, sensitivity: float = 0.95) -> DataFrame:
     """The highest score at which at least this share of the affected is flagged, and who else is flagged."""
-    share = Fraction(str(sensitivity))
     caught, affected = F.col("n_positive_so_far"), F.col("n_positive_total")
     tp, fp, healthy = F.min(caught), F.min("n_negative_so_far"), F.min("n_negative_total")
     return (
         _running_counts(scored, by)
-        .where((affected > 0) & (caught.cast("decimal(20)") * share.denominator >= affected.cast("decimal(20)") * share.numerator))
+        .where((affected > 0) & (caught >= affected * Decimal(str(sensitivity))))
         .groupBy(*by)
         .agg(
             F.max("score").alias("threshold"),
@@ -173,13 +171,14 @@ def bootstrap_auc(
         for name in _CLASS_COUNTS
     )
     beaten = F.col("n_negative_total") - F.col("n_negative_so_far") + F.col("n_negative") / 2
+    bands_in_order = F.sort_array(F.collect_list(F.struct("band", *_CLASS_COUNTS)))
     groups = (
         _running_counts(scored, by)
         .where(F.least("n_positive_total", "n_negative_total") >= MIN_BOOTSTRAP_CLASS_SIZE)
         .groupBy(*by, band.alias("band"))
         .agg(*_sums(*_CLASS_COUNTS), F.sum(F.col("n_positive") * beaten).alias("wins"))
         .groupBy(*by)
-        .agg(*_sums(*_CLASS_COUNTS, "wins"), F.sort_array(F.collect_list(F.struct("band", *_CLASS_COUNTS))).alias("bands"))
+        .agg(*_sums(*_CLASS_COUNTS, "wins"), bands_in_order.alias("bands"))
         .withColumn("shifts", interval_shifts("bands.n_positive", "bands.n_negative"))
     )
     area = F.col("wins") / _n_pairs()

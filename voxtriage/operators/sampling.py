@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
 from voxtriage.functions.columns import draw_key
-from voxtriage.operators.ranking import key_at_rank, with_place
+from voxtriage.operators.ranking import cutoff_for_lowest, with_place
 from voxtriage.study import N_FOLDS, RESAMPLE_SEED, SPLIT_SEED, TEST_SIZE, TRAINING, VALIDATION
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """A split as a rule on the id: patients whose draw key is at most ``cutoff`` are held out.
+    """A split as a rule on the id: patients whose draw key is below ``cutoff`` are held out.
 
     It needs no join, and Spark pushes it below the averaging, so evaluation shuffles only held-out patients.
     """
@@ -28,7 +28,7 @@ class Holdout:
     cutoff: str
 
     def is_validation(self) -> Column:
-        return draw_key(self.seed) <= self.cutoff
+        return draw_key(self.seed) < self.cutoff
 
     def is_training(self) -> Column:
         return ~self.is_validation()
@@ -50,7 +50,7 @@ def _exact_share(test_size: float) -> Fraction:
 def find_holdout(patients: DataFrame, test_size: float = TEST_SIZE, seed: int = SPLIT_SEED) -> Holdout:
     """The rule that holds out exactly ceil(test_size * n) of the n patients, regardless of class."""
     share = _exact_share(test_size)
-    return Holdout(seed, key_at_rank(patients, draw_key(seed), lambda n: math.ceil(share * n)))
+    return Holdout(seed, cutoff_for_lowest(patients, draw_key(seed), lambda n: math.ceil(share * n)))
 
 
 def class_sizes(patients: DataFrame) -> tuple[int, int]:
@@ -66,10 +66,10 @@ def with_stratified_split(patients: DataFrame, test_size: float = TEST_SIZE, see
     key = draw_key(seed)
 
     def cutoff(label: int, quota: int) -> str:
-        return key_at_rank(patients.where(F.col("class") == label), key, lambda _: quota)
+        return cutoff_for_lowest(patients.where(F.col("class") == label), key, lambda _: quota)
 
     own_cutoff = F.when(F.col("class") == 1, cutoff(1, affected)).otherwise(cutoff(0, held_out - affected))
-    return patients.withColumn("split", _split_name(key <= own_cutoff))
+    return patients.withColumn("split", _split_name(key < own_cutoff))
 
 
 def with_fold(patients: DataFrame, n_folds: int = N_FOLDS, seed: int = SPLIT_SEED) -> DataFrame:

@@ -17,6 +17,7 @@ from voxtriage.functions.columns import (
     has_no_nulls,
     logistic,
     name_at,
+    number_array,
     predicted_class,
     reported,
     text_array,
@@ -26,16 +27,17 @@ from voxtriage.operators.matrix import FeatureMatrix
 
 ROWS_PER_WALK = 256
 
-# Longer sums are written as sums of sums, to keep the expression tree shallow.
-TERMS_PER_SUM = 32
+
+def weighted_deviations(values: Column, origin: Sequence[float], weights: Sequence[float]) -> Column:
+    """The array of ``(value - origin) * weight``."""
+    deviations = F.zip_with(values, number_array(origin), lambda value, base: value - base) if any(origin) else values
+    return F.zip_with(deviations, number_array(weights), lambda deviation, weight: deviation * weight)
 
 
 def decision_score(model: LinearModel, matrix: FeatureMatrix) -> Column:
     """The model's log-odds or margin, null for rows that lack one of its features."""
-    inputs = zip(model.slopes.tolist(), matrix.positions(model.features), model.origin.tolist())
-    terms = [f"{slope!r}D * (`values`[{pos}] - {origin!r}D)" for slope, pos, origin in inputs]
-    sums = [f"({' + '.join(some)})" for some in chunks(terms, TERMS_PER_SUM)]
-    return F.expr(" + ".join([f"{model.intercept!r}D", *sums]))
+    terms = weighted_deviations(matrix.values_of(model.features), model.origin, model.slopes)
+    return model.intercept + F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def _leaf_totals(model: TreeModel, rows: np.ndarray) -> np.ndarray:
@@ -99,8 +101,8 @@ def score_by_position(matrix: FeatureMatrix, models: Sequence[Model | None]) ->
 
 def score_all(matrix: FeatureMatrix, models: Sequence[Model]) -> DataFrame:
     """One row per row and model, with ``model``, ``probability`` and ``prediction``."""
-    name = name_at([model.name for model in models], "candidate")
-    return with_prediction(score_by_position(matrix, models).select(name.alias("model"), *matrix.carried, "probability"))
+    name = name_at([model.name for model in models], "candidate").alias("model")
+    return with_prediction(score_by_position(matrix, models).select(name, *matrix.carried, "probability"))
 
 
 def margin_answers(patients: FeatureMatrix, models: Sequence[LinearModel]) -> DataFrame:

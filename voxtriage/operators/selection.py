@@ -135,8 +135,10 @@ class FeatureScreen:
     pairs: StrongPairs
     chi2: dict[str, float]
 
-    def select(self, k: int = K_FEATURES, threshold: float = CORRELATION_THRESHOLD) -> list[str]:
-        return best_features(self.pairs.prune(threshold).kept, self.chi2, k)
+    def select(
+        self, k: int = K_FEATURES, threshold: float = CORRELATION_THRESHOLD, absolute: bool = False
+    ) -> list[str]:
+        return best_features(self.pairs.prune(threshold, absolute).kept, self.chi2, k)
 
 
 def best_features(candidates: Sequence[str], chi2: dict[str, float], k: int) -> list[str]:

@@ -21,7 +21,7 @@ from voxtriage.functions.columns import (
 )
 from voxtriage.models.classifiers import LinearModel, Model, ModelSet
 from voxtriage.operators.matrix import FeatureMatrix
-from voxtriage.operators.scoring import probability, side_by_side, with_prediction
+from voxtriage.operators.scoring import probability, side_by_side, weighted_deviations, with_prediction
 from voxtriage.sources.requests import parse_requests
 from voxtriage.study import MODEL_NAMES
 
@@ -158,17 +158,16 @@ def strongest_reasons(
     Requests for other than the given models get no reasons, and without patients none does.
     """
     [baseline] = patients.rows.agg(sql_array(f"avg(`values`[{pos}])" for pos in range(len(patients.features)))).first()
+    reason_type = "struct<weakness double, pos int, contribution double>"
 
     def ranked(model: LinearModel) -> Column:
-        slopes = model.slopes.tolist()
-        effects = [f"{slopes[pos]!r}D * (`values`[{pos}] - {mean!r}D)" for pos, mean in enumerate(baseline)]
-        reasons = sql_array(
-            f"named_struct('weakness', -abs({effect}), 'pos', {pos}, 'contribution', {effect})"
-            for pos, effect in enumerate(effects)
+        reasons = F.transform(
+            weighted_deviations(F.col("values"), baseline, model.slopes),
+            lambda effect, pos: F.struct(-F.abs(effect), pos, effect).cast(reason_type),
         )
         return F.when(F.col("model") == model.name, F.slice(F.sort_array(reasons), 1, n_reasons))
 
-    no_reasons = F.lit(None).cast("array<struct<weakness double, pos int, contribution double>>")
+    no_reasons = F.lit(None).cast(f"array<{reason_type}>")
     strongest = F.coalesce(*[ranked(model) for model in models if None not in baseline], no_reasons)
     return requests.rows.select("request_id", F.posexplode(strongest).alias("rank", "reason")).select(
         "request_id",

@@ -131,8 +131,8 @@ def shapley_values(
 ) -> DataFrame:
     """One row per model, patient and feature, with the feature's ``value``, ``shapley_value`` and ``base_value``.
 
-    ``patients`` have exactly the models' features and lack none. Forests are explained exactly, and other
-    models from ``n_sets`` feature sets against a background drawn from the patients.
+    ``patients`` are read more than once, have exactly the models' features and lack none. Forests are explained
+    exactly, and other models from ``n_sets`` feature sets against a background drawn from the patients.
     """
     width = len(patients.features)
     background = None if all(model.kind == FOREST for model in models) else _background(patients, background_size)

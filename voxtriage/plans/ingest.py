@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtriage.runtime import concurrently, materialize
+from voxtriage.runtime import concurrently, materialize, spread
 from voxtriage.sources.tables import Table
 from voxtriage.sources.uploads import OK, accepted_lines, count_data_lines, distinct_uploads, parse_uploads
 from voxtriage.sources.workspace import Workspace
@@ -59,7 +59,7 @@ def ingest(workspace: Workspace, uploads: DataFrame, features: Sequence[str] = S
     version, fresh = ledger.next_version(), unseen_uploads(uploads, ledger)
 
     def write_accepted() -> None:
-        accepted = accepted_lines(fresh, features, [*PROVENANCE, "id", "class"])
+        accepted = accepted_lines(spread(fresh, "upload_id"), features, [*PROVENANCE, "id", "class"])
         workspace.table(RECORDINGS).append(accepted.wide(), version)
 
     def write_rejected() -> None:

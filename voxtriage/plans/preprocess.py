@@ -21,11 +21,17 @@ logger = logging.getLogger(__name__)
 
 
 def preprocess(
-    workspace: Workspace, data: str | DataFrame, k_features: int = K_FEATURES, threshold: float = CORRELATION_THRESHOLD
+    workspace: Workspace,
+    data: str | DataFrame,
+    k_features: int = K_FEATURES,
+    threshold: float = CORRELATION_THRESHOLD,
+    absolute: bool = False,
+    unseen: Holdout | None = None,
 ) -> FeatureMatrix:
     """Average per patient, drop correlated features and keep the k best of the rest.
 
     Saves the feature list, the patient matrix and an account of what was left out, and returns the matrix.
+    The patients held out by ``unseen`` have no say in the selection.
     """
     recordings = read_recordings(workspace.spark, data)
 
@@ -34,10 +40,11 @@ def preprocess(
         logger.info("Intake: %s", intake.first().asDict())
 
     patients, _ = concurrently(workspace.spark, [lambda: diagnosed_patients(recordings).materialize(), report_intake])
-    [screen] = screen_features(patients, threshold)
-    features = screen.select(k_features, threshold)
+    [screen] = screen_features(patients.where(unseen.is_training()) if unseen else patients, threshold)
+    features = screen.select(k_features, threshold, absolute)
     written = workspace.table("patient_matrix").replace(patients.select(features).wide())
     workspace.save_features(features)
+    logger.info("Selected %d of %d features: %s", len(features), len(patients.features), ", ".join(features))
     return FeatureMatrix.from_wide(written, features, ["id", "class"])
 
 

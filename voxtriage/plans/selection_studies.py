@@ -5,21 +5,43 @@ Each study reads the wide patient matrix as often as a single selection does, ho
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxtriage.operators.correlation import Cohorts
 from voxtriage.operators.patients import diagnosed_patients, diagnoses
-from voxtriage.operators.sampling import with_fold
+from voxtriage.operators.sampling import class_sizes, with_fold
 from voxtriage.operators.selection import screen_features
-from voxtriage.plans.preprocess import split_patients
-from voxtriage.runtime import small_frame
+from voxtriage.plans.preprocess import SplitPatients, split_patients
+from voxtriage.runtime import concurrently, small_frame
 from voxtriage.study import CORRELATION_THRESHOLD, K_FEATURES, N_FOLDS
 
 THRESHOLD_PERCENTS = (50, 60, 70, 80, 90)
 
 
+def preprocessing_funnel(recordings: DataFrame, k: int = K_FEATURES) -> DataFrame:
+    """The number of features, and of rows in each class, after every step from recordings to the fitted set."""
+    split = split_patients(recordings)
+    [screen] = screen_features(split.patients)
+    chosen = SplitPatients(split.patients.select(screen.select(k)), split.holdout)
+    tables = [recordings, split.patients.rows, chosen.validation.rows, chosen.training.rows]
+    raw, averaged, validation, training = concurrently(split.patients.spark, [partial(class_sizes, t) for t in tables])
+    n_all, n_selected = len(split.patients.features), len(chosen.patients.features)
+    steps = [
+        ("recordings", n_all, *raw),
+        ("patients", n_all, *averaged),
+        ("uncorrelated", len(screen.pairs.prune().kept), *averaged),
+        ("selected", n_selected, *averaged),
+        ("validation", n_selected, *validation),
+        ("training", n_selected, *training),
+        ("oversampled", n_selected, *[max(training) if size else 0 for size in training]),
+    ]
+    schema = "place int, step string, n_features int, n_class_0 long, n_class_1 long"
+    return small_frame(recordings.sparkSession, [(place, *step) for place, step in enumerate(steps, 1)], schema)
+
+
 def threshold_sweep(
     recordings: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS, k: int = K_FEATURES
 ) -> DataFrame:

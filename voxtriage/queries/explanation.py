@@ -13,7 +13,7 @@ from voxtriage.sources.model_tables import ModelTableFolder
 def _explained(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     saved = ModelTableFolder(spark, data_dir).load(kinds)
     patients = validation_patients(folder.recordings(spark, data_dir), saved.features)
-    return shapley.shapley_values(patients.complete(), saved.models)
+    return shapley.shapley_values(patients.complete().materialize(), saved.models)
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,13 @@ def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.top_features(feature_importance(spark, data_dir))
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much held-out ROC-AUC each saved model loses when a feature is scrambled among the patients."""
+    saved = ModelTableFolder(spark, data_dir).load()
+    patients = validation_patients(folder.recordings(spark, data_dir), saved.features)
+    return importance.permutation_importance(patients.complete(), saved.models)
+
+
 def forest_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Shapley values of the forests' probabilities for every held-out patient."""
     return _explained(spark, data_dir, FOREST).drop("pos", "value")

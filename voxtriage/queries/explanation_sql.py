@@ -1,5 +1,7 @@
 """The catalogs and feature importances in DuckDB SQL."""
 
+from voxtriage.queries.shared_sql import LISTED_MEANS, METRICS, SCORES
+
 FEATURE_CATALOG = "select count(*)::int as feature_count, list(feature order by pos) as features from feature_list"
 
 MODEL_CATALOG = """
@@ -30,3 +32,24 @@ from (from saved_models, feature_list) left join known using (model, feature)"""
 TOP_FEATURE_IMPORTANCES = f"""
 select model, row_number() over (partition by model order by importance desc, pos)::int as place, feature, importance
 from ({FEATURE_IMPORTANCE}) qualify place <= 20"""
+
+PERMUTATION_IMPORTANCE = f"""
+with recursive {LISTED_MEANS},
+ring as (
+    select id, class, coalesce(lead(id) over circle, first(id) over circle) as lender
+    from patients join complete using (id) where split = 'validation' window circle as (order by md5('42:' || id))
+),
+variants as materialized (
+    select row_number() over () as item, * from ring, (select feature as scrambled from feature_list union select '')
+),
+inputs as materialized (
+    select item, feature, x from variants join listed_means using (id) where feature <> scrambled
+    union all
+    select item, feature, x from variants join listed_means on listed_means.id = lender and feature = scrambled
+),
+{SCORES},
+scored as (select struct_pack(model, scrambled) as subject, class, score from scores join variants using (item)),
+{METRICS}
+select subject.model, subject.scrambled as feature, roc_auc,
+    max(roc_auc) filter (feature = '') over (partition by subject.model) - roc_auc as auc_drop
+from metrics qualify feature <> ''"""

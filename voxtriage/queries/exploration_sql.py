@@ -21,7 +21,8 @@ from columns left join cells using (pos) group by column_name, columns.pos"""
 
 CLASS_DISTRIBUTION = """
 select class, case class when 1 then 'Affected' when 0 then 'Healthy' end as label, count(*) as n_rows,
-    round(1000 * n_rows / sum(n_rows) over ()) / 10 as pct, row_number() over (order by n_rows desc, class)::int as place
+    round(1000 * n_rows / sum(n_rows) over ()) / 10 as pct,
+    row_number() over (order by n_rows desc, class)::int as place
 from recordings where class is not null group by class"""
 
 CORRELATION_HEATMAP = f"""

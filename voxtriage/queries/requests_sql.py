@@ -55,10 +55,13 @@ from answers"""
 VALIDATE_REQUESTS = f"""
 with {_VERDICTS}
 select request_id, status, case status when 'ok' then 200 when 'unavailable' then 503 else 422 end as code,
-    if(status in ('malformed', 'bad_model'), null, name) as model, if(status = 'missing_features', absent, []) as missing
+    if(status in ('malformed', 'bad_model'), null, name) as model,
+    if(status = 'missing_features', absent, []) as missing
 from verdicts"""
 
-REQUEST_FEATURE_VECTORS = f"with {_VERDICTS} select request_id, pos::int as pos, feature, x as feature_value from vectors"
+REQUEST_FEATURE_VECTORS = f"""
+with {_VERDICTS}
+select request_id, pos::int as pos, feature, x as feature_value from vectors"""
 
 MISSING_FEATURE_REPORT = f"""
 with {_VERDICTS}

@@ -34,6 +34,11 @@ def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.cells().selectExpr("id", "feature", "pos", "class", "value as mean_value")
 
 
+def preprocessing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many features and rows of each class are left after every step, for the methods section of a report."""
+    return selection_studies.preprocessing_funnel(folder.recordings(spark, data_dir))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two features, over the patients who have both."""
     return named_pairs(_patients(spark, data_dir).with_blank_row()).withColumnRenamed("n", "n_patients")

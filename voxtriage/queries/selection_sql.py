@@ -14,7 +14,8 @@ pairs as materialized (
 ),
 runs as (select distinct cohort, unnest([{percents}]) as pct from ({cohorts})),
 rivals as materialized (
-    select cohort, pct, b, list(a) as earlier from pairs join runs using (cohort) where {strength} > pct / 100 group by all
+    select cohort, pct, b, list(a) as earlier
+    from pairs join runs using (cohort) where {strength} > pct / 100 group by all
 ),
 walk as (
     select cohort, pct, (select max(pos) from features) as last, 1 as b, []::int[] as kept from runs
@@ -64,6 +65,24 @@ _ALL_BUT_ONE_FOLD = "select cohort, id from patients join range(5) folds(cohort)
 PREPROCESS_JOB = f"""{_selection()}
 select id, feature, new_pos as pos, class, x as mean_value from matrix join selected using (feature)"""
 
+PREPROCESSING_FUNNEL = f"""{_selection()},
+usable as (select id, class, split from matrix join selected using (feature) group by all having count(x) = count(*)),
+counts as (
+    select 1 as place, class, count(*) as n from recordings group by class
+    union all select unnest([2, 3, 4]), class, count(*) from patients group by class
+    union all select if(split = 'validation', 5, 6), class, count(*) from usable group by all
+    union all select 7, class, max(count(*)) over () from usable where split = 'training' group by class
+),
+steps as (
+    select unnest(range(1, 8))::int as place,
+        unnest(['recordings', 'patients', 'uncorrelated', 'selected', 'validation', 'training', 'oversampled']) as step
+)
+select place, step,
+    case when place < 3 then (select count(*) from features) when place = 3 then (select count(*) from survivors)
+        else (select count(*) from selected) end::int as n_features,
+    coalesce(max(n) filter (class = 0), 0) as n_class_0, coalesce(max(n) filter (class = 1), 0) as n_class_1
+from steps left join counts using (place) group by place, step"""
+
 CORRELATION_MATRIX = f"""{_selection()}
 select first.feature as feature_a, second.feature as feature_b, n_patients, r from {_NAMED_PAIRS}"""
 

@@ -34,7 +34,7 @@ def align_to_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     line_key = ["upload_id", "line_no"]
     lines = accepted_lines(distinct_uploads(_uploads(spark, data_dir)), features, [*line_key, "id", "slots"])
     return lines.cells().selectExpr(
-        *line_key, "pos", "id", "feature", "value as feature_value", "slots[pos] < 0 as column_absent"
+        *line_key, "pos", "id", "feature", "value as feature_value", "slots[pos] is null as column_absent"
     )
 
 

@@ -7,7 +7,7 @@ LINES = r"""
 uploads as (select distinct * from csv_uploads),
 lines as (
     select upload_id, (generate_subscripts(parts, 1) - 1)::int as line_no, string_split(unnest(parts), ',') as line
-    from (select upload_id, list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l <> '') as parts from uploads)
+    from (select upload_id, [l for l in regexp_split_to_array(content, '\r?\n') if l <> ''] as parts from uploads)
 ),
 tokens as (
     select upload_id, line_no, len(line) as width, (generate_subscripts(line, 1) - 1)::int as slot,
@@ -37,7 +37,8 @@ accepted as (
 
 _ALIGNED = f"""{LINES},
 aligned as (
-    select upload_id, line_no, pos::int as pos, id, feature, x as feature_value, accepted.line_no is null as column_absent
+    select upload_id, line_no, pos::int as pos, id, feature, x as feature_value,
+        accepted.line_no is null as column_absent
     from (from statuses, feature_list where status = 'ok') left join accepted using (upload_id, line_no, feature)
 )"""
 

@@ -62,11 +62,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal rows out to all cores by a unique key, ahead of work that costs far more than their bytes suggest."""
-    spark = frame.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(n_tasks, key)
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Give every core some rows, ahead of work that costs far more than their bytes suggest.
+
+    Counting partitions runs a plan's shuffles, so this is for frames that have been materialized or written.
+    """
+    n_cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= n_cores else stored.repartition(n_cores, key)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:

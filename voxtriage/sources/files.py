@@ -18,6 +18,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the path is absent or a file."""
     file_system, location = _locate(spark, path)

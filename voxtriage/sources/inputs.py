@@ -24,8 +24,10 @@ def read_csv_recordings(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.csv(
         path, header=True, enforceSchema=False, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
     )
-    types = {name: "long" if name == "id" else "double" for name in text.columns}
-    return text.selectExpr(*[f"try_cast({quoted(name)} as {kind}) as {quoted(name)}" for name, kind in types.items()])
+    # Tools without nullable integers write the id 7 as "7.0" once any id is missing.
+    as_id = "try_cast(regexp_replace(id, '[.]0*$', '') as long)"
+    typed = {quoted(name): as_id if name == "id" else f"try_cast({quoted(name)} as double)" for name in text.columns}
+    return text.selectExpr(*[f"{value} as {name}" for name, value in typed.items()])
 
 
 def read_recordings(spark: SparkSession, data: str | DataFrame) -> DataFrame:

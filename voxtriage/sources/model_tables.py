@@ -45,8 +45,8 @@ def _linear_model(name: str, kind: str, intercept: float, features: list[str], r
 def _tree_model(name: str, kind: str, intercept: float, features: list[str], rows: pa.Table) -> TreeModel:
     position = pc.if_else(rows["is_leaf"], -1, pc.index_in(rows["feature"], pa.array(features, pa.string())))
     renamed = rows.rename_columns({"left_node": "left", "right_node": "right", "leaf_value": "value"})
-    columns = {field: renamed[field].to_numpy() for field in ("node", *Nodes._fields) if field != "feature"}
-    return TreeModel(name, kind, features, intercept, Nodes.from_numbered(feature=position.to_numpy(), **columns))
+    nodes = Nodes.from_table(renamed.drop_columns("feature").append_column("feature", position))
+    return TreeModel(name, kind, features, intercept, nodes)
 
 
 def _node_rows(model: TreeModel) -> Iterator[tuple]:

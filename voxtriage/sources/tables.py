@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from voxtriage.errors import ArtifactMissing
 from voxtriage.sources import files
 
-# A keyed table is written out in full after this many versions, which bounds what a reader has to merge.
-MAX_LIVE_VERSIONS = 16
+# How often a keyed table checks whether its deltas are worth folding into a new full version.
+VERSIONS_PER_CHECK = 16
 
 _FOLDER_NAME = r"v(\d{10})-\d{3}-(full|delta)"
 
@@ -61,7 +62,7 @@ class Table:
         rows = self.spark.read.load(folders, self.file_format)
         if not self.keys or len(folders) == 1:
             return rows
-        # Paths sort by version, and a key has at most one row in each of the few live versions.
+        # Paths sort by version, and a key has at most one row in each version.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
         return (
             rows.withColumn("_file", F.col("_metadata.file_path"))
@@ -79,15 +80,22 @@ class Table:
         return self._write(rows, version, "delta")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert rows with new keys and update those with known ones. ``rows`` holds each key once."""
+        """Insert rows with new keys and update those with known ones. ``rows`` holds each key once.
+
+        The table is rewritten only when the deltas have outgrown it, so all writing stays proportional to the changes.
+        """
         self.append(rows, version)
-        if len(self.live_versions()) > MAX_LIVE_VERSIONS:
-            self._write(self.read(), version, "full")
+        if version > 0 and version % VERSIONS_PER_CHECK == 0:
+            base, *deltas = [files.size(self.spark, live.folder) for live in self.live_versions()]
+            if sum(deltas) >= base:
+                self.replace(self.read(), version)
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        prefix = f"v{number:010d}-"
-        attempt = sum(name.startswith(prefix) for name in files.children(self.spark, self.path))
-        folder = f"{self.path}/{prefix}{attempt:03d}-{kind}"
+        for attempt in count():
+            stem = f"{self.path}/v{number:010d}-{attempt:03d}"
+            if not (files.exists(self.spark, f"{stem}-full") or files.exists(self.spark, f"{stem}-delta")):
+                break
+        folder = f"{stem}-{kind}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder, self.file_format)
         return self.spark.read.load(folder, self.file_format, rows.schema)
 

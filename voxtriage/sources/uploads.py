@@ -58,18 +58,30 @@ def _number_at(slot: Column) -> Column:
     return F.nanvl(F.get("numbers", slot), F.lit(None))
 
 
+def _header_slots(names: Sequence[str]) -> Column:
+    """Entries of name and first place in the header, or null: for ``names`` in order, then for the header's others."""
+    distinct = F.array_distinct("header")
+    firsts = F.when(F.size(distinct) == F.size("header"), F.sequence(F.lit(0), F.size("header") - 1)).otherwise(
+        F.transform(distinct, lambda name: index_of("header", name))
+    )
+    wanted = F.map_from_arrays(text_array(names), F.array_repeat(F.lit(0), len(names)))
+    # Zipping maps matches keys by hash, where a lookup per name would scan the header each time.
+    return F.map_entries(F.map_zip_with(wanted, F.map_from_arrays(distinct, firsts), lambda name, _, slot: slot))
+
+
 def _located_lines(uploads: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each data ``line`` with the ``width`` of its header and the slots in which the header has the columns."""
-    others = F.array_except("header", text_array(["id", "class", *features]))
+    names, slots = [*features, "id", "class"], F.col("located.value")
     layout = F.struct(
         F.size("header").alias("width"),
-        index_of("header", F.lit("id")).alias("id_slot"),
-        index_of("header", F.lit("class")).alias("class_slot"),
-        F.transform(text_array(features), lambda name: index_of("header", name)).alias("slots"),
-        F.map_from_entries(F.transform(others, lambda name: F.struct(name, index_of("header", name)))).alias("others"),
+        F.slice(slots, 1, len(features)).alias("slots"),
+        slots[names.index("id")].alias("id_slot"),
+        slots[names.index("class")].alias("class_slot"),
+        F.map_from_entries(F.slice("located", len(names) + 1, F.size("header"))).alias("others"),
     )
     return (
         _headed_files(uploads)
+        .withColumn("located", evaluated_once(_header_slots(names)))
         .select("upload_id", "lines", F.inline(F.array(layout)))
         .select("*", F.posexplode("lines").alias("line_no", "line"))
         .withColumn("line_no", F.col("line_no") + 1)
@@ -81,7 +93,7 @@ def parse_uploads(uploads: DataFrame, features: Sequence[str]) -> FeatureMatrix:
 
     Each line has its ``line_no``, raw ``line`` and ``status``. For accepted lines there are also ``id``,
     ``class``, ``n_missing`` and ``other_columns``, a map of what wasn't asked for. ``slots`` holds each
-    feature's place in the header, or -1 if the file has no such column.
+    feature's place in the header, or null if the file has no such column.
     """
     filled = F.regexp_replace(F.concat(F.lit(","), "line"), _MISSING_FIELD, ",NaN")
     numbers = F.when(~F.col("filled").rlike(_UNREADABLE_FIELD), F.col("fields").try_cast("array<double>"))
@@ -124,7 +136,7 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
 
     Lines of the wrong width are ignored. Integers with gaps make a double column, and no values a string one.
     """
-    field, is_data = F.col("field"), F.col("line").isNotNull()
+    field, is_data = F.col("field"), F.col("is_data")
     n_lines, n_missing = F.count_if(is_data), F.count_if(is_data & field.isin(*MISSING_TOKENS))
     n_numbers = F.count_if(is_data & is_finite(_strictly_cast(field, _NUMBER, "double")))
     n_integers = F.count_if(is_data & _strictly_cast(field, _INTEGER, "long").isNotNull())
@@ -139,7 +151,7 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
         .select("upload_id", "header", F.explode(F.array_append("lines", F.lit(None))).alias("line"))
         .withColumn("fields", evaluated_once(F.coalesce(F.split("line", ","), "header")))
         .where(F.size("fields") == F.size("header"))
-        .select("upload_id", "header", "line", F.posexplode("fields").alias("pos", "field"))
+        .selectExpr("upload_id", "header", "line is not null as is_data", "posexplode(fields) as (pos, field)")
         .withColumn("field", F.trim(field))
         .groupBy("upload_id", "pos", F.get("header", "pos").alias("column_name"))
         .agg(inferred.alias("inferred_type"), n_lines.alias("n_lines"), n_missing.alias("n_missing"))
