@@ -70,15 +70,38 @@ def trees(data_dir: str, model: str) -> list[dict]:
     return [{row.node: row for row in rows.itertuples()} for _, rows in nodes[nodes.model == model].groupby("tree")]
 
 
-def tree_output(tree: dict, known: dict[str, float], number: int = 0) -> float:
+def tree_output(tree: dict, known: dict, number: int = 0):
     """The leaf value reached, averaging both children by cover where the feature is not known."""
     node = tree[number]
     if node.is_leaf:
         return node.leaf_value
+    left, right = (tree_output(tree, known, child) for child in (node.left_node, node.right_node))
     if node.feature in known:
-        return tree_output(tree, known, node.left_node if known[node.feature] <= node.threshold else node.right_node)
-    children = (node.left_node, node.right_node)
-    return sum(tree[child].cover * tree_output(tree, known, child) for child in children) / node.cover
+        return np.where(known[node.feature] <= node.threshold, left, right)
+    return (tree[node.left_node].cover * left + tree[node.right_node].cover * right) / node.cover
+
+
+def log_odds_model(data_dir: str, model: str) -> Callable[[pd.DataFrame], np.ndarray]:
+    """The probability function of a saved linear or boosted model."""
+    intercept = table(data_dir, "saved_models").set_index("model").intercept[model]
+    weights, ensemble = table(data_dir, "model_weights"), trees(data_dir, model)
+    slopes = weights[weights.model == model].set_index("feature").weight.to_dict()
+
+    def predict(rows: pd.DataFrame) -> np.ndarray:
+        known = dict(zip(rows.columns, np.ascontiguousarray(rows.values.T)))
+        terms = [slope * known[name] for name, slope in slopes.items()] + [tree_output(t, known) for t in ensemble]
+        return sigmoid(intercept + sum(terms))
+
+    return predict
+
+
+def shapley_by_permutations(predict: Callable, patient: np.ndarray, background: pd.DataFrame) -> np.ndarray:
+    """The mean effect of each feature when background rows turn into the patient in a thousand random orders."""
+    starts, width = np.tile(background.values, (1000 // len(background), 1)), len(patient)
+    turn = np.random.default_rng(0).random(starts.shape).argsort(axis=1)
+    stages = np.where(turn[:, None] < np.arange(width + 1)[:, None], patient, starts[:, None])
+    worth = predict(pd.DataFrame(stages.reshape(-1, width), columns=background.columns)).reshape(len(starts), -1)
+    return np.take_along_axis(np.diff(worth), turn, axis=1).mean(axis=0)
 
 
 def shapley(worth: Callable[[dict[str, float]], float], patient: dict[str, float]) -> dict[str, float]:

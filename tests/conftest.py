@@ -1,16 +1,17 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.odd_study import write_odd_study
+from voxtriage.runtime import session_builder
 from voxtriage.sources.workspace import Workspace
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
@@ -24,6 +25,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def tiny_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

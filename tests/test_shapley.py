@@ -4,12 +4,10 @@ import pytest
 
 from tests import by_hand
 from tests.odd_study import LISTED, altered
-from voxtriage.models.classifiers import BOOSTED, LINEAR, LinearModel
+from voxtriage.models.classifiers import LINEAR, LinearModel
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.operators.shapley import shapley_values
-from voxtriage.plans.preprocess import validation_patients
-from voxtriage.queries import evaluation, explanation, folder
-from voxtriage.sources.model_tables import ModelTableFolder
+from voxtriage.queries import evaluation, explanation
 
 KEY = ["model", "id", "feature"]
 
@@ -40,27 +38,24 @@ def test_forest_values_follow_the_definition(spark, odd_dir):
 
 def test_sampled_values_are_exact_when_the_budget_covers_all_sets(spark, odd_dir):
     found, patients = explanation.sampled_shapley_values(spark, odd_dir).toPandas(), _held_out(odd_dir)
-    trees, weights = by_hand.trees(odd_dir, "old boost"), by_hand.table(odd_dir, "model_weights")
-    slopes = weights[weights.model == "logistic_regression"].set_index("feature").weight.to_dict()
-    log_odds = {
-        "logistic_regression": lambda values: 18.5 + sum(slopes[name] * values[name] for name in LISTED),
-        "old boost": lambda values: 0.125 + sum(by_hand.tree_output(tree, values) for tree in trees),
-    }
-    assert len(found) == len(log_odds) * len(patients) * len(LISTED)
+    background = pd.DataFrame(patients.values())
+    assert len(found) == 2 * len(patients) * len(LISTED)
     for model, rows in found.groupby("model"):
-
-        def worth(known: dict, score=log_odds[model]) -> float:
-            return by_hand.sigmoid(np.array([score(other | known) for other in patients.values()])).mean()
-
-        _assert_follows_the_definition(rows, worth, patients)
-
-
-def test_a_hundred_sets_come_close_to_thousands(spark, small_dir):
-    saved = ModelTableFolder(spark, small_dir).load([LINEAR, BOOSTED])
-    patients = validation_patients(folder.recordings(spark, small_dir), saved.features).complete()
-    precise = shapley_values(patients, saved.models, n_sets=3000).toPandas().set_index(KEY).shapley_value
-    rough = explanation.sampled_shapley_values(spark, small_dir).toPandas().set_index(KEY).shapley_value
-    assert ((rough - precise).abs().groupby("model").sum() < 0.35 * precise.abs().groupby("model").sum()).all()
+        predict = by_hand.log_odds_model(odd_dir, model)
+        _assert_follows_the_definition(rows, lambda known, p=predict: p(background.assign(**known)).mean(), patients)
+
+
+@pytest.mark.parametrize("data", ["tiny_dir", "small_dir"])
+def test_a_hundred_sets_come_close_to_a_thousand_permutations(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    features = by_hand.listed_features(data_dir)
+    held_out = by_hand.patients(data_dir, features).query("held_out")[features]
+    for model, rows in explanation.sampled_shapley_values(spark, data_dir).toPandas().groupby("model"):
+        predict, some = by_hand.log_odds_model(data_dir, model), held_out.tail(6)
+        precise = np.array([by_hand.shapley_by_permutations(predict, row, held_out.head(50)) for row in some.values])
+        found = rows.pivot(index="id", columns="feature", values="shapley_value").loc[some.index, features]
+        assert np.abs(found.values - precise).sum() < 0.3 * np.abs(precise).sum()
+        assert rows.base_value.tolist() == pytest.approx([predict(held_out.head(50)).mean()] * len(rows))
 
 
 @pytest.mark.parametrize("query", [explanation.forest_shapley_values, explanation.sampled_shapley_values])

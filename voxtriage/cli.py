@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voxtriage import study
 from voxtriage.errors import VoxtriageError
 from voxtriage.plans import catalog, evaluate, explore, ingest, patient_store, predict, preprocess, train
+from voxtriage.runtime import session_builder
 from voxtriage.sources.inputs import REQUEST_SCHEMA, TRIAL_SCHEMA, UPLOAD_SCHEMA, read_recordings, read_stream
 from voxtriage.sources.workspace import Workspace
 from voxtriage.streaming import patients, requests, trial, uploads
@@ -95,7 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("voxtriage").setLevel(logging.INFO)
 
     name = options.pop("job")
-    job, spark = JOBS[name], SparkSession.builder.appName(f"voxtriage {name}").getOrCreate()
+    job, spark = JOBS[name], session_builder().appName(f"voxtriage {name}").getOrCreate()
     try:
         inputs = [job.read(spark, options.pop("data"))] if job.read else []
         result = job.run(Workspace(spark, options.pop("workspace")), *inputs, **options)

@@ -17,6 +17,21 @@ from voxtriage.errors import InvalidInput
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Settings that can only be made as a session starts. No result depends on them.
+SESSION_SETTINGS = {
+    # A job compiles more classes than the default of 100, and would otherwise compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Plans over hundreds of columns are slow to describe in full, and to annotate with Python call sites.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark drop its own checkpoints once no frame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    return SparkSession.builder.config(map=SESSION_SETTINGS)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
