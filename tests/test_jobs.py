@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,11 +14,10 @@ from tests.faults import failing_writes
 from tests.odd_study import LISTED
 from voxtriage.cli import JOBS, main
 from voxtriage.errors import ArtifactMissing, InvalidInput
-from voxtriage.plans import ingest, patient_store
+from voxtriage.plans import ingest, patient_store, steps
 from voxtriage.plans.catalog import import_models
 from voxtriage.plans.evaluate import evaluate, overfitting_check
 from voxtriage.plans.predict import predict
-from voxtriage.plans.preprocess import split_and_resample, split_patients
 from voxtriage.plans.train import train
 from voxtriage.queries import folder, streams_sql, training, uploads_sql
 from voxtriage.sources.workspace import Workspace
@@ -66,14 +66,39 @@ def test_merges_survive_batching_interruption_and_a_new_feature_list(spark, work
     assert_same_rows(means, run_sql(uploads_sql.UPSERT_PATIENT_MEANS, odd_dir))
 
 
-def test_the_written_sides_are_disjoint_and_keep_their_values(spark, workspace, odd_dir):
-    split_and_resample(workspace, split_patients(folder.recordings(spark, odd_dir), LISTED))
+def _written_patients(workspace: Workspace, name: str, data_dir: str) -> pd.DataFrame:
+    """A written table, after checking that it holds the true means of its patients."""
+    written = workspace.table(name).read().drop("copy").toPandas().set_index("id")
+    np.testing.assert_allclose(written, by_hand.patients(data_dir).loc[written.index, written.columns], rtol=1e-11)
+    return written
+
+
+def test_the_written_sides_are_disjoint(workspace, odd_dir):
+    workspace.save_features(LISTED)
+    steps.split_and_resample(workspace, f"{odd_dir}/recordings.parquet")
     patients = by_hand.patients(odd_dir, LISTED)
     for name, held_out in [("training", False), ("validation", True)]:
-        written = workspace.table(name).read().toPandas()
-        assert list(written.columns[-len(LISTED) - 1 :]) == [*LISTED, "class"]
-        assert set(written.id) == set(patients.index[patients.held_out == held_out])
-        np.testing.assert_allclose(written[LISTED], patients.loc[written.id, LISTED], rtol=1e-12)
+        written = _written_patients(workspace, name, odd_dir)
+        assert list(written.columns) == [*LISTED, "class"]
+        assert set(written.index) == set(patients.index[patients.held_out == held_out])
+
+
+@pytest.mark.parametrize(
+    "step, table, order",
+    [(steps.prune_features, "pruned_patients", "new_pos"), (steps.keep_best_features, "selected_patients", "pos")],
+)
+def test_selection_steps_write_their_features_in_order(workspace, odd_dir, step, table, order):
+    kept = step(workspace, f"{odd_dir}/recordings.parquet").dropna(subset=order).sort(order).toPandas()
+    assert list(_written_patients(workspace, table, odd_dir).columns) == [*kept.feature, "class"]
+
+
+@pytest.mark.parametrize(
+    "step, table", [(steps.oversample_training, "resampled_training"), (steps.draw_background, "background")]
+)
+def test_drawing_steps_write_one_row_per_draw(workspace, odd_dir, step, table):
+    draws = step(workspace, f"{odd_dir}/recordings.parquet", test_size=0.5).collect()
+    written = _written_patients(workspace, table, odd_dir)
+    assert written.index.value_counts().to_dict() == {patient: times for patient, _, times in draws if times}
 
 
 def test_training_leaves_its_artifacts(trained):

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 
 from voxtriage.errors import InvalidInput
 from voxtriage.operators.patients import diagnosed_patients, diagnoses
+from voxtriage.operators.serving import valid_requests
 from voxtriage.plans.preprocess import validation_patients
 from voxtriage.queries import evaluation, folder, requests, selection, trial, uploads
 from voxtriage.runtime import CHECKPOINT_SETTING, materialize, shared_folder
+from voxtriage.study import MODEL_NAMES
 
 
 @pytest.fixture
@@ -49,7 +51,7 @@ def test_scaling_averages_the_recordings_once(spark, odd_dir, plan_of):
 
 
 def test_request_bodies_are_parsed_once_and_never_shuffled(spark, small_dir, plan_of):
-    plan = plan_of(requests.request_feature_vectors(spark, small_dir))
+    plan = plan_of(valid_requests(folder.table(spark, small_dir, "predict_requests"), ["ppe"], MODEL_NAMES).rows)
     after_shuffle, _ = plan.split("Exchange")
     assert "body" not in after_shuffle
     assert plan.count("from_json(StructField(model") == 1

@@ -1,33 +1,103 @@
 """Every query that SQL can state gives the rows of that SQL."""
 
-from importlib import import_module
-
 import pyarrow.compute as pc
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_study import altered
 from voxtriage.errors import VoxtriageError
+from voxtriage.queries import (
+    evaluation,
+    evaluation_sql,
+    explanation,
+    explanation_sql,
+    exploration,
+    exploration_sql,
+    requests,
+    requests_sql,
+    selection,
+    selection_sql,
+    splits,
+    splits_sql,
+    streams,
+    streams_sql,
+    trial,
+    trial_sql,
+    uploads,
+    uploads_sql,
+)
 
-AREAS = "uploads exploration selection splits evaluation explanation requests trial streams".split()
-
-
-def _stated_queries() -> dict:
-    found = {}
-    for area in AREAS:
-        queries, statements = (import_module(f"voxtriage.queries.{name}") for name in (area, f"{area}_sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and name.upper() in vars(statements):
-                found[name] = (query, getattr(statements, name.upper()))
-    return {name: pair for name, pair in found.items() if not name.startswith("_")}
-
-
-STATED = _stated_queries()
+STATED = {
+    uploads.ingest_csv_job: uploads_sql.INGEST_CSV_JOB,
+    uploads.infer_csv_schema: uploads_sql.INFER_CSV_SCHEMA,
+    uploads.align_to_feature_list: uploads_sql.ALIGN_TO_FEATURE_LIST,
+    uploads.score_uploads: uploads_sql.SCORE_UPLOADS,
+    uploads.upsert_patient_means: uploads_sql.UPSERT_PATIENT_MEANS,
+    exploration.explore_job: exploration_sql.EXPLORE_JOB,
+    exploration.column_profile: exploration_sql.COLUMN_PROFILE,
+    exploration.class_distribution: exploration_sql.CLASS_DISTRIBUTION,
+    exploration.correlation_heatmap: exploration_sql.CORRELATION_HEATMAP,
+    exploration.patient_label_audit: exploration_sql.PATIENT_LABEL_AUDIT,
+    exploration.patient_means: exploration_sql.PATIENT_MEANS,
+    selection.preprocess_job: selection_sql.PREPROCESS_JOB,
+    selection.preprocessing_funnel: selection_sql.PREPROCESSING_FUNNEL,
+    selection.correlation_matrix: selection_sql.CORRELATION_MATRIX,
+    selection.approx_correlated_pairs: selection_sql.APPROX_CORRELATED_PAIRS,
+    selection.drop_correlated: selection_sql.DROP_CORRELATED,
+    selection.drop_correlated_absolute: selection_sql.DROP_CORRELATED_ABSOLUTE,
+    selection.minmax_scale: selection_sql.MINMAX_SCALE,
+    selection.chi2_scores: selection_sql.CHI2_SCORES,
+    selection.select_k_best: selection_sql.SELECT_K_BEST,
+    selection.correlation_threshold_sweep: selection_sql.CORRELATION_THRESHOLD_SWEEP,
+    selection.leak_free_selection: selection_sql.LEAK_FREE_SELECTION,
+    selection.selection_stability: selection_sql.SELECTION_STABILITY,
+    splits.train_validation_split: splits_sql.TRAIN_VALIDATION_SPLIT,
+    splits.split_and_resample: splits_sql.SPLIT_AND_RESAMPLE,
+    splits.balanced_class_weights: splits_sql.BALANCED_CLASS_WEIGHTS,
+    evaluation.evaluate_job: evaluation_sql.EVALUATE_JOB,
+    evaluation.evaluate_one_model_job: evaluation_sql.EVALUATE_ONE_MODEL_JOB,
+    evaluation.report_job: evaluation_sql.REPORT_JOB,
+    evaluation.score_patients: evaluation_sql.SCORE_PATIENTS,
+    evaluation.score_recordings: evaluation_sql.SCORE_RECORDINGS,
+    evaluation.decision_score_fallback: evaluation_sql.DECISION_SCORE_FALLBACK,
+    evaluation.missed_patients: evaluation_sql.MISSED_PATIENTS,
+    evaluation.metrics_by_gender: evaluation_sql.METRICS_BY_GENDER,
+    explanation.feature_catalog: explanation_sql.FEATURE_CATALOG,
+    explanation.model_catalog: explanation_sql.MODEL_CATALOG,
+    explanation.feature_importance: explanation_sql.FEATURE_IMPORTANCE,
+    explanation.top_feature_importances: explanation_sql.TOP_FEATURE_IMPORTANCES,
+    explanation.permutation_importance: explanation_sql.PERMUTATION_IMPORTANCE,
+    requests.predict_batch_job: requests_sql.PREDICT_BATCH_JOB,
+    requests.validate_requests: requests_sql.VALIDATE_REQUESTS,
+    requests.request_feature_vectors: requests_sql.REQUEST_FEATURE_VECTORS,
+    requests.missing_feature_report: requests_sql.MISSING_FEATURE_REPORT,
+    requests.request_model_agreement: requests_sql.REQUEST_MODEL_AGREEMENT,
+    requests.request_range_check: requests_sql.REQUEST_RANGE_CHECK,
+    requests.explain_requests: requests_sql.EXPLAIN_REQUESTS,
+    trial.confusion_matrix: trial_sql.CONFUSION_MATRIX,
+    trial.accuracy_and_f1: trial_sql.ACCURACY_AND_F1,
+    trial.classification_report: trial_sql.CLASSIFICATION_REPORT,
+    trial.calibration_table: trial_sql.CALIBRATION_TABLE,
+    trial.roc_auc: trial_sql.ROC_AUC,
+    trial.roc_curve: trial_sql.ROC_CURVE,
+    trial.screening_threshold: trial_sql.SCREENING_THRESHOLD,
+    trial.metric_comparison: trial_sql.METRIC_COMPARISON,
+    trial.leaderboard: trial_sql.LEADERBOARD,
+    trial.patient_level_metrics: trial_sql.PATIENT_LEVEL_METRICS,
+    streams.predict_stream_job: streams_sql.PREDICT_STREAM_JOB,
+    streams.stream_request_health: streams_sql.STREAM_REQUEST_HEALTH,
+    streams.stream_ingest_uploads: streams_sql.STREAM_INGEST_UPLOADS,
+    streams.stream_patient_means: streams_sql.STREAM_PATIENT_MEANS,
+    streams.stream_patient_risk: streams_sql.STREAM_PATIENT_RISK,
+    streams.stream_trial_metrics: streams_sql.STREAM_TRIAL_METRICS,
+}
+
+BY_NAME = {query.__name__: query for query in STATED}
 
 
 def _check(spark, name: str, data_dir: str) -> None:
-    query, sql = STATED[name]
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+    query = BY_NAME[name]
+    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(STATED[query], data_dir))
 
 
 @pytest.fixture(scope="module")
@@ -42,12 +112,12 @@ def modelless_dir(odd_dir, tmp_path_factory) -> str:
     return altered(odd_dir, tmp_path_factory.mktemp("modelless"), **models)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", BY_NAME)
 def test_on_the_study_tables(spark, small_dir, name):
     _check(spark, name, small_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", BY_NAME)
 def test_on_awkward_rows(spark, odd_dir, name):
     _check(spark, name, odd_dir)
 
@@ -74,7 +144,7 @@ def test_without_saved_models(spark, modelless_dir, name):
 @pytest.mark.parametrize("name", ["evaluate_job", "evaluate_one_model_job", "report_job"])
 def test_evaluation_stops_without_saved_models(spark, modelless_dir, name):
     with pytest.raises(VoxtriageError, match="No model"):
-        STATED[name][0](spark, modelless_dir)
+        BY_NAME[name](spark, modelless_dir)
 
 
 @pytest.mark.parametrize("name", ["chi2_scores", "balanced_class_weights", "evaluate_job", "metrics_by_gender"])

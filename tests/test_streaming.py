@@ -1,4 +1,7 @@
-"""Streams get their rows shuffled and in several files, crash in the middle, and still end up exact."""
+"""Streams get their rows shuffled and in ever older files, crash in the middle, and still end up exact."""
+
+import os
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,6 +18,8 @@ from voxtriage.queries import folder, streams_sql
 from voxtriage.sources.inputs import read_stream
 from voxtriage.streaming import patients, requests, runner, trial, uploads
 
+YEAR = 365 * 24 * 3600
+
 
 @pytest.fixture
 def disturbed_run(spark, workspace, odd_dir, tmp_path):
@@ -29,7 +34,9 @@ def disturbed_run(spark, workspace, odd_dir, tmp_path):
 
         def deliver_and_catch_up(*numbers: int) -> None:
             for number in numbers:
-                pq.write_table(rows.take(parts[number]), inbox / f"{number}.parquet")
+                path, dated = inbox / f"{number}.parquet", time.time() - number * YEAR
+                pq.write_table(rows.take(parts[number]), path)
+                os.utime(path, (dated, dated))
             job(workspace, read_stream(spark, str(inbox), schema, files_per_batch=1), **options).awaitTermination()
 
         deliver_and_catch_up(0)

@@ -11,12 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voxtriage import study
 from voxtriage.errors import VoxtriageError
-from voxtriage.plans import catalog, evaluate, explore, ingest, patient_store, predict, preprocess, train
+from voxtriage.functions.columns import quoted
+from voxtriage.plans import (
+    catalog,
+    evaluate,
+    explore,
+    ingest,
+    model_studies,
+    patient_store,
+    predict,
+    preprocess,
+    steps,
+    train,
+)
 from voxtriage.runtime import session_builder
 from voxtriage.sources.inputs import REQUEST_SCHEMA, TRIAL_SCHEMA, UPLOAD_SCHEMA, read_recordings, read_stream
 from voxtriage.sources.workspace import Workspace
 from voxtriage.streaming import patients, requests, trial, uploads
 
+COLUMNS_SHOWN = 12
+
 Reader = Callable[[SparkSession, str], DataFrame]
 
 
@@ -41,11 +55,19 @@ JOBS = {
     "merge-uploads": Job(patient_store.merge_uploads, _batch(UPLOAD_SCHEMA)),
     "explore": Job(explore.explore, read_recordings),
     "preprocess": Job(preprocess.preprocess, read_recordings, ["k_features", "threshold", "absolute"]),
+    "average": Job(steps.average_patients, read_recordings),
+    "prune": Job(steps.prune_features, read_recordings, ["threshold", "absolute"]),
+    "keep-best": Job(steps.keep_best_features, read_recordings, ["k_features"]),
+    "oversample": Job(steps.oversample_training, read_recordings, ["test_size"]),
+    "split": Job(steps.split_and_resample, read_recordings, ["test_size"]),
+    "background": Job(steps.draw_background, read_recordings, ["test_size"]),
     "train": Job(train.train, read_recordings, ["k_features", "test_size", "seed", "model", "n_trees", "leak_free"]),
-    "retrain": Job(train.retrain, read_recordings, ["test_size", "seed", "model", "n_trees"]),
+    "retrain": Job(train.retrain, read_recordings, ["test_size", "seed", "model", "n_trees", "scaled"]),
+    "cross-validate": Job(model_studies.cross_validate, read_recordings),
     "evaluate": Job(evaluate.evaluate, read_recordings, ["model_path", "k_features"]),
     "overfitting": Job(evaluate.overfitting_check, read_recordings),
     "report": Job(evaluate.report, read_recordings, ["recommended"]),
+    "rank-trial": Job(evaluate.rank_trial_models, _batch(TRIAL_SCHEMA)),
     "predict": Job(predict.predict, _batch(REQUEST_SCHEMA)),
     "screen-uploads": Job(predict.screen_uploads, _batch(UPLOAD_SCHEMA), ["model"]),
     "screen-patients": Job(predict.screen_patients, read_recordings),
@@ -65,6 +87,7 @@ OPTIONS = {
     "threshold": {"type": float, "help": f"correlation that drops a feature (default {study.CORRELATION_THRESHOLD})"},
     "absolute": {"action": "store_true", "help": "drop strongly negative correlations too"},
     "leak_free": {"action": "store_true", "help": "select features without looking at the held-out patients"},
+    "scaled": {"action": "store_true", "help": "fit the logistic regression on min-max scaled features"},
     "test_size": {"type": float, "help": f"share of patients held out (default {study.TEST_SIZE})"},
     "seed": {"type": int, "help": f"seed of the fits (default {study.MODEL_SEED})"},
     "n_trees": {"type": int, "help": f"trees per ensemble (default {study.N_TREES})"},
@@ -106,5 +129,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
-        result.show(truncate=False)
+        result.select(*map(quoted, result.columns[:COLUMNS_SHOWN])).show(truncate=False)
     return 0

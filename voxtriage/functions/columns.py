@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -128,3 +128,8 @@ def hour_start(moment: Column) -> Column:
 def evaluated_once(value: Column) -> Column:
     """Wrap a costly expression so that later filters and lambdas use its result instead of a copy of it."""
     return F.explode(F.array(value))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with a costly value evaluated once, inside a branch where it can't be a column of its own."""
+    return F.transform(F.array(value), use)[0]

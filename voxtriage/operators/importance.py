@@ -60,7 +60,7 @@ def permutation_importance(patients: FeatureMatrix, models: Sequence[Model], see
     # Position -1 scrambles nothing and gives the baseline.
     variants = F.explode(F.sequence(F.lit(-1), F.lit(len(patients.features) - 1)))
     mixed = F.transform("values", lambda own, pos: F.when(pos == F.col("pos"), F.get("borrowed", pos)).otherwise(own))
-    pairs = ring.join(lenders, "place").materialize().transform(spread, "id")
+    pairs = ring.join(lenders, "place").materialize().transform(spread)
     scored = score_all(pairs.with_column("pos", variants).with_column("values", mixed).carrying("class", "pos"), models)
     baseline = F.first("roc_auc").over(Window.partitionBy("model").orderBy("pos"))
     return (

@@ -53,6 +53,11 @@ def find_holdout(patients: DataFrame, test_size: float = TEST_SIZE, seed: int =
     return Holdout(seed, cutoff_for_lowest(patients, draw_key(seed), lambda n: math.ceil(share * n)))
 
 
+def is_sampled(patients: DataFrame, size: int, seed: int = SPLIT_SEED) -> Column:
+    """A rule on the id that holds for a random ``size`` of these patients, or for all if there are fewer."""
+    return draw_key(seed) < cutoff_for_lowest(patients, draw_key(seed), lambda _: size)
+
+
 def class_sizes(patients: DataFrame) -> tuple[int, int]:
     """The number of rows of class 0 and of class 1."""
     return tuple(patients.agg(*[F.count_if(F.col("class") == label) for label in (0, 1)]).first())
@@ -63,13 +68,11 @@ def with_stratified_split(patients: DataFrame, test_size: float = TEST_SIZE, see
     sizes = class_sizes(patients)
     held_out = math.ceil(_exact_share(test_size) * sum(sizes))
     affected = round(Fraction(held_out * sizes[1], max(sum(sizes), 1)))
-    key = draw_key(seed)
-
-    def cutoff(label: int, quota: int) -> str:
-        return cutoff_for_lowest(patients.where(F.col("class") == label), key, lambda _: quota)
-
-    own_cutoff = F.when(F.col("class") == 1, cutoff(1, affected)).otherwise(cutoff(0, held_out - affected))
-    return patients.withColumn("split", _split_name(key < own_cutoff))
+    in_class_0, in_class_1 = (
+        is_sampled(patients.where(F.col("class") == label), quota, seed)
+        for label, quota in enumerate((held_out - affected, affected))
+    )
+    return patients.withColumn("split", _split_name(F.when(F.col("class") == 1, in_class_1).otherwise(in_class_0)))
 
 
 def with_fold(patients: DataFrame, n_folds: int = N_FOLDS, seed: int = SPLIT_SEED) -> DataFrame:

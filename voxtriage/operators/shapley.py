@@ -164,7 +164,7 @@ def shapley_values(
                     yield pa.record_batch([*some.columns, *added], ["id", "values", "candidate", "effects", "base"])
 
     return (
-        spread(patients.rows.select(F.col("id").cast("long"), "values"), "id")
+        spread(patients.rows.select(F.col("id").cast("long"), "values"))
         .mapInArrow(explain_batches, "id long, values array<double>, candidate int, effects array<double>, base double")
         .select("*", F.posexplode("effects").alias("pos", "shapley_value"))
         .select(

@@ -59,7 +59,7 @@ def ingest(workspace: Workspace, uploads: DataFrame, features: Sequence[str] = S
     version, fresh = ledger.next_version(), unseen_uploads(uploads, ledger)
 
     def write_accepted() -> None:
-        accepted = accepted_lines(spread(fresh, "upload_id"), features, [*PROVENANCE, "id", "class"])
+        accepted = accepted_lines(spread(fresh), features, [*PROVENANCE, "id", "class"])
         workspace.table(RECORDINGS).append(accepted.wide(), version)
 
     def write_rejected() -> None:

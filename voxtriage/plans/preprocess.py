@@ -5,17 +5,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from voxtriage.functions.columns import has_no_nulls
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.operators.patients import diagnosed_patients, diagnoses, intake_summary
-from voxtriage.operators.sampling import Holdout, class_sizes, find_holdout, repeat_copies, with_copies
+from voxtriage.operators.sampling import Holdout, find_holdout
 from voxtriage.operators.selection import screen_features
-from voxtriage.runtime import concurrently, small_frame
+from voxtriage.runtime import concurrently
 from voxtriage.sources.inputs import read_recordings
 from voxtriage.sources.workspace import Workspace
-from voxtriage.study import CORRELATION_THRESHOLD, K_FEATURES, TEST_SIZE, TRAINING, VALIDATION
+from voxtriage.study import CORRELATION_THRESHOLD, K_FEATURES, TEST_SIZE
 
 logger = logging.getLogger(__name__)
 
@@ -79,22 +77,3 @@ def validation_patients(recordings: DataFrame, features: Sequence[str], test_siz
     """The held-out patients, complete or not. The recordings of all others are dropped before the shuffle."""
     holdout = find_holdout(diagnoses(recordings), test_size)
     return diagnosed_patients(recordings, features).where(holdout.is_validation())
-
-
-def split_and_resample(workspace: Workspace, split: SplitPatients) -> DataFrame:
-    """Write the oversampled training table and the validation table, and count both by class."""
-    training = split.training
-    resampled = training.transform(with_copies, class_sizes(training.rows)).transform(repeat_copies)
-    written = workspace.publish(training=resampled.wide(), validation=split.validation.wide())
-
-    counts = ("n_patients", "n_rows", "n_incomplete")
-    nothing = [(name, label, 0, 0, 0) for name in (TRAINING, VALIDATION) for label in (0, 1)]
-    left_out = split.patients.rows.where(~has_no_nulls(F.col("values"))).withColumn("split", split.holdout.split())
-    return (
-        small_frame(workspace.spark, nothing, "split string, class int, n_patients int, n_rows int, n_incomplete int")
-        .union(written["training"].selectExpr(f"'{TRAINING}'", "class", "int(copy = 0)", "1", "0"))
-        .union(written["validation"].selectExpr(f"'{VALIDATION}'", "class", "1", "1", "0"))
-        .union(left_out.selectExpr("split", "class", "0", "0", "1"))
-        .groupBy("split", "class")
-        .agg(*[F.sum(name).alias(name) for name in counts])
-    )

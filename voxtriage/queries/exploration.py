@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxtriage.operators import patients, profile
 from voxtriage.plans.explore import explore
+from voxtriage.plans.steps import average_patients
 from voxtriage.queries import folder
 from voxtriage.sources.workspace import Workspace
 
@@ -42,6 +43,5 @@ def patient_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table with one row per patient, and list each of its means with the number of values behind it."""
     recordings = folder.recordings(spark, data_dir)
-    columns = patients.measured_columns(recordings)
-    table = patients.patient_table(patients.mean_blocks(recordings, columns), columns)
-    return patients.listed_means(Workspace.scratch(spark).table("patients").replace(table), columns)
+    table = average_patients(Workspace.scratch(spark), recordings)
+    return patients.listed_means(table, patients.measured_columns(recordings))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxtriage.runtime import spread
 from voxtriage.sources.inputs import REQUEST_SCHEMA, TRIAL_SCHEMA, UPLOAD_SCHEMA, read_stream
 from voxtriage.sources.model_tables import ModelTableFolder
 from voxtriage.sources.workspace import Workspace
@@ -23,6 +24,14 @@ def recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "recordings")
 
 
+def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "csv_uploads")
+
+
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(table(spark, data_dir, "predict_requests"))
+
+
 def workspace_with_features(spark: SparkSession, data_dir: str) -> Workspace:
     """A new workspace that holds the folder's feature list."""
     workspace = Workspace.scratch(spark)

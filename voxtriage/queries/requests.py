@@ -13,22 +13,18 @@ from voxtriage.sources.model_tables import ModelTableFolder
 from voxtriage.sources.requests import parse_requests
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return folder.table(spark, data_dir, "predict_requests")
-
-
 def _features_and_model_names(spark: SparkSession, data_dir: str) -> list[list[str]]:
     saved = ModelTableFolder(spark, data_dir)
     return concurrently(spark, [saved.features, saved.names])
 
 
 def _checked(spark: SparkSession, data_dir: str) -> FeatureMatrix:
-    return serving.check_requests(_requests(spark, data_dir), *_features_and_model_names(spark, data_dir))
+    return serving.check_requests(folder.requests(spark, data_dir), *_features_and_model_names(spark, data_dir))
 
 
 def predict_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the request log with the saved models and return the responses."""
-    return predict(folder.workspace_with_models(spark, data_dir), _requests(spark, data_dir))
+    return predict(folder.workspace_with_models(spark, data_dir), folder.requests(spark, data_dir))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +35,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed feature values of every well-formed request, in model input order."""
-    parsed = parse_requests(_requests(spark, data_dir), ModelTableFolder(spark, data_dir).features())
+    parsed = parse_requests(folder.requests(spark, data_dir), ModelTableFolder(spark, data_dir).features())
     vectors = parsed.where("well_formed").carrying("request_id").transform(serving.distinct_requests)
     return vectors.cells().selectExpr("request_id", "pos", "feature", "value as feature_value")
 
@@ -52,20 +48,20 @@ def missing_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each two saved models disagree when the valid requests are replayed through all."""
     saved = ModelTableFolder(spark, data_dir).load()
-    valid = serving.valid_requests(_requests(spark, data_dir), saved.features, saved.names)
+    valid = serving.valid_requests(folder.requests(spark, data_dir), saved.features, saved.names)
     return serving.model_agreement(valid, saved.models)
 
 
 def request_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features for which requests fall outside the range of the recordings, as with wrong units."""
     features, available = _features_and_model_names(spark, data_dir)
-    valid = serving.valid_requests(_requests(spark, data_dir), features, available)
+    valid = serving.valid_requests(folder.requests(spark, data_dir), features, available)
     return serving.range_check(valid, FeatureMatrix.from_wide(folder.recordings(spark, data_dir), features))
 
 
 def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three strongest reasons for each answer of a linear model, as contributions to the log-odds."""
     saved = ModelTableFolder(spark, data_dir).load([LINEAR])
-    valid = serving.valid_requests(_requests(spark, data_dir), saved.features, saved.names)
+    valid = serving.valid_requests(folder.requests(spark, data_dir), saved.features, saved.names)
     patients = diagnosed_patients(folder.recordings(spark, data_dir), saved.features).complete()
     return serving.strongest_reasons(valid, saved.models, patients)

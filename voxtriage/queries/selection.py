@@ -1,7 +1,5 @@
 """Questions about which features to train on."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,24 +8,17 @@ from voxtriage.operators import selection
 from voxtriage.operators.correlation import named_pairs
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.operators.patients import diagnosed_cells, diagnosed_patients, feature_columns
-from voxtriage.plans import selection_studies
+from voxtriage.plans import selection_studies, steps
 from voxtriage.plans.preprocess import preprocess
 from voxtriage.queries import folder
-from voxtriage.runtime import small_frame
 from voxtriage.sources.workspace import Workspace
-from voxtriage.study import CORRELATION_THRESHOLD, K_FEATURES
+from voxtriage.study import CORRELATION_THRESHOLD
 
 
 def _patients(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     return diagnosed_patients(folder.recordings(spark, data_dir))
 
 
-def _decisions(spark: SparkSession, features: Sequence[str], pruning: selection.Pruning) -> DataFrame:
-    new_pos = {feature: pos for pos, feature in enumerate(pruning.kept)}
-    rows = [(name, name in new_pos, new_pos.get(name), *pruning.dropped.get(name, (None, None))) for name in features]
-    return small_frame(spark, rows, "feature string, kept boolean, new_pos int, dropped_by string, r double")
-
-
 def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run preprocessing and list the resulting patient matrix cell by cell."""
     matrix = preprocess(Workspace.scratch(spark), folder.recordings(spark, data_dir))
@@ -55,16 +46,13 @@ def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prune by signed correlation, write the pruned patient table, and tell which feature displaced which."""
-    patients = _patients(spark, data_dir).materialize()
-    pruning = selection.strong_pairs(patients)[0].prune()
-    Workspace.scratch(spark).publish(pruned_patients=patients.select(pruning.kept).wide())
-    return _decisions(spark, patients.features, pruning)
+    return steps.prune_features(Workspace.scratch(spark), folder.recordings(spark, data_dir))
 
 
 def drop_correlated_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prune by absolute correlation, so that mirrored features go too."""
     patients = _patients(spark, data_dir)
-    return _decisions(spark, patients.features, selection.strong_pairs(patients)[0].prune(absolute=True))
+    return steps.pruning_decisions(spark, patients.features, selection.strong_pairs(patients)[0].prune(absolute=True))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +72,7 @@ def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_k_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the 30 best-scoring features without pruning first, and write the patient table with them."""
-    patients = _patients(spark, data_dir).materialize()
-    [chi2] = selection.chi2_by_feature(patients)
-    best = selection.best_features(patients.features, chi2, K_FEATURES)
-    Workspace.scratch(spark).publish(selected_patients=patients.select(best).wide())
-    rows = [(feature, pos, chi2.get(feature)) for pos, feature in enumerate(best)]
-    return small_frame(spark, rows, "feature string, pos int, chi2 double")
+    return steps.keep_best_features(Workspace.scratch(spark), folder.recordings(spark, data_dir))
 
 
 def correlation_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,20 @@
 """Questions about which patients to train and to validate on."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voxtriage.operators import sampling
-from voxtriage.operators.patients import diagnosed_patients, diagnoses
-from voxtriage.plans import preprocess
+from voxtriage.operators.patients import diagnoses
+from voxtriage.plans import steps
 from voxtriage.queries import folder
 from voxtriage.runtime import materialize
 from voxtriage.sources.workspace import Workspace
-from voxtriage.study import BACKGROUND_SIZE, SPLIT_SEED, TEST_SIZE
+from voxtriage.study import SPLIT_SEED, TEST_SIZE
 
 
 def _diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(diagnoses(folder.recordings(spark, data_dir)))
 
 
-def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    patients = _diagnoses(spark, data_dir)
-    return patients.where(sampling.find_holdout(patients).is_training())
-
-
 def train_validation_split(
     spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = SPLIT_SEED
 ) -> DataFrame:
@@ -36,32 +30,21 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table with the minority drawn up to the majority's size, and count each patient's rows."""
-    training = _training(spark, data_dir)
-    copies = sampling.with_copies(training, sampling.class_sizes(training)).select("id", "copies")
-    patients = diagnosed_patients(folder.recordings(spark, data_dir))
-    resampled = patients.join(copies, "id").transform(sampling.repeat_copies)
-    written = Workspace.scratch(spark).table("resampled_training").replace(resampled.wide())
-    return written.groupBy("id", "class").agg(F.count("*").alias("copies"))
+    return steps.oversample_training(Workspace.scratch(spark), folder.recordings(spark, data_dir))
 
 
 def split_and_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training and validation tables of the listed features, and report their class balance."""
-    workspace = folder.workspace_with_features(spark, data_dir)
-    split = preprocess.split_patients(folder.recordings(spark, data_dir), workspace.load_features())
-    return preprocess.split_and_resample(workspace, split)
+    return steps.split_and_resample(folder.workspace_with_features(spark, data_dir), folder.recordings(spark, data_dir))
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each training patient that makes both classes count equally."""
-    training = _training(spark, data_dir)
+    patients = _diagnoses(spark, data_dir)
+    training = patients.where(sampling.find_holdout(patients).is_training())
     return training.withColumn("weight", sampling.balanced_weight(sampling.class_sizes(training)))
 
 
 def sample_validation_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 50 validation patients as a background for explanations, and write their means."""
-    patients = _diagnoses(spark, data_dir)
-    validation = patients.where(sampling.find_holdout(patients).is_validation())
-    is_drawn = F.col("id").isin([row.id for row in sampling.sample_patients(validation, BACKGROUND_SIZE).collect()])
-    background = diagnosed_patients(folder.recordings(spark, data_dir)).where(is_drawn)
-    Workspace.scratch(spark).publish(background=background.wide())
-    return validation.withColumn("sampled", is_drawn)
+    return steps.draw_background(Workspace.scratch(spark), folder.recordings(spark, data_dir))

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxtriage.models.logistic import fit_scaled_logistic
 from voxtriage.operators.importance import feature_importance, top_features
-from voxtriage.operators.scoring import score, score_all
+from voxtriage.operators.scoring import score_all
 from voxtriage.operators.shapley import shapley_values
 from voxtriage.plans import model_studies
 from voxtriage.plans.evaluate import overfitting_check
 from voxtriage.plans.predict import predict
-from voxtriage.plans.preprocess import SplitPatients, split_patients
+from voxtriage.plans.preprocess import split_patients
 from voxtriage.plans.train import TrainingRun, retrain, train
 from voxtriage.queries import folder
 from voxtriage.runtime import small_frame
@@ -22,18 +21,14 @@ def _trained(spark: SparkSession, data_dir: str, **options) -> TrainingRun:
     return train(Workspace.scratch(spark), folder.recordings(spark, data_dir), **options)
 
 
-def _retrained(spark: SparkSession, data_dir: str, model: str) -> TrainingRun:
-    return retrain(folder.workspace_with_features(spark, data_dir), folder.recordings(spark, data_dir), model=model)
+def _retrained(spark: SparkSession, data_dir: str, **options) -> TrainingRun:
+    return retrain(folder.workspace_with_features(spark, data_dir), folder.recordings(spark, data_dir), **options)
 
 
 def _held_out_scores(run: TrainingRun) -> DataFrame:
     return score_all(run.split.validation, run.trained.models)
 
 
-def _listed_split(spark: SparkSession, data_dir: str) -> SplitPatients:
-    return split_patients(folder.recordings(spark, data_dir), ModelTableFolder(spark, data_dir).features())
-
-
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run training with its defaults, and score the held-out patients with the three saved models."""
     return _held_out_scores(_trained(spark, data_dir))
@@ -47,26 +42,25 @@ def train_one_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the class-balanced logistic regression on the listed features."""
-    [model] = _retrained(spark, data_dir, LOGISTIC_REGRESSION).trained.models
+    [model] = _retrained(spark, data_dir, model=LOGISTIC_REGRESSION).trained.models
     terms = zip(["(intercept)", *model.features], range(-1, len(model.features)), [model.intercept, *model.weights])
     return small_frame(spark, terms, "term string, pos int, coefficient double")
 
 
 def train_scaled_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out probabilities of a logistic regression on scaled features, in which small-valued ones count too."""
-    split, workspace = _listed_split(spark, data_dir), Workspace.scratch(spark)
-    workspace.save_model(fit_scaled_logistic(split.training))
-    return score(split.validation, workspace.load_model(LOGISTIC_REGRESSION)).drop("prediction")
+    run = _retrained(spark, data_dir, model=LOGISTIC_REGRESSION, scaled=True)
+    return _held_out_scores(run).drop("model", "prediction")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of a random forest on the listed features."""
-    return _held_out_scores(_retrained(spark, data_dir, RANDOM_FOREST)).drop("model")
+    return _held_out_scores(_retrained(spark, data_dir, model=RANDOM_FOREST)).drop("model")
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of gradient-boosted trees on the listed features."""
-    return _held_out_scores(_retrained(spark, data_dir, GRADIENT_BOOSTING)).drop("model")
+    return _held_out_scores(_retrained(spark, data_dir, model=GRADIENT_BOOSTING)).drop("model")
 
 
 def trained_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +86,7 @@ def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain all three models on the listed features, and answer the request log with them."""
     workspace = folder.workspace_with_features(spark, data_dir)
     retrain(workspace, folder.recordings(spark, data_dir))
-    responses = predict(workspace, folder.table(spark, data_dir, "predict_requests"))
+    responses = predict(workspace, folder.requests(spark, data_dir))
     return responses.select("request_id", "status", "model", "probability_positive", "prediction")
 
 
@@ -109,4 +103,5 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forest overtakes the logistic regression as the training set grows."""
-    return model_studies.learning_curve(_listed_split(spark, data_dir))
+    features = ModelTableFolder(spark, data_dir).features()
+    return model_studies.learning_curve(split_patients(folder.recordings(spark, data_dir), features))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voxtriage.operators import metrics, roc
+from voxtriage.plans.evaluate import rank_trial_models
 from voxtriage.queries import folder
 from voxtriage.sources.workspace import Workspace
 
@@ -11,10 +12,6 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.table(spark, data_dir, "trial_scores").where(metrics.is_usable())
 
 
-def _headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.as_reported(roc.binary_metrics(_scores(spark, data_dir)))
-
-
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes for every model."""
     return metrics.confusion_matrix(metrics.confusion_counts(_scores(spark, data_dir)))
@@ -58,14 +55,12 @@ def screening_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' three metrics side by side, each with its distance from the best."""
-    return metrics.metric_comparison(_headline(spark, data_dir))
+    return metrics.metric_comparison(metrics.as_reported(roc.binary_metrics(_scores(spark, data_dir))))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the ranking of the models by ROC-AUC."""
-    ranked = metrics.leaderboard(_headline(spark, data_dir))
-    table = Workspace.scratch(spark).table("leaderboard")
-    return table.replace(ranked.select("model", "place", *metrics.HEADLINE_METRICS, "is_best"))
+    return rank_trial_models(Workspace.scratch(spark), folder.table(spark, data_dir, "trial_scores"))
 
 
 def patient_level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,27 +12,23 @@ from voxtriage.sources.uploads import accepted_lines, distinct_uploads, infer_co
 from voxtriage.sources.workspace import Workspace
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return folder.table(spark, data_dir, "csv_uploads")
-
-
 def ingest_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads into a typed recording table and a quarantine, and tell what became of each line."""
     workspace = Workspace.scratch(spark)
-    ingest(workspace, _uploads(spark, data_dir))
+    ingest(workspace, folder.uploads(spark, data_dir))
     return line_statuses(workspace)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every upload, to find files that depart from the usual layout."""
-    return infer_column_types(distinct_uploads(_uploads(spark, data_dir)))
+    return infer_column_types(distinct_uploads(folder.uploads(spark, data_dir)))
 
 
 def align_to_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable line in model input order, telling absent columns from missing values."""
     features = ModelTableFolder(spark, data_dir).features()
     line_key = ["upload_id", "line_no"]
-    lines = accepted_lines(distinct_uploads(_uploads(spark, data_dir)), features, [*line_key, "id", "slots"])
+    lines = accepted_lines(distinct_uploads(folder.uploads(spark, data_dir)), features, [*line_key, "id", "slots"])
     return lines.cells().selectExpr(
         *line_key, "pos", "id", "feature", "value as feature_value", "slots[pos] is null as column_absent"
     )
@@ -40,12 +36,12 @@ def align_to_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model's answer for every readable line that has all listed features."""
-    return screen_uploads(folder.workspace_with_models(spark, data_dir, [LINEAR]), _uploads(spark, data_dir))
+    return screen_uploads(folder.workspace_with_models(spark, data_dir, [LINEAR]), folder.uploads(spark, data_dir))
 
 
 def upsert_patient_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored patient means after merging the uploads into those of the recordings."""
     workspace = folder.workspace_with_features(spark, data_dir)
     store_patients(workspace, folder.recordings(spark, data_dir))
-    merge_uploads(workspace, _uploads(spark, data_dir))
+    merge_uploads(workspace, folder.uploads(spark, data_dir))
     return stored_means(workspace)

@@ -77,13 +77,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(stored: DataFrame, key: str) -> DataFrame:
+def spread(stored: DataFrame) -> DataFrame:
     """Give every core some rows, ahead of work that costs far more than their bytes suggest.
 
     Counting partitions runs a plan's shuffles, so this is for frames that have been materialized or written.
     """
     n_cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() >= n_cores else stored.repartition(n_cores, key)
+    return stored if stored.rdd.getNumPartitions() >= n_cores else stored.repartition(n_cores)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:

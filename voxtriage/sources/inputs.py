@@ -48,4 +48,6 @@ def read_stream(
     """Follow a folder into which Parquet files arrive. A single file is a stream that ends after it."""
     # Spark streams from a folder or a pattern only, so a file is given as a pattern that matches just itself.
     pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default Spark ignores a file that is dated more than a week before the newest.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxtriage.functions.columns import evaluated_once, finite, index_of, text_array
+from voxtriage.functions.columns import bound, evaluated_once, finite, index_of, text_array
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.study import DEFAULT_MODEL
 
@@ -39,19 +39,20 @@ def _from_any_shape(body: Column) -> Column:
     def members(text: Column) -> Column:
         return F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
 
-    def last(name: str) -> Column:
-        top = members(F.regexp_replace(body, _STRING_TOKEN, f'"{_STRING_MARK}$1"'))
-        return F.try_element_at(F.filter(top, lambda member: member["key"] == _STRING_MARK + name), F.lit(-1))
-
     def unmarked(text: Column) -> Column:
         return F.substr(text, F.lit(len(_STRING_MARK) + 1))
 
-    model, features = last("model"), members(last("features")["value"])
-    return _request(
-        F.when(model.isNull(), DEFAULT_MODEL).otherwise(unmarked(model["value"])),
-        F.transform(features["key"], unmarked),
-        features["value"].try_cast("array<double>"),
-    )
+    def from_members(top: Column) -> Column:
+        def last(name: str) -> Column:
+            return F.try_element_at(F.filter(top, lambda member: member["key"] == _STRING_MARK + name), F.lit(-1))
+
+        model = F.when(last("model").isNull(), DEFAULT_MODEL).otherwise(unmarked(last("model")["value"]))
+        return bound(
+            members(last("features")["value"]),
+            lambda sent: _request(model, F.transform(sent["key"], unmarked), sent["value"].try_cast("array<double>")),
+        )
+
+    return bound(members(F.regexp_replace(body, _STRING_TOKEN, f'"{_STRING_MARK}$1"')), from_members)
 
 
 def _is_one_json_value(body: Column) -> Column:
