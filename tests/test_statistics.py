@@ -39,8 +39,9 @@ def test_correlations_of_overlapping_cohorts_across_partitions(spark):
 
 
 def test_rounding_in_the_mean_of_a_constant_is_not_variation(spark):
-    rows = [(patient, 0.1, 0.1, float(patient), patient % 2) for patient in range(1, 13) for _ in range(patient)]
-    recordings = spark.createDataFrame(rows, "id long, flat double, flat_too double, rising double, class long")
+    # Patient 12 has nearly all rows, and so by far the largest rounding error.
+    recordings = spark.range(500_000, numPartitions=1).selectExpr("least(id, 12) as id")
+    recordings = recordings.selectExpr("id", "0.1D as flat", "0.1D as flat_too", "id as rising", "id % 2 as class")
     [screen] = screen_features(diagnosed_patients(recordings))
     assert list(screen.chi2) == ["rising"]
     assert screen.pairs.prune().kept == ["rising", "flat_too", "flat"]

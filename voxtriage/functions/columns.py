@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from voxtriage.study import CLASS_LABELS
 
-# Averaging equal values can leave differences of this relative size, which are not variation.
-ROUNDING_NOISE = 1e-13
+# Averaging millions of equal values can leave differences of this relative size, which are not variation.
+ROUNDING_NOISE = 1e-10
 
 # Statistics that agree to this many decimals are ties, whatever the order of summation.
 TIE_DECIMALS = 12

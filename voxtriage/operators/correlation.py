@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from voxtriage.functions.arrays import to_matrix
 from voxtriage.functions.columns import ROUNDING_NOISE, name_at
 from voxtriage.operators.matrix import FeatureMatrix
+from voxtriage.runtime import MAX_SUMMARY_TASKS
 
 PAIRS_PER_STRIPE = 2048
 
-# Bounds the number of partial results that the merge of one stripe streams through.
-MAX_SCAN_TASKS = 16384
+# The share of a sum of squares that can remain when the squared mean of a constant is taken from it.
+CANCELLATION_NOISE = 1e-13
 
 # The rows of a moments array: count, both means, both sums of squared deviations, sum of their products.
 N_MOMENTS = 6
@@ -56,7 +57,7 @@ def pairwise_correlations(matrix: FeatureMatrix, cohorts: Cohorts | None = None)
 
     return (
         matrix.rows.select(cohorts.part.cast("int").alias("part"), "values")
-        .coalesce(MAX_SCAN_TASKS)
+        .coalesce(MAX_SUMMARY_TASKS)
         .mapInArrow(partial(_scan, width=width), "first_pair long, part int, moments binary")
         .groupBy("first_pair")
         .applyInArrow(finish, "cohort int, a int, b int, n long, r double")
@@ -87,7 +88,7 @@ def _moments(values: np.ndarray) -> np.ndarray:
     total, squares = centred.T @ mask, (centred * centred).T @ mask
     offset = total / np.maximum(count, 1.0)
     spread = squares - total * offset
-    spread[spread <= ROUNDING_NOISE * squares] = 0.0
+    spread[spread <= CANCELLATION_NOISE * squares] = 0.0
     product = centred.T @ centred - total * offset.T
     mean = offset + centre[:, None]
 

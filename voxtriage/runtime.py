@@ -17,6 +17,9 @@ from voxtriage.errors import InvalidInput
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Where every task emits a summary of megabytes, larger inputs get longer tasks, so that the shuffle stops growing.
+MAX_SUMMARY_TASKS = 16384
+
 # Settings that can only be made as a session starts. No result depends on them.
 SESSION_SETTINGS = {
     # A job compiles more classes than the default of 100, and would otherwise compile them again and again.
