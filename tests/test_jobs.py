@@ -35,7 +35,8 @@ def trained(spark, odd_dir, tmp_path_factory) -> Workspace:
     return workspace
 
 
-def test_ingestion_survives_interruption_and_repetition(spark, workspace, odd_dir):
+def test_ingestion_survives_interruption_and_repetition(spark, workspace, odd_dir, monkeypatch):
+    monkeypatch.setattr("voxtriage.sources.uploads.LINES_PER_PIECE", 2)
     uploads = folder.table(spark, odd_dir, "csv_uploads")
     ingest.ingest(workspace, uploads.where("upload_id < 2"), LISTED)
     with failing_writes(ingest.LEDGER), pytest.raises(OSError):

@@ -6,7 +6,7 @@ import random
 import re
 
 from voxtriage.sources.requests import parse_requests
-from voxtriage.sources.uploads import MISSING_TOKENS, infer_column_types, parse_uploads
+from voxtriage.sources.uploads import MISSING_TOKENS, distinct_pieces, infer_column_types, parse_uploads
 from voxtriage.study import DEFAULT_MODEL, MODEL_NAMES
 
 FEATURES = ["a", "b"]
@@ -91,7 +91,7 @@ def _random_upload(chance: random.Random) -> str:
     return "".join(",".join(line) + chance.choice(["\n", "\r\n", "\n\n"]) for line in [header, *lines])
 
 
-def test_uploads_are_read_line_by_line(spark):
+def test_uploads_are_read_line_by_line(spark, monkeypatch):
     chance = random.Random(0)
     uploads, expected = list(enumerate(_random_upload(chance) for _ in range(3000))), {}
     for upload_id, content in uploads:
@@ -99,8 +99,9 @@ def test_uploads_are_read_line_by_line(spark):
         for line_no, line in enumerate(lines, 1):
             expected[upload_id, line_no] = _read_line([name.strip(" ") for name in header.split(",")], line)
 
-    found = {}
-    for row in parse_uploads(spark.createDataFrame(uploads, "upload_id long, content string"), FEATURES).rows.collect():
+    monkeypatch.setattr("voxtriage.sources.uploads.LINES_PER_PIECE", 3)
+    pieces, found = distinct_pieces(spark.createDataFrame(uploads * 2, "upload_id long, content string")), {}
+    for row in parse_uploads(pieces, FEATURES).rows.collect():
         details = (row.id, row["class"], row.n_missing, row["values"], row.other_columns) if row.status == "ok" else ()
         found[row.upload_id, row.line_no] = (row.status, *details)
     assert found == expected
@@ -108,14 +109,16 @@ def test_uploads_are_read_line_by_line(spark):
 
 def test_a_file_of_many_lines_is_read_whole(spark):
     uploads = spark.range(1).selectExpr("id as upload_id", r"concat('id,a', repeat('\n7,0.5', 200000)) as content")
-    assert parse_uploads(uploads, FEATURES).rows.selectExpr("max(line_no)", "sum(values[0])").first() == (200_000, 1e5)
-    assert [row.n_lines for row in infer_column_types(uploads).collect()] == [200_000] * 2
+    pieces = distinct_pieces(uploads)
+    assert pieces.count() == 200
+    assert parse_uploads(pieces, FEATURES).rows.selectExpr("max(line_no)", "sum(values[0])").first() == (200_000, 1e5)
+    assert [row.n_lines for row in infer_column_types(pieces).collect()] == [200_000] * 2
 
 
 def test_very_long_lines_and_strings_are_read_whole(spark):
     header, line = ",".join(["id", *["x"] * 50_000, "b"]), ",".join(["1", *["0.5"] * 50_000, "9"])
-    uploads = spark.createDataFrame([(1, f"{header}\n{line}")], "upload_id long, content string")
-    assert parse_uploads(uploads, FEATURES).rows.select("status", "values").first() == ("ok", [None, 9.0])
+    pieces = distinct_pieces(spark.createDataFrame([(1, f"{header}\n{line}")], "upload_id long, content string"))
+    assert parse_uploads(pieces, FEATURES).rows.select("status", "values").first() == ("ok", [None, 9.0])
 
     body = '{"note": %s, "features": {"b": "?", "b": 9}}' % json.dumps('a "quoted" word ' * 50_000)
     parsed = parse_requests(spark.createDataFrame([(body,)], "body string"), FEATURES)

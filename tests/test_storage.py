@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from tests import by_hand
 from tests.compare import assert_same_rows
+from tests.odd_study import altered
 from voxtriage.errors import ArtifactMissing, InvalidInput
 from voxtriage.operators.patients import diagnosed_patients
 from voxtriage.plans.catalog import list_features, list_models
@@ -100,6 +101,12 @@ def test_a_model_too_large_for_the_tasks_is_refused(spark, odd_dir, monkeypatch)
         ModelTableFolder(spark, odd_dir).load()
 
 
+def test_a_tree_with_a_missing_node_is_refused(spark, odd_dir, tmp_path):
+    damaged = altered(odd_dir, tmp_path, tree_nodes=lambda nodes: nodes[1:])
+    with pytest.raises(InvalidInput, match="child"):
+        ModelTableFolder(spark, damaged).load()
+
+
 def test_csv_exports_give_the_same_patients_as_the_table(spark, odd_dir, tmp_path):
     rows = by_hand.table(odd_dir, "recordings")
     rows[:200].astype({"id": "Int64"}).to_csv(tmp_path / "first.csv", index=False, na_rep="NA")

@@ -89,6 +89,8 @@ class Nodes(NamedTuple):
             np.where(nodes.feature < 0, -1, [position.get(key, -1) for key in zip(trees, children.tolist())])
             for children in (nodes.left, nodes.right)
         )
+        if (np.minimum(left, right)[nodes.feature >= 0] < 0).any():
+            raise InvalidInput("A tree has a split whose child is not among its nodes.")
         return nodes._replace(left=left, right=right)
 
 

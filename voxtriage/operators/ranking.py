@@ -11,6 +11,7 @@ from voxtriage.runtime import materialize
 # Hash keys are uniform, so this many leading hex digits cut any table into at most 4,096 even buckets.
 BUCKET_DIGITS = 3
 
+# The first letter that is no hex digit.
 ABOVE_ALL_KEYS = "g"
 
 

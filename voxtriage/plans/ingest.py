@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voxtriage.runtime import concurrently, materialize, spread
 from voxtriage.sources.tables import Table
-from voxtriage.sources.uploads import OK, accepted_lines, count_data_lines, distinct_uploads, parse_uploads
+from voxtriage.sources.uploads import OK, accepted_lines, distinct_pieces, files_of, parse_uploads
 from voxtriage.sources.workspace import Workspace
 from voxtriage.study import STANDARD_FEATURES
 
@@ -21,9 +21,9 @@ RECORDINGS, QUARANTINE, ACCOUNT, LEDGER = "uploaded_recordings", "quarantine", "
 PROVENANCE = ("upload_id", "line_no", "n_missing", "other_columns")
 
 
-def unseen_uploads(uploads: DataFrame, ledger: Table) -> DataFrame:
-    """The distinct uploads that aren't in the ledger, stored so that all outputs of a load see the same."""
-    fresh = distinct_uploads(uploads)
+def unseen_pieces(uploads: DataFrame, ledger: Table) -> DataFrame:
+    """The pieces of the files that aren't in the ledger, stored so that all outputs of a load see the same."""
+    fresh = distinct_pieces(uploads)
     if ledger.exists():
         # Ids mostly rise with time, so this range lets the scan skip the old part of a long ledger.
         lowest, highest = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
@@ -31,10 +31,10 @@ def unseen_uploads(uploads: DataFrame, ledger: Table) -> DataFrame:
     return materialize(fresh)
 
 
-def _update_account(account: Table, uploads: DataFrame, rejected: DataFrame, version: int) -> None:
+def _update_account(account: Table, pieces: DataFrame, rejected: DataFrame, version: int) -> None:
     n_rejected = F.zeroifnull("count")
     entries = (
-        uploads.select("upload_id", "site", "received_at", count_data_lines().alias("n_lines"))
+        files_of(pieces)
         .join(rejected.groupBy("upload_id").count(), "upload_id", "left")
         .select(
             "site",
@@ -56,7 +56,7 @@ def ingest(workspace: Workspace, uploads: DataFrame, features: Sequence[str] = S
     The table has a column for each of ``features``. Columns of other names are kept in a map.
     """
     ledger = workspace.table(LEDGER)
-    version, fresh = ledger.next_version(), unseen_uploads(uploads, ledger)
+    version, fresh = ledger.next_version(), unseen_pieces(uploads, ledger)
 
     def write_accepted() -> None:
         accepted = accepted_lines(spread(fresh), features, [*PROVENANCE, "id", "class"])
@@ -68,7 +68,7 @@ def ingest(workspace: Workspace, uploads: DataFrame, features: Sequence[str] = S
         _update_account(workspace.table(ACCOUNT), fresh, rejected, version)
 
     concurrently(workspace.spark, [write_accepted, write_rejected])
-    ledger.append(fresh.select("upload_id"), version)
+    ledger.append(files_of(fresh).select("upload_id"), version)
 
 
 def ingested_recordings(workspace: Workspace) -> DataFrame:

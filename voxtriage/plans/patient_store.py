@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from voxtriage.functions.columns import name_at
 from voxtriage.operators.patients import aggregate_blocks, join_blocks
-from voxtriage.plans.ingest import unseen_uploads
+from voxtriage.plans.ingest import unseen_pieces
 from voxtriage.runtime import small_frame, staged
 from voxtriage.sources.inputs import read_recordings
 from voxtriage.sources.tables import Table
-from voxtriage.sources.uploads import accepted_lines
+from voxtriage.sources.uploads import accepted_lines, files_of
 from voxtriage.sources.workspace import Workspace
 
 LEDGER = "merged_uploads"
@@ -54,7 +54,7 @@ def merge_uploads(workspace: Workspace, uploads: DataFrame) -> None:
     ledger = workspace.table(LEDGER)
     version = ledger.next_version()
     stored = _store(workspace).read(before=version)
-    features, fresh = _features(stored), unseen_uploads(uploads, ledger)
+    features, fresh = _features(stored), unseen_pieces(uploads, ledger)
     # Knowing the size of the arrivals, Spark sends a small batch to the store instead of shuffling the store.
     arrivals = staged(_totals(accepted_lines(fresh, features, ["id", "class"]).wide(), features))
     known = stored.join(arrivals.select("id"), "id", "left_semi").select("id", F.struct("*").alias("old"))
@@ -66,7 +66,7 @@ def merge_uploads(workspace: Workspace, uploads: DataFrame) -> None:
     action = F.when(F.col("old.merge_action") != "inserted", "updated").otherwise("inserted").alias("merge_action")
     changed = arrivals.join(known, "id", "left").select("id", added("counts"), added("sums"), action)
     _store(workspace).upsert(_labelled(changed, features), version)
-    ledger.append(fresh.select("upload_id"), version)
+    ledger.append(files_of(fresh).select("upload_id"), version)
 
 
 def stored_means(workspace: Workspace) -> DataFrame:

@@ -7,7 +7,7 @@ from voxtriage.operators.scoring import score, score_all
 from voxtriage.operators.serving import answer_requests, distinct_requests, rejections, responses
 from voxtriage.runtime import concurrently, materialize
 from voxtriage.sources.inputs import read_recordings
-from voxtriage.sources.uploads import accepted_lines, distinct_uploads
+from voxtriage.sources.uploads import accepted_lines, distinct_pieces
 from voxtriage.sources.workspace import Workspace
 from voxtriage.study import DEFAULT_MODEL
 
@@ -25,7 +25,7 @@ def predict(workspace: Workspace, requests: DataFrame) -> DataFrame:
 def screen_uploads(workspace: Workspace, uploads: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
     """Score every readable line of the uploads, or say which features it is missing."""
     model_set = workspace.load()
-    lines = accepted_lines(distinct_uploads(uploads), model_set.features, ["upload_id", "line_no", "id"])
+    lines = accepted_lines(distinct_pieces(uploads), model_set.features, ["upload_id", "line_no", "id"])
     scored = score(lines.with_column("missing", lines.lacking()), model_set.get(model))
     return workspace.table("scored_uploads").replace(scored)
 

@@ -8,7 +8,7 @@ from voxtriage.plans.patient_store import merge_uploads, store_patients, stored_
 from voxtriage.plans.predict import screen_uploads
 from voxtriage.queries import folder
 from voxtriage.sources.model_tables import ModelTableFolder
-from voxtriage.sources.uploads import accepted_lines, distinct_uploads, infer_column_types
+from voxtriage.sources.uploads import accepted_lines, distinct_pieces, infer_column_types
 from voxtriage.sources.workspace import Workspace
 
 
@@ -21,14 +21,14 @@ def ingest_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every upload, to find files that depart from the usual layout."""
-    return infer_column_types(distinct_uploads(folder.uploads(spark, data_dir)))
+    return infer_column_types(distinct_pieces(folder.uploads(spark, data_dir)))
 
 
 def align_to_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable line in model input order, telling absent columns from missing values."""
     features = ModelTableFolder(spark, data_dir).features()
     line_key = ["upload_id", "line_no"]
-    lines = accepted_lines(distinct_uploads(folder.uploads(spark, data_dir)), features, [*line_key, "id", "slots"])
+    lines = accepted_lines(distinct_pieces(folder.uploads(spark, data_dir)), features, [*line_key, "id", "slots"])
     return lines.cells().selectExpr(
         *line_key, "pos", "id", "feature", "value as feature_value", "slots[pos] is null as column_absent"
     )

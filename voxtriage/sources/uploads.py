@@ -1,7 +1,7 @@
 """Reading uploaded CSV files, each of which is one row with its own header.
 
 Spark's CSV reader takes one schema for all files and is lenient about numbers, so lines are split and checked
-with SQL functions. A header is searched once per file; a line costs two regular expressions, however wide.
+with SQL functions. A header is searched once per piece; a line costs two regular expressions, however wide.
 """
 
 import math
@@ -15,6 +15,8 @@ from voxtriage.operators.matrix import FeatureMatrix
 
 OK, BAD_WIDTH, BAD_NUMBER, NO_ID = "ok", "bad_width", "bad_number", "no_id"
 
+LINES_PER_PIECE = 1000
+
 # What a field may say instead of a number.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
@@ -26,27 +28,34 @@ _MISSING_FIELD = rf", *+(?:{'|'.join(MISSING_TOKENS)}) *+(?=,|\z)"
 _UNREADABLE_FIELD = rf",(?! *+(?:{_NUMBER}|NaN) *+(?:,|\z))"
 
 
-def distinct_uploads(uploads: DataFrame) -> DataFrame:
-    """Each file once, however often it was delivered. Tasks drop their own copies before the shuffle."""
-    return uploads.dropDuplicates(["upload_id"])
+def distinct_pieces(uploads: DataFrame) -> DataFrame:
+    """Each file once, however often it was delivered, in pieces so that a long one is parsed by many tasks.
 
+    In place of ``content``, a piece has the file's ``header`` line and ``n_lines``, and the data ``lines`` from
+    number ``first_line`` on. Every file has at least one piece. Tasks drop their own copies before the shuffle.
+    """
+    all_lines = F.array_remove(F.split(F.coalesce("content", F.lit("")), "\r?\n"), "")
+    starts = F.sequence(F.lit(1), F.greatest("n_lines", F.lit(1)), F.lit(LINES_PER_PIECE))
 
-def _all_lines() -> Column:
-    return F.array_remove(F.split("content", "\r?\n"), "")
+    def piece(start: Column) -> Column:
+        return F.struct(start.alias("first_line"), F.slice("all_lines", start + 1, LINES_PER_PIECE).alias("lines"))
 
+    return (
+        uploads.withColumn("all_lines", evaluated_once(all_lines))
+        .withColumns({"header": F.get("all_lines", 0), "n_lines": F.greatest(F.size("all_lines") - 1, F.lit(0))})
+        .select("*", F.inline(F.transform(starts, piece)))
+        .drop("content", "all_lines")
+        .dropDuplicates(["upload_id", "first_line"])
+    )
 
-def count_data_lines() -> Column:
-    return F.greatest(F.size(_all_lines()) - 1, F.lit(0))
 
+def files_of(pieces: DataFrame) -> DataFrame:
+    return pieces.where("first_line = 1").drop("first_line", "lines")
 
-def _headed_files(uploads: DataFrame) -> DataFrame:
-    """The files that have a ``header``, as an array of names, with their data ``lines``."""
-    return (
-        uploads.select("upload_id", evaluated_once(_all_lines()).alias("lines"))
-        .where(F.size("lines") > 0)
-        .withColumn("header", evaluated_once(F.transform(F.split(F.get("lines", 0), ","), lambda name: F.trim(name))))
-        .withColumn("lines", F.slice("lines", 2, F.size("lines")))
-    )
+
+def _with_header_names(pieces: DataFrame) -> DataFrame:
+    names = F.transform(F.split("header", ","), lambda name: F.trim(name))
+    return pieces.where("header is not null").withColumn("header", evaluated_once(names))
 
 
 def _strictly_cast(field: Column, pattern: str, sql_type: str) -> Column:
@@ -69,7 +78,7 @@ def _header_slots(names: Sequence[str]) -> Column:
     return F.map_entries(F.map_zip_with(wanted, F.map_from_arrays(distinct, firsts), lambda name, _, slot: slot))
 
 
-def _located_lines(uploads: DataFrame, features: Sequence[str]) -> DataFrame:
+def _located_lines(pieces: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each data ``line`` with the ``width`` of its header and the slots in which the header has the columns."""
     names, slots = [*features, "id", "class"], F.col("located.value")
     layout = F.struct(
@@ -80,16 +89,16 @@ def _located_lines(uploads: DataFrame, features: Sequence[str]) -> DataFrame:
         F.map_from_entries(F.slice("located", len(names) + 1, F.size("header"))).alias("others"),
     )
     return (
-        _headed_files(uploads)
+        _with_header_names(pieces)
         .withColumn("located", evaluated_once(_header_slots(names)))
-        .select("upload_id", "lines", F.inline(F.array(layout)))
+        .select("upload_id", "first_line", "lines", F.inline(F.array(layout)))
         .select("*", F.posexplode("lines").alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no") + 1)
+        .withColumn("line_no", F.col("first_line") + F.col("line_no"))
     )
 
 
-def parse_uploads(uploads: DataFrame, features: Sequence[str]) -> FeatureMatrix:
-    """One row per data line of distinct uploads, with the values of ``features`` found by their header names.
+def parse_uploads(pieces: DataFrame, features: Sequence[str]) -> FeatureMatrix:
+    """One row per data line, with the values of ``features`` found by their header names.
 
     Each line has its ``line_no``, raw ``line`` and ``status``. For accepted lines there are also ``id``,
     ``class``, ``n_missing`` and ``other_columns``, a map of what wasn't asked for. ``slots`` holds each
@@ -106,7 +115,7 @@ def parse_uploads(uploads: DataFrame, features: Sequence[str]) -> FeatureMatrix:
         .otherwise(OK)
     )
     parsed = (
-        _located_lines(uploads, features)
+        _located_lines(pieces, features)
         .withColumn("filled", evaluated_once(filled))
         .withColumn("fields", evaluated_once(F.split(F.substr("filled", F.lit(2)), ",")))
         .withColumn("numbers", evaluated_once(numbers))
@@ -126,13 +135,13 @@ def parse_uploads(uploads: DataFrame, features: Sequence[str]) -> FeatureMatrix:
     return FeatureMatrix(parsed, features)
 
 
-def accepted_lines(uploads: DataFrame, features: Sequence[str], carried: Sequence[str]) -> FeatureMatrix:
-    """The readable lines of distinct uploads, with the values of ``features`` and the ``carried`` columns."""
-    return parse_uploads(uploads, features).where(F.col("status") == OK).carrying(*carried)
+def accepted_lines(pieces: DataFrame, features: Sequence[str], carried: Sequence[str]) -> FeatureMatrix:
+    """The readable lines, with the values of ``features`` and the ``carried`` columns."""
+    return parse_uploads(pieces, features).where(F.col("status") == OK).carrying(*carried)
 
 
-def infer_column_types(uploads: DataFrame) -> DataFrame:
-    """Per distinct upload and header field, the narrowest type that holds the column's values.
+def infer_column_types(pieces: DataFrame) -> DataFrame:
+    """Per upload and header field, the narrowest type that holds the column's values.
 
     Lines of the wrong width are ignored. Integers with gaps make a double column, and no values a string one.
     """
@@ -147,7 +156,7 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     )
     # A null line stands for the header, so that a file without usable lines still lists its columns.
     return (
-        _headed_files(uploads)
+        _with_header_names(pieces)
         .select("upload_id", "header", F.explode(F.array_append("lines", F.lit(None))).alias("line"))
         .withColumn("fields", evaluated_once(F.coalesce(F.split("line", ","), "header")))
         .where(F.size("fields") == F.size("header"))
