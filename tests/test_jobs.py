@@ -128,6 +128,7 @@ def test_evaluation_writes_its_tables_even_if_explaining_fails(trained, odd_dir)
     rows_per_model = {"classification_reports": 5, "confusion_matrices": 4, "metric_comparison": 3}
     for name, size in (rows_per_model | {"top_features": 8, "shapley_summary": 8}).items():
         assert trained.table(name).read().count() == 3 * size
+    assert trained.table("shapley_values").read().count() == 3 * 8 * trained.table("metrics").read().first().n_patients
 
 
 def test_evaluation_builds_an_absent_feature_list_and_then_wants_models(workspace, odd_dir):
@@ -201,6 +202,23 @@ def test_the_command_line_from_training_to_serving(workspace, odd_dir, capsys):
     assert {"final_comparison", "response_log"} <= _tables(workspace)
 
 
+def test_without_data_a_job_takes_the_ingested_recordings(spark, workspace, odd_dir):
+    assert main(["explore", "--workspace", workspace.path]) == 1
+    ingest.ingest(workspace, folder.uploads(spark, odd_dir), LISTED)
+    assert main(["explore", "--workspace", workspace.path]) == 0
+    n_accepted = ingest.line_statuses(workspace).where("status = 'ok'").count()
+    assert workspace.table("exploration_summary").read().first()[:2] == (n_accepted, len(LISTED) + 2)
+
+
+def test_patient_ids_may_be_text_but_features_may_not(spark, workspace, odd_dir):
+    recordings = folder.recordings(spark, odd_dir).selectExpr("concat('p', id) as id", "signal", "huge", "class")
+    with pytest.raises(InvalidInput, match="drop or convert site"):
+        train(workspace, recordings.withColumn("site", F.lit("north")))
+    train(workspace, recordings, n_trees=2)
+    evaluate(workspace, recordings)
+    assert workspace.table("shapley_values").read().first().id.startswith("p")
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -106,13 +106,21 @@ def _parser() -> argparse.ArgumentParser:
         summary = job.run.__doc__.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         command.add_argument("--workspace", required=True, help="folder of the feature list, models and tables")
-        if job.read:
+        if job.read is read_recordings:
+            command.add_argument("--data", help="Parquet or CSV recordings (default: those ingested in the workspace)")
+        elif job.read:
             command.add_argument("--data", required=True, help="path of the input")
         for option in job.options:
             command.add_argument("--" + option.replace("_", "-"), **OPTIONS[option])
     return parser
 
 
+def _inputs(job: Job, workspace: Workspace, path: str | None) -> list[DataFrame]:
+    if job.read is None:
+        return []
+    return [ingest.ingested_recordings(workspace) if path is None else job.read(workspace.spark, path)]
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -120,9 +128,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     name = options.pop("job")
     job, spark = JOBS[name], session_builder().appName(f"voxtriage {name}").getOrCreate()
+    workspace, path = Workspace(spark, options.pop("workspace")), options.pop("data", None)
     try:
-        inputs = [job.read(spark, options.pop("data"))] if job.read else []
-        result = job.run(Workspace(spark, options.pop("workspace")), *inputs, **options)
+        result = job.run(workspace, *_inputs(job, workspace, path), **options)
     except VoxtriageError as error:
         print(f"voxtriage {name}: {error}", file=sys.stderr)
         return 1

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from voxtriage.errors import InvalidInput
 from voxtriage.functions.columns import finite, packed, sql_array
@@ -17,12 +18,19 @@ from voxtriage.operators.matrix import FeatureMatrix, require_columns
 BLOCK_WIDTH = 32
 
 
+def numeric_columns(table: DataFrame) -> list[str]:
+    return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+
+
 def feature_columns(recordings: DataFrame) -> list[str]:
     """All columns but id and class, in table order."""
     require_columns(recordings, ["id", "class"])
     features = [name for name in recordings.columns if name not in ("id", "class")]
     if not features:
         raise InvalidInput("The recordings have no columns besides id and class.")
+    others = sorted(set(features) - set(numeric_columns(recordings)))
+    if others:
+        raise InvalidInput(f"Features have to be numbers; drop or convert {', '.join(others)}.")
     return features
 
 

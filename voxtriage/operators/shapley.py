@@ -163,9 +163,10 @@ def shapley_values(
                     added = [np.full(len(some), candidate, np.int32), to_lists(values), np.full(len(some), base)]
                     yield pa.record_batch([*some.columns, *added], ["id", "values", "candidate", "effects", "base"])
 
+    inputs = patients.carrying("id").rows
     return (
-        spread(patients.rows.select(F.col("id").cast("long"), "values"))
-        .mapInArrow(explain_batches, "id long, values array<double>, candidate int, effects array<double>, base double")
+        spread(inputs)
+        .mapInArrow(explain_batches, f"{inputs.schema.toDDL()}, candidate int, effects array<double>, base double")
         .select("*", F.posexplode("effects").alias("pos", "shapley_value"))
         .select(
             name_at([model.name for model in models], "candidate").alias("model"),
