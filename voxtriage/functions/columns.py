@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from voxtriage.study import CLASS_LABELS
 
-# Averaging millions of equal values can leave differences of this relative size, which are not variation.
-ROUNDING_NOISE = 1e-10
+# Means that differ by a few units in the last place are equal, but for the order in which they were summed.
+ROUNDING_NOISE = 1e-15
 
 # Statistics that agree to this many decimals are ties, whatever the order of summation.
 TIE_DECIMALS = 12

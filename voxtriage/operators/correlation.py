@@ -91,6 +91,12 @@ def _moments(values: np.ndarray) -> np.ndarray:
     spread[spread <= CANCELLATION_NOISE * squares] = 0.0
     product = centred.T @ centred - total * offset.T
     mean = offset + centre[:, None]
+    # Where a feature is constant on the rows of a pair, its mean has to be that very value in every batch.
+    is_rounded = (spread == 0) & (offset != 0)
+    for column in np.flatnonzero(is_rounded.any(axis=1)):
+        seen = ordered[: present[:, column].sum(), column]
+        nearest = np.searchsorted((seen[:-1] + seen[1:]) / 2, mean[column, is_rounded[column]])
+        mean[column, is_rounded[column]] = seen[nearest]
 
     upper = np.triu(np.ones((width, width), dtype=bool))
     return np.stack([moment[upper] for moment in (count, mean, mean.T, spread, spread.T, product)])

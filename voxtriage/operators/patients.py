@@ -15,7 +15,12 @@ from voxtriage.functions.columns import finite, packed, sql_array
 from voxtriage.operators.blocks import fold_columns
 from voxtriage.operators.matrix import FeatureMatrix, require_columns
 
-BLOCK_WIDTH = 32
+# Three running values per column keep a block's aggregate within the hundred fields of generated code.
+BLOCK_WIDTH = 31
+
+# A sum of n values can be off by n roundings. Where that is all that separates the mean from the maximum, the maximum
+# is taken, so that the mean of equal values is exactly that value however many there are.
+MEAN = "if(max({0}) - avg({0}) <= count(1) * 1.2e-16 * abs(max({0})), max({0}), avg({0}))"
 
 
 def numeric_columns(table: DataFrame) -> list[str]:
@@ -39,10 +44,12 @@ def measured_columns(recordings: DataFrame) -> list[str]:
     return [name for name in recordings.columns if name != "id"]
 
 
-def aggregate_blocks(recordings: DataFrame, columns: Sequence[str], **functions: str) -> DataFrame:
-    """Per patient and block: the mean class, ``n_recordings`` and one array per named SQL aggregate function."""
-    width = min(len(columns), BLOCK_WIDTH)
-    arrays = [sql_array(f"{function}(c{i})" for i in range(width)).alias(name) for name, function in functions.items()]
+def aggregate_blocks(
+    recordings: DataFrame, columns: Sequence[str], width: int = BLOCK_WIDTH, **aggregates: str
+) -> DataFrame:
+    """Per patient and block: the mean class, ``n_recordings`` and one array per named SQL aggregate of column {0}."""
+    width = min(len(columns), width)
+    arrays = [sql_array(sql.format(f"c{i}") for i in range(width)).alias(name) for name, sql in aggregates.items()]
     return (
         fold_columns(recordings, ["id", "class"], columns, width)
         .where("id is not null")
@@ -74,7 +81,7 @@ def _with_clear_class(patients: DataFrame) -> DataFrame:
 
 def all_patients(recordings: DataFrame, features: Sequence[str]) -> FeatureMatrix:
     """The feature means of every patient. ``class`` is the mean class: a fraction if diagnoses conflict."""
-    means = join_blocks(aggregate_blocks(recordings, features, values="avg"), len(features))
+    means = join_blocks(aggregate_blocks(recordings, features, values=MEAN), len(features))
     return FeatureMatrix(means.drop("n_recordings"), features)
 
 
@@ -87,7 +94,7 @@ def diagnosed_patients(recordings: DataFrame, features: Sequence[str] | None = N
 def diagnosed_cells(recordings: DataFrame, features: Sequence[str]) -> DataFrame:
     """The means of ``diagnosed_patients`` as (id, class, pos, value), without the shuffle that joins blocks."""
     return (
-        _with_clear_class(aggregate_blocks(recordings, features, values="avg"))
+        _with_clear_class(aggregate_blocks(recordings, features, values=MEAN))
         .select("id", "class", "first_pos", F.posexplode_outer("values").alias("shift", "value"))
         .selectExpr("id", "class", "first_pos + shift as pos", "value")
         .where(F.col("pos") < len(features))
@@ -145,7 +152,7 @@ def intake_summary(recordings: DataFrame) -> DataFrame:
 
 def mean_blocks(recordings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The aggregation behind ``patient_table``, on its own so that a stream can keep it as its state."""
-    return aggregate_blocks(recordings, columns, values="avg", _counts="count")
+    return aggregate_blocks(recordings, columns, values="avg({0})", _counts="count({0})")
 
 
 def patient_table(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:

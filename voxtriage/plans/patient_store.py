@@ -28,7 +28,7 @@ def _store(workspace: Workspace) -> Table:
 
 def _totals(recordings: DataFrame, features: Sequence[str]) -> DataFrame:
     columns = [*features, "class"]
-    blocks = aggregate_blocks(recordings, columns, counts="count", sums="sum")
+    blocks = aggregate_blocks(recordings, columns, counts="count({0})", sums="sum({0})")
     return join_blocks(blocks, len(columns)).select("id", "counts", "sums")
 
 
@@ -66,7 +66,7 @@ def merge_uploads(workspace: Workspace, uploads: DataFrame) -> None:
     action = F.when(F.col("old.merge_action") != "inserted", "updated").otherwise("inserted").alias("merge_action")
     changed = arrivals.join(known, "id", "left").select("id", added("counts"), added("sums"), action)
     _store(workspace).upsert(_labelled(changed, features), version)
-    ledger.append(files_of(fresh).select("upload_id"), version)
+    ledger.upsert(files_of(fresh).select("upload_id"), version)
 
 
 def stored_means(workspace: Workspace) -> DataFrame:

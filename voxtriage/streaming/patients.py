@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from voxtriage.operators.matrix import FeatureMatrix
-from voxtriage.operators.patients import aggregate_blocks, join_blocks, mean_blocks, measured_columns, patient_table
+from voxtriage.operators.patients import (
+    MEAN,
+    aggregate_blocks,
+    join_blocks,
+    mean_blocks,
+    measured_columns,
+    patient_table,
+)
 from voxtriage.operators.scoring import score
 from voxtriage.sources.tables import Table
 from voxtriage.sources.workspace import Workspace
@@ -37,11 +44,11 @@ def track_risks(
     workspace: Workspace, recordings: DataFrame, every: str | None = None, model: str = DEFAULT_MODEL
 ) -> StreamingQuery:
     """Rescore a patient on the means of all their recordings whenever another one arrives."""
-    model_set = workspace.load()
-    features = model_set.features
+    model_set = workspace.load([model])
+    features = model_set.inputs
 
     def write_batch(blocks: DataFrame, version: int) -> None:
         patients = FeatureMatrix(join_blocks(blocks, len(features)).drop("class"), features)
         current_risks(workspace).upsert(score(patients, model_set.get(model)), version)
 
-    return start(workspace, "track_risks", aggregate_blocks(recordings, features, values="avg"), write_batch, every)
+    return start(workspace, "track_risks", aggregate_blocks(recordings, features, values=MEAN), write_batch, every)
