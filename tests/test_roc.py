@@ -52,12 +52,19 @@ def test_one_model_with_crowded_scores_is_cut_into_even_slices(spark, many_slice
     assert len(sizes) == 8 and max(sizes) < 15_000
 
 
-def test_the_estimate_keeps_its_tolerance_however_scores_crowd(spark, scores):
+def test_the_estimate_keeps_its_tolerance_however_scores_crowd(spark, scores, monkeypatch):
+    monkeypatch.delattr(roc, "with_slice")
     found = roc.approximate_auc(spark.createDataFrame(scores)).select("model", "roc_auc").collect()
     assert len(found) == 4
     assert dict(found) == pytest.approx(_exact_areas(scores), abs=0.002)
 
 
+def test_a_crowd_within_a_crowd_is_binned_again(spark):
+    crowd = [("m", step // 50, 0.5 + step * 1e-15) for step in range(100)]
+    scored = spark.createDataFrame([*crowd, ("m", 1, 0.5 + 1e-9), ("m", 1, 0.501)], ["model", "class", "score"])
+    assert roc.approximate_auc(scored).first().roc_auc == pytest.approx(1, abs=0.002)
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "large_dir"])
 def test_the_estimate_for_the_trial_models(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -4,10 +4,12 @@ import pytest
 
 from tests import by_hand
 from tests.odd_study import LISTED, altered
-from voxtriage.models.classifiers import LINEAR, LinearModel
+from voxtriage.errors import InvalidInput
+from voxtriage.models.classifiers import BOOSTED, LINEAR, LinearModel
 from voxtriage.operators.matrix import FeatureMatrix
-from voxtriage.operators.shapley import shapley_values
+from voxtriage.operators.shapley import ALL_SETS, feature_sets, shapley_values
 from voxtriage.queries import evaluation, explanation
+from voxtriage.sources.model_tables import ModelTableFolder
 
 KEY = ["model", "id", "feature"]
 
@@ -36,8 +38,13 @@ def test_forest_values_follow_the_definition(spark, odd_dir):
     _assert_follows_the_definition(found, worth, patients)
 
 
-def test_sampled_values_are_exact_when_the_budget_covers_all_sets(spark, odd_dir):
-    found, patients = explanation.sampled_shapley_values(spark, odd_dir).toPandas(), _held_out(odd_dir)
+def test_values_are_exact_when_all_sets_are_asked_for_and_close_otherwise(spark, odd_dir):
+    patients, models = _held_out(odd_dir), ModelTableFolder(spark, odd_dir).load([LINEAR, BOOSTED]).models
+    rows = spark.createDataFrame([(key, list(own.values())) for key, own in patients.items()], ["id", "values"])
+    found = shapley_values(FeatureMatrix(rows, LISTED), models, ALL_SETS).toPandas()
+    exact = found.set_index(KEY).shapley_value
+    sampled = explanation.sampled_shapley_values(spark, odd_dir).toPandas().set_index(KEY).shapley_value
+    assert len(sampled) == len(exact) and (sampled - exact).abs().sum() < 0.1 * exact.abs().sum()
     background = pd.DataFrame(patients.values())
     assert len(found) == 2 * len(patients) * len(LISTED)
     for model, rows in found.groupby("model"):
@@ -45,6 +52,20 @@ def test_sampled_values_are_exact_when_the_budget_covers_all_sets(spark, odd_dir
         _assert_follows_the_definition(rows, lambda known, p=predict: p(background.assign(**known)).mean(), patients)
 
 
+@pytest.mark.parametrize("n_features, n_sets", [(2, 100), (7, 100), (30, 100), (30, 1002), (50, 150)])
+def test_a_budget_is_used_as_given(n_features, n_sets):
+    masks, weights = feature_sets(n_features, n_sets, seed=0)
+    assert masks.shape == (n_sets, n_features) and len(weights) == n_sets and (weights > 0).all()
+    assert masks.any(axis=1).all() and not masks.all(axis=1).any()
+
+
+@pytest.mark.parametrize("n_features, n_sets", [(7, 99), (30, 40), (50, 100), (30, ALL_SETS)])
+def test_a_budget_that_cannot_be_honoured_is_refused(spark, n_features, n_sets):
+    model = LinearModel("m", LINEAR, list(map(str, range(n_features))), 0.0, [1.0] * n_features)
+    with pytest.raises(InvalidInput, match=f"uses {n_features} features"):
+        shapley_values(FeatureMatrix(spark.range(0), model.features), [model], n_sets)
+
+
 @pytest.mark.parametrize("data", ["tiny_dir", "small_dir"])
 def test_a_hundred_sets_come_close_to_a_thousand_permutations(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from voxtriage.errors import InvalidInput
 from voxtriage.functions.columns import predicted_class
 from voxtriage.operators.metrics import BY_MODEL, with_rates
 from voxtriage.operators.ranking import with_running_totals, with_slice
@@ -22,6 +23,7 @@ AUC_TOLERANCE = 0.002
 
 # The log-odds of a double lie between -745 and 37, so a group has fewer than 51,000 such bins.
 BINS_PER_LOG_ODDS = 64
+PARTS_PER_BIN = 1024
 
 BOOTSTRAP_DRAWS = 1000
 BOOTSTRAP_BANDS_PER_CLASS = 256
@@ -79,41 +81,59 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame
     )
 
 
+def _histogram(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by, "bin").agg(*_count_classes(), F.min("score").alias("low"), F.max("score").alias("high"))
+
+
+def _doubtful_bins(bins: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
+    """In groups that may be off by more than the tolerance, the bins that exceed their share of it.
+
+    Each holds more than that tolerance of both classes, so a group has fewer than 1 / tolerance of them.
+    """
+    group = Window.partitionBy(*by)
+    positive, negative = (F.try_divide(name, F.sum(name).over(group)) for name in _CLASS_COUNTS)
+    doubt = F.when(F.col("low") < F.col("high"), positive * negative / 2)
+    return (
+        bins.withColumns({"doubt": doubt, "allowed": tolerance * (positive + negative) / 2})
+        .withColumn("is_crowded", F.sum("doubt").over(group) > tolerance)
+        .where(F.col("is_crowded") & (F.col("doubt") > F.col("allowed")))
+        .select(*by, "bin", "low", "high")
+    )
+
+
 def approximate_auc(scored: DataFrame, by: Sequence[str] = BY_MODEL, tolerance: float = AUC_TOLERANCE) -> DataFrame:
     """ROC-AUC within ``tolerance``, from a histogram of the log-odds instead of a ranking.
 
-    Only pairs that share a bin can be misjudged, so the histogram bounds its own error. A group whose scores
-    crowd so much that the bound exceeds the tolerance is ranked exactly instead.
+    Only pairs that share a bin can be misjudged, so the histogram bounds its own error. Where scores crowd so much
+    that the bound fails, the doubtful bins are cut up between their own extremes, in one more scan, until it holds.
     """
+    if tolerance <= 0:
+        raise InvalidInput("An estimate needs a tolerance above 0; binary_metrics gives the exact area.")
     score = F.col("score")
     log_odds = F.when(score <= 0, -750.0).when(score >= 1, 40.0).otherwise(F.log(score) - F.log1p(-score))
-    bins = (
-        scored.groupBy(*by, F.floor(log_odds * BINS_PER_LOG_ODDS).alias("bin"))
-        .agg(*_count_classes(), (F.min(score) < F.max(score)).cast("int").alias("is_mixed"))
-        .withColumns({"wins": _n_pairs() / 2, "doubt": F.col("is_mixed") * _n_pairs() / 2})
-    )
-    estimates = materialize(
-        _with_wins_over_lower(bins, Window.partitionBy(*by).orderBy("bin"))
+    rows = scored.select(*by, "class", "score", F.array(F.floor(log_odds * BINS_PER_LOG_ODDS)).alias("bin"))
+    bins = materialize(_histogram(rows, by))
+    while not (doubtful := _doubtful_bins(bins, by, tolerance)).isEmpty():
+        doubtful = staged(doubtful)
+        part = F.floor((score - F.col("low")) / (F.col("high") - F.col("low")) * PARTS_PER_BIN)
+        rows = rows.join(doubtful, [*by, "bin"]).withColumn("bin", F.array_append("bin", part)).drop("low", "high")
+        bins = materialize(bins.join(doubtful, [*by, "bin"], "left_anti").unionByName(_histogram(rows, by)))
+    return (
+        _with_wins_over_lower(bins.withColumn("wins", _n_pairs() / 2), Window.partitionBy(*by).orderBy("low"))
         .groupBy(*by)
-        .agg(*_sums(*_CLASS_COUNTS, "wins", "doubt"))
-        .withColumn("roc_auc", F.try_divide("wins", _n_pairs()))
+        .agg(*_sums(*_CLASS_COUNTS, "wins"))
+        .select(*by, *_CLASS_COUNTS, F.try_divide("wins", _n_pairs()).alias("roc_auc"))
     )
-    columns = [*by, *_CLASS_COUNTS, "roc_auc"]
-    is_close = F.col("doubt") <= tolerance * _n_pairs()
-    close, crowded = estimates.where(is_close).select(columns), estimates.where(~is_close)
-    if crowded.isEmpty():
-        return close
-    rescored = scored.join(staged(crowded.select(*by)), list(by), "left_semi")
-    return close.union(binary_metrics(rescored, by).select(columns))
 
 
-def _running_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def running_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per distinct score, the rows of each class that have it, that have at least it, and in all."""
     return with_running_totals(_score_counts(scored, by), by, F.desc("score"), _CLASS_COUNTS)
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """One point per distinct score: the rows of each class at or above it, as counts and as rates."""
-    return _running_counts(scored, by).selectExpr(
+    return running_counts(scored, by).selectExpr(
         *by,
         "score as threshold",
         "n_positive_so_far as tp",
@@ -128,7 +148,7 @@ def screening_threshold(scored: DataFrame, by: Sequence[str] = BY_MODEL, sensiti
     caught, affected = F.col("n_positive_so_far"), F.col("n_positive_total")
     tp, fp, healthy = F.min(caught), F.min("n_negative_so_far"), F.min("n_negative_total")
     return (
-        _running_counts(scored, by)
+        running_counts(scored, by)
         .where((affected > 0) & (caught >= affected * Decimal(str(sensitivity))))
         .groupBy(*by)
         .agg(
@@ -173,7 +193,7 @@ def bootstrap_auc(
     beaten = F.col("n_negative_total") - F.col("n_negative_so_far") + F.col("n_negative") / 2
     bands_in_order = F.sort_array(F.collect_list(F.struct("band", *_CLASS_COUNTS)))
     groups = (
-        _running_counts(scored, by)
+        running_counts(scored, by)
         .where(F.least("n_positive_total", "n_negative_total") >= MIN_BOOTSTRAP_CLASS_SIZE)
         .groupBy(*by, band.alias("band"))
         .agg(*_sums(*_CLASS_COUNTS), F.sum(F.col("n_positive") * beaten).alias("wins"))

@@ -25,6 +25,14 @@ from voxtriage.runtime import spread
 from voxtriage.study import BACKGROUND_SIZE, MODEL_SEED
 
 N_FEATURE_SETS = 100
+
+# A smaller budget would leave the regression barely determined, and is refused.
+SETS_PER_FEATURE = 3
+
+# The budget that asks for exact values, by trying every set of features.
+ALL_SETS = None
+MAX_ENUMERATED_FEATURES = 10
+
 MAX_BACKGROUND_SIZE = 1000
 PATIENTS_AT_ONCE = 128
 
@@ -66,22 +74,34 @@ def _balanced_sets(n_players: int, size: int, n_sets: int, generator: np.random.
     return masks
 
 
-def _feature_sets(n_players: int, n_sets: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Masks of feature sets and their regression weights (Lundberg and Lee, 2017).
+def _check_budget(model: Model, n_sets: int | None) -> None:
+    n_players = len(model.used_positions())
+    if n_sets is ALL_SETS:
+        if n_players > MAX_ENUMERATED_FEATURES:
+            raise InvalidInput(f"Model {model.name} uses {n_players} features, too many to try all sets of.")
+    elif n_sets % 2 or n_sets < SETS_PER_FEATURE * n_players:
+        raise InvalidInput(
+            f"Model {model.name} uses {n_players} features, so n_sets has to be an even number of at least"
+            f" {SETS_PER_FEATURE * n_players}, not {n_sets}."
+        )
+
+
+def feature_sets(n_players: int, n_sets: int | None, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of exactly ``n_sets`` feature sets, or of ``ALL_SETS``, and their regression weights.
 
-    If the budget covers all proper subsets the result is exact. Otherwise the set sizes are Gauss-Legendre points,
-    the sets are balanced, and each comes with its complement; this has less than half the error of random sets.
-    It takes three sets per feature, to which a smaller budget is raised.
+    The weights follow Lundberg and Lee (2017). The set sizes are Gauss-Legendre points, the sets are balanced, and each
+    comes with its complement; this has less than half the error of random sets. Fewer than two features have no sets
+    but the empty and the full one.
     """
-    n_pairs = max(n_sets, 3 * n_players) // 2
-    if 2**n_players - 2 <= 2 * n_pairs:
+    if n_sets is ALL_SETS or n_players < 2:
         masks = np.array(list(product([False, True], repeat=n_players)), dtype=bool)[1:-1]
         return masks, np.array([1 / math.comb(n_players - 2, size - 1) for size in masks.sum(axis=1)])
-    generator, n_sizes = np.random.default_rng(seed), max(n_pairs // (2 * n_players), 1)
+    generator, n_sizes = np.random.default_rng(seed), max(n_sets // (4 * n_players), 1)
     points, weights = (half[:n_sizes] for half in np.polynomial.legendre.leggauss(2 * n_sizes))
-    sizes = 1 + ((points + 1) / 2 * (n_players - 1)).astype(int)
-    masks = np.vstack([_balanced_sets(n_players, size, n_pairs // n_sizes, generator) for size in sizes])
-    weights = np.repeat(weights / (sizes * (n_players - sizes)), n_pairs // n_sizes)
+    sizes, same_size = np.unique(1 + ((points + 1) / 2 * (n_players - 1)).astype(int), return_inverse=True)
+    counts = np.bincount(same_size[np.arange(n_sets // 2) % n_sizes])
+    masks = np.vstack([_balanced_sets(n_players, size, count, generator) for size, count in zip(sizes, counts)])
+    weights = np.repeat(np.bincount(same_size, weights) / (counts * sizes * (n_players - sizes)), counts)
     return np.vstack([masks, ~masks]), np.tile(weights, 2)
 
 
@@ -101,14 +121,14 @@ def _tree_mixes(bundles: Sequence[Paths], rows: np.ndarray, background: np.ndarr
     return totals
 
 
-def _sampled_explainer(model: Model, background: np.ndarray, n_sets: int, seed: int) -> Explainer:
+def _sampled_explainer(model: Model, background: np.ndarray, n_sets: int | None, seed: int) -> Explainer:
     """Estimates for the game in which absent features take the values of each background patient in turn.
 
     All patients share the feature sets, so the weighted least-squares fit is one fixed linear map. It only
     redistributes an even split of the total, which therefore stays exact. Unused features get 0.
     """
     players = model.used_positions()
-    sets, weights = _feature_sets(len(players), n_sets, seed)
+    sets, weights = feature_sets(len(players), n_sets, seed)
     even = np.full(len(players), 1 / max(len(players), 1))
     root = np.sqrt(weights)
     redistribute = np.linalg.pinv(root[:, None] * (sets - (sets @ even)[:, None]), rcond=1e-10) * root
@@ -137,15 +157,19 @@ def _background(patients: FeatureMatrix, size: int) -> np.ndarray:
 def shapley_values(
     patients: FeatureMatrix,
     models: Sequence[Model],
-    n_sets: int = N_FEATURE_SETS,
+    n_sets: int | None = N_FEATURE_SETS,
     background_size: int = BACKGROUND_SIZE,
     seed: int = MODEL_SEED,
 ) -> DataFrame:
     """One row per model, patient and feature, with the feature's ``value``, ``shapley_value`` and ``base_value``.
 
     ``patients`` are read more than once, have exactly the models' features and lack none. Forests are explained
-    exactly, and other models from ``n_sets`` feature sets against a background drawn from the patients.
+    exactly, and other models from ``n_sets`` feature sets, or ``ALL_SETS``, against a background drawn from the
+    patients. A budget is used as given or refused.
     """
+    for model in models:
+        if model.kind != FOREST:
+            _check_budget(model, n_sets)
     width = len(patients.features)
     background = None if all(model.kind == FOREST for model in models) else _background(patients, background_size)
 
