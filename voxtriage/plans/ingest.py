@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxtriage.errors import InvalidInput
+from voxtriage.functions.columns import quoted
 from voxtriage.runtime import concurrently, materialize, spread
 from voxtriage.sources.tables import Table
 from voxtriage.sources.uploads import OK, accepted_lines, distinct_pieces, files_of, parse_uploads
@@ -20,6 +22,8 @@ RECORDINGS, QUARANTINE, ACCOUNT, LEDGER = "uploaded_recordings", "quarantine", "
 # What the recording table holds besides id, features and class.
 PROVENANCE = ("upload_id", "line_no", "n_missing", "other_columns")
 
+MAX_OTHER_COLUMNS = 4096
+
 
 def unseen_pieces(uploads: DataFrame, ledger: Table) -> DataFrame:
     """The pieces of the files that aren't in the ledger, stored so that all outputs of a load see the same."""
@@ -53,7 +57,8 @@ def _update_account(account: Table, pieces: DataFrame, rejected: DataFrame, vers
 def ingest(workspace: Workspace, uploads: DataFrame, features: Sequence[str] = STANDARD_FEATURES) -> None:
     """Append readable lines to the recording table, quarantine the others, and update the daily account.
 
-    The table has a column for each of ``features``. Columns of other names are kept in a map.
+    The table has a column for each of ``features``. Columns of other names are kept in a map, and
+    ``ingested_recordings`` makes them columns again.
     """
     ledger = workspace.table(LEDGER)
     version, fresh = ledger.next_version(), unseen_pieces(uploads, ledger)
@@ -68,12 +73,28 @@ def ingest(workspace: Workspace, uploads: DataFrame, features: Sequence[str] = S
         _update_account(workspace.table(ACCOUNT), fresh, rejected, version)
 
     concurrently(workspace.spark, [write_accepted, write_rejected])
-    ledger.append(files_of(fresh).select("upload_id"), version)
+    ledger.upsert(files_of(fresh).select("upload_id"), version)
 
 
 def ingested_recordings(workspace: Workspace) -> DataFrame:
-    """All accepted lines in the shape that the other jobs take: id, features and class."""
-    return workspace.table(RECORDINGS).read().drop(*PROVENANCE)
+    """All accepted lines in the shape that the other jobs take: id, features and class.
+
+    Every other column in which some upload had a number follows the table's own features, in order of name. Spark can't
+    tell names apart by case, so such columns become one, and the table's own spelling goes first.
+    """
+    lines = workspace.table(RECORDINGS).read()
+    others = lines.select(F.explode("other_columns")).where("value is not null and lower(key) not in ('id', 'class')")
+    names = sorted(row.key for row in others.select("key").distinct().limit(MAX_OTHER_COLUMNS + 1).collect())
+    if len(names) > MAX_OTHER_COLUMNS:
+        raise InvalidInput(f"Uploads have over {MAX_OTHER_COLUMNS} unknown columns, such as {', '.join(names[:5])}.")
+    own = [name for name in lines.columns if name not in (*PROVENANCE, "id", "class")]
+    spelling, added = {name.lower(): name for name in own}, {}
+    for name in names:
+        column = spelling.setdefault(name.lower() or "unnamed", name or "unnamed")
+        added.setdefault(column, [F.col(quoted(column))] if column in own else [])
+        added[column].append(F.try_element_at("other_columns", F.lit(name)))
+    merged = {column: F.coalesce(*values).alias(column) for column, values in added.items()}
+    return lines.select("id", *[merged.get(column, quoted(column)) for column in spelling.values()], "class")
 
 
 def line_statuses(workspace: Workspace) -> DataFrame:

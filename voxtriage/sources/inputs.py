@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from voxtriage.functions.columns import quoted
 from voxtriage.operators.matrix import require_columns
-from voxtriage.runtime import staged
 from voxtriage.sources import files
+from voxtriage.sources.exports import read_export
 
 UPLOAD_SCHEMA = "upload_id long, received_at timestamp_ntz, site string, content string"
 REQUEST_SCHEMA = "request_id long, received_at timestamp_ntz, caller string, body string"
@@ -16,30 +15,13 @@ TRIAL_SCHEMA = "model string, id long, class long, score double, scored_at times
 FILES_PER_BATCH = 1000
 
 
-def read_csv_recordings(spark: SparkSession, path: str) -> DataFrame:
-    """Type an export whose files all have the same header. A field that is no number counts as missing.
-
-    Files with differing headers or damaged lines are a case for the ingest job, which accounts for every line.
-    """
-    text = spark.read.csv(
-        path, header=True, enforceSchema=False, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
-    )
-    # Tools without nullable integers write the id 7 as "7.0" once any id is missing.
-    as_id = "try_cast(regexp_replace(id, '[.]0*$', '') as long)"
-    typed = {quoted(name): as_id if name == "id" else f"try_cast({quoted(name)} as double)" for name in text.columns}
-    return text.selectExpr(*[f"{value} as {name}" for name, value in typed.items()])
-
-
 def read_recordings(spark: SparkSession, data: str | DataFrame) -> DataFrame:
-    """Recordings from a frame, a Parquet path, or the path of ``*.csv`` files with a header.
-
-    Jobs scan the recordings several times and a few columns at a time, so CSV is first converted to Parquet.
-    """
-    is_csv = isinstance(data, str) and "csv" in files.first_data_file(spark, data).lower().split(".")[1:]
+    """Recordings from a frame, a Parquet path, or the path of ``*.csv`` files with a header."""
     if isinstance(data, str):
-        data = read_csv_recordings(spark, data) if is_csv else spark.read.parquet(data)
+        is_csv = "csv" in files.first_data_file(spark, data).lower().split(".")[1:]
+        data = read_export(spark, data).recordings if is_csv else spark.read.parquet(data)
     require_columns(data, ["id", "class"])
-    return staged(data) if is_csv else data
+    return data
 
 
 def read_stream(

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from voxtriage.errors import ArtifactMissing
 from voxtriage.sources import files
 
-# How often a keyed table checks whether its deltas are worth folding into a new full version.
+# How often a table that is read in every batch checks whether to fold its deltas into a new full version.
 VERSIONS_PER_CHECK = 16
 
+# Each live version costs every read a call to the file system, so this many are folded however small they are.
+MAX_DELTAS = 64
+
 _FOLDER_NAME = r"v(\d{10})-\d{3}-(full|delta)"
 
 
@@ -82,12 +85,13 @@ class Table:
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert rows with new keys and update those with known ones. ``rows`` holds each key once.
 
-        The table is rewritten only when the deltas have outgrown it, so all writing stays proportional to the changes.
+        The table is rewritten only when the deltas have outgrown it or have become many, so a read stays fast and most
+        writing is proportional to the changes. Without keys, all rows are new.
         """
         self.append(rows, version)
         if version > 0 and version % VERSIONS_PER_CHECK == 0:
             base, *deltas = [files.size(self.spark, live.folder) for live in self.live_versions()]
-            if sum(deltas) >= base:
+            if sum(deltas) >= base or len(deltas) >= MAX_DELTAS:
                 self.replace(self.read(), version)
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:

@@ -20,12 +20,12 @@ LINES_PER_PIECE = 1000
 # What a field may say instead of a number.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_INTEGER = r"[+-]?[0-9]++"
+NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+INTEGER = r"[+-]?[0-9]++"
 
 # Both expect a comma before every field, the first included.
 _MISSING_FIELD = rf", *+(?:{'|'.join(MISSING_TOKENS)}) *+(?=,|\z)"
-_UNREADABLE_FIELD = rf",(?! *+(?:{_NUMBER}|NaN) *+(?:,|\z))"
+_UNREADABLE_FIELD = rf",(?! *+(?:{NUMBER}|NaN) *+(?:,|\z))"
 
 
 def distinct_pieces(uploads: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def parse_uploads(pieces: DataFrame, features: Sequence[str]) -> FeatureMatrix:
     filled = F.regexp_replace(F.concat(F.lit(","), "line"), _MISSING_FIELD, ",NaN")
     numbers = F.when(~F.col("filled").rlike(_UNREADABLE_FIELD), F.col("fields").try_cast("array<double>"))
     overflows = F.array_contains("numbers", math.inf) | F.array_contains("numbers", -math.inf)
-    patient = _strictly_cast(F.trim(F.get("fields", "id_slot")), _INTEGER, "long")
+    patient = _strictly_cast(F.trim(F.get("fields", "id_slot")), INTEGER, "long")
     status = (
         F.when(F.size("fields") != F.col("width"), BAD_WIDTH)
         .when(F.isnull("numbers") | overflows, BAD_NUMBER)
@@ -147,8 +147,8 @@ def infer_column_types(pieces: DataFrame) -> DataFrame:
     """
     field, is_data = F.col("field"), F.col("is_data")
     n_lines, n_missing = F.count_if(is_data), F.count_if(is_data & field.isin(*MISSING_TOKENS))
-    n_numbers = F.count_if(is_data & is_finite(_strictly_cast(field, _NUMBER, "double")))
-    n_integers = F.count_if(is_data & _strictly_cast(field, _INTEGER, "long").isNotNull())
+    n_numbers = F.count_if(is_data & is_finite(_strictly_cast(field, NUMBER, "double")))
+    n_integers = F.count_if(is_data & _strictly_cast(field, INTEGER, "long").isNotNull())
     inferred = (
         F.when((n_lines == 0) | (n_numbers + n_missing < n_lines), "string")
         .when(n_integers == n_lines, "bigint")
