@@ -144,7 +144,7 @@ def test_training_one_model_leaves_the_others_alone(workspace, odd_dir):
         train(workspace, f"{odd_dir}/recordings.parquet", model="svm")
     train(workspace, f"{odd_dir}/recordings.parquet", k_features=3, model="logistic_regression")
     changed = [name for name, text in before.items() if Path(workspace.model_path(name)).read_text() != text]
-    assert changed == workspace.load().names == ["logistic_regression"]
+    assert changed == ["logistic_regression"] and workspace.load().names == list(before)
 
 
 def test_leak_free_training_is_evaluated_on_its_own_holdout(spark, workspace, odd_dir):

@@ -65,14 +65,25 @@ def test_small_deltas_do_not_rewrite_a_large_table(spark, workspace, monkeypatch
     assert table.read().selectExpr("count(*)", "sum(value)").first() == (10_000, 1)
 
 
+def test_many_small_deltas_are_folded_all_the_same(spark, workspace, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_CHECK", 1)
+    monkeypatch.setattr(tables, "MAX_DELTAS", 3)
+    table = workspace.table("t", keys=["key"])
+    table.replace(spark.range(10_000).selectExpr("string(id) as key", "0 as value"))
+    for version in range(1, 9):
+        table.upsert(_rows(spark, **{str(version): 1}), version)
+        assert len(table.live_versions()) <= 3
+    assert table.read().selectExpr("count(*)", "sum(value)").first() == (10_000, 8)
+
+
 def test_models_come_back_bit_for_bit(spark, workspace, odd_dir):
     saved = ModelTableFolder(spark, odd_dir).load()
-    workspace.save(saved)
-    workspace.save(saved)
+    workspace.save(saved.features, saved.models)
+    workspace.save(saved.features, saved.models)
     loaded = workspace.load()
     assert (loaded.features, loaded.names) == (saved.features, saved.names)
     for ours, theirs in zip(loaded.models, saved.models):
-        np.testing.assert_equal(vars(ours), vars(theirs))
+        np.testing.assert_equal(vars(ours) | {"node_table": None}, vars(theirs) | {"node_table": None})
 
 
 def test_the_model_folder_tolerates_strangers_and_odd_names(spark, workspace, odd_dir, tmp_path):
@@ -81,7 +92,7 @@ def test_the_model_folder_tolerates_strangers_and_odd_names(spark, workspace, od
     workspace.save_model(model)
     Path(workspace.path, "models", "notes.txt").write_text("not a model")
     Path(workspace.path, "models", "folder.model.json").mkdir()
-    assert workspace.model_names() == [model.name]
+    assert workspace.model_names() == [row.model for row in list_models(workspace).collect()] == [model.name]
     assert workspace.load_model(model.name) == model
 
     copy = shutil.copy(workspace.model_path(model.name), tmp_path / "candidate.model.json")
@@ -101,6 +112,12 @@ def test_a_model_too_large_for_the_tasks_is_refused(spark, odd_dir, monkeypatch)
         ModelTableFolder(spark, odd_dir).load()
 
 
+def test_models_too_large_together_are_refused(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("voxtriage.models.classifiers.MAX_SET_NODES", 20)
+    with pytest.raises(InvalidInput, match="together"):
+        ModelTableFolder(spark, odd_dir).load()
+
+
 def test_a_tree_with_a_missing_node_is_refused(spark, odd_dir, tmp_path):
     damaged = altered(odd_dir, tmp_path, tree_nodes=lambda nodes: nodes[1:])
     with pytest.raises(InvalidInput, match="child"):

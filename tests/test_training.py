@@ -19,6 +19,7 @@ from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.operators.scoring import score
 from voxtriage.plans.preprocess import split_patients
 from voxtriage.queries import folder, requests, training
+from voxtriage.sources.model_tables import ready_to_score
 from voxtriage.study import MODEL_NAMES
 
 
@@ -117,7 +118,8 @@ def test_converted_trees_give_the_probabilities_of_spark_ml(odd_training, monkey
         return fitted[0]
 
     monkeypatch.setattr(estimator, "fit", remembering_fit)
-    ours = score(odd_training, fit(oversampled(odd_training), n_trees=5)).select("id", "probability")
+    model = ready_to_score(odd_training.spark, fit(oversampled(odd_training), n_trees=5))
+    ours = score(odd_training, model).select("id", "probability")
     theirs = fitted[0].transform(odd_training.rows.withColumn("features", array_to_vector("values")))
     assert dict(ours.collect()) == pytest.approx(dict(theirs.select("id", vector_to_array("probability")[1]).collect()))
 
@@ -125,11 +127,46 @@ def test_converted_trees_give_the_probabilities_of_spark_ml(odd_training, monkey
 def test_a_forest_depends_on_the_seed_but_not_on_the_layout(odd_training):
     def leaf_values(partitions: int, seed: int) -> list[float]:
         resampled = oversampled(odd_training.transform(DataFrame.repartition, partitions))
-        return fit_forest(resampled, seed, n_trees=3).nodes.value.tolist()
+        return ready_to_score(odd_training.spark, fit_forest(resampled, seed, n_trees=3)).nodes.value.tolist()
 
     assert leaf_values(1, 42) == leaf_values(5, 42) != leaf_values(5, 43)
 
 
+@pytest.fixture(scope="module")
+def noisy_patients(spark) -> FeatureMatrix:
+    values = ", ".join(f"hash(id, {feature}) / 2e9 + class / 4" for feature in range(9))
+    rows = spark.range(9000).selectExpr("id", "int(id % 3 > 0) as class", f"array({values}) as values")
+    return FeatureMatrix(rows, list("abcdefghi"))
+
+
+def test_a_forest_on_many_rows_grows_to_pure_leaves(spark, noisy_patients):
+    nodes = ready_to_score(spark, fit_forest(oversampled(noisy_patients), n_trees=1)).nodes
+    is_leaf = nodes.feature < 0
+    assert np.isin(nodes.value[is_leaf], [0, 1]).mean() > 0.95 and nodes.cover[is_leaf].min() == 1
+
+
+@pytest.mark.parametrize("n_patients, class_sizes", [(1001, (500, 501)), (8000, (3000, 5000))])
+def test_the_bound_on_training_rows_draws_the_same_patients_in_any_layout(noisy_patients, n_patients, class_sizes):
+    first, second = (
+        oversampled(noisy_patients.transform(DataFrame.repartition, n)).at_most(n_patients, seed=42) for n in (1, 7)
+    )
+    assert first.class_sizes == class_sizes
+    assert sorted(first.patients.rows.collect()) == sorted(second.patients.rows.collect())
+
+
+def test_a_forest_that_is_too_large_is_refused_before_it_is_read(odd_training, monkeypatch):
+    monkeypatch.setattr("voxtriage.models.ensembles.MAX_MODEL_NODES", 5)
+    with pytest.raises(InvalidInput, match="fewer trees or training rows"):
+        fit_forest(oversampled(odd_training), n_trees=2)
+
+
+def test_boosting_on_several_tasks_gives_the_same_rows_twice(spark, noisy_patients):
+    resampled = oversampled(noisy_patients)
+    assert resampled.laid_out(1, n_tasks=4).rdd.getNumPartitions() == 4
+    first, second = (ready_to_score(spark, fit_boosting(resampled, n_trees=3, n_tasks=4)) for _ in range(2))
+    assert sorted(score(noisy_patients, first).collect()) == sorted(score(noisy_patients, second).collect())
+
+
 @pytest.mark.parametrize(
     "query, floor", [(training.train_random_forest, 0.85), (training.train_gradient_boosting, 0.8)]
 )

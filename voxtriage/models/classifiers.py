@@ -1,12 +1,12 @@
 """The two forms that a fitted classifier takes, whether it was trained here or imported from tables.
 
 Scoring, serving and explanation work on these alone. They are small and don't grow with the data, so they
-travel to the tasks with the plan; ``MAX_MODEL_NODES`` is the check that keeps this true. Each model records
-the ``test_size`` of the split that it was fitted on.
+travel to the tasks with the plan; ``MAX_MODEL_NODES`` and ``MAX_SET_NODES`` are the checks that keep this true.
+Each model has its own ordered features, and records the settings that it was fitted with.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
@@ -23,8 +23,33 @@ LINEAR, MARGIN = "linear", "margin"
 # A forest averages the probabilities in its leaves; boosted trees add up log-odds.
 FOREST, BOOSTED = "forest", "boosted"
 
-# About 110 MB, and more than twice the largest forest that training can produce.
+# About 110 MB, which the forest of a training run with default options can't exceed, and the same for a set of models.
 MAX_MODEL_NODES = 2_000_000
+MAX_SET_NODES = 4 * MAX_MODEL_NODES
+
+SETTINGS_SCHEMA = (
+    "test_size double, seed int, class_weight string, loss_weight double, max_iterations int, eval_metric string,"
+    " max_depth int, max_bins int, n_training long, n_resampled long"
+)
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How a model was fitted; None where that is unknown or doesn't apply.
+
+    It learned from ``n_training`` patients, who made ``n_resampled`` rows after oversampling.
+    """
+
+    test_size: float | None = None
+    seed: int | None = None
+    class_weight: str | None = None
+    loss_weight: float | None = None
+    max_iterations: int | None = None
+    eval_metric: str | None = None
+    max_depth: int | None = None
+    max_bins: int | None = None
+    n_training: int | None = None
+    n_resampled: int | None = None
 
 
 @dataclass(frozen=True)
@@ -41,7 +66,7 @@ class LinearModel:
     weights: Sequence[float]
     offsets: Sequence[float] | None = None
     scales: Sequence[float] | None = None
-    test_size: float = TEST_SIZE
+    settings: Settings = Settings()
 
     @property
     def slopes(self) -> np.ndarray:
@@ -95,17 +120,24 @@ class Nodes(NamedTuple):
 
 
 @dataclass(frozen=True, eq=False)
-class TreeModel:
+class StoredTrees:
+    """An ensemble whose nodes are the rows of model ``node_key`` in the Parquet table at ``node_table``.
+
+    This is enough to copy, list and inspect it with Spark. Only scoring and explaining need the nodes in memory.
+    """
+
     name: str
     kind: str
     features: Sequence[str]
     intercept: float
-    nodes: Nodes
-    test_size: float = TEST_SIZE
+    node_table: str
+    node_key: str
+    settings: Settings = Settings()
 
-    def __post_init__(self):
-        if len(self.nodes.tree) > MAX_MODEL_NODES:
-            raise InvalidInput(f"Model {self.name} has more than {MAX_MODEL_NODES} nodes, too many to send to tasks.")
+
+@dataclass(frozen=True, eq=False)
+class TreeModel(StoredTrees):
+    nodes: Nodes = field(kw_only=True)
 
     @cached_property
     def roots(self) -> np.ndarray:
@@ -120,15 +152,25 @@ class TreeModel:
 
 
 Model = LinearModel | TreeModel
+StoredModel = LinearModel | StoredTrees
 
 
 @dataclass(frozen=True)
 class ModelSet:
-    """The features that callers have to supply, and the models that work on them, sorted by name."""
+    """The listed features, and models sorted by name. A model from an earlier selection has other features."""
 
     features: Sequence[str]
     models: Sequence[Model]
 
+    def __post_init__(self):
+        if sum(len(model.nodes.tree) for model in self.of_kind(FOREST, BOOSTED)) > MAX_SET_NODES:
+            raise InvalidInput(f"The models have more than {MAX_SET_NODES} nodes, too many to send to tasks together.")
+
+    @property
+    def inputs(self) -> list[str]:
+        """Every feature that some model takes; without models, the listed ones."""
+        return list(dict.fromkeys(feature for model in self.models for feature in model.features) or self.features)
+
     @property
     def names(self) -> list[str]:
         return [model.name for model in self.models]
@@ -136,7 +178,7 @@ class ModelSet:
     @property
     def test_size(self) -> float:
         """The share of patients that none of the models was fitted on: a smaller holdout is part of a larger one."""
-        return min((model.test_size for model in self.models), default=TEST_SIZE)
+        return min((model.settings.test_size or TEST_SIZE for model in self.models), default=TEST_SIZE)
 
     def of_kind(self, *kinds: str) -> list[Model]:
         return [model for model in self.models if model.kind in kinds]

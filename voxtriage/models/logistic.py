@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from voxtriage.errors import InvalidInput
 from voxtriage.functions.arrays import sigmoid, to_matrix
 from voxtriage.functions.columns import has_no_nulls, varies
-from voxtriage.models.classifiers import LINEAR, LinearModel
+from voxtriage.models.classifiers import LINEAR, LinearModel, Settings
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.operators.sampling import class_sizes, require_both_classes
 from voxtriage.operators.scoring import weighted_deviations
@@ -36,10 +36,14 @@ TOLERANCE = 1e-10
 
 @dataclass(frozen=True)
 class Problem:
-    """A fit on some of the features. ``copies`` tells how often a row counts; rows lacking a feature never do."""
+    """A fit on some of the features. ``copies`` tells how often a row counts; rows lacking a feature never do.
+
+    ``loss_weight``, usually called C, multiplies all log losses, so a smaller one means a stronger penalty.
+    """
 
     features: Sequence[str]
     copies: Column
+    loss_weight: float = 1.0
 
 
 @dataclass
@@ -119,13 +123,15 @@ def fit_logistic_problems(patients: FeatureMatrix, problems: Sequence[Problem])
     rows = patients.rows.select("class", "values", *[F.zeroifnull(times).alias(name) for name, times in copies.items()])
     descents: dict[int, _Descent] = {}
     with cached(rows):
-        sizes = np.zeros((len(problems), 2))
-        for label, *totals in rows.groupBy("class").sum(*copies).collect():
-            sizes[:, label] = totals
+        sizes, n_patients = np.zeros((2, len(problems), 2))
+        tallies = [F.array(F.sum(name), F.count_if(F.col(name) > 0)) for name in copies]
+        for label, *totals in rows.groupBy("class").agg(*tallies).collect():
+            sizes[:, label], n_patients[:, label] = np.transpose(totals)
         for fit, problem in enumerate(problems):
             if sizes[fit].all():
                 start = np.zeros(len(problem.features) + 1)
-                descents[fit] = _Descent(patients.positions(problem.features), sizes[fit].mean() / sizes[fit], start)
+                class_weights = problem.loss_weight * sizes[fit].mean() / sizes[fit]
+                descents[fit] = _Descent(patients.positions(problem.features), class_weights, start)
         for _ in range(MAX_ITERATIONS):
             unfinished = {fit: descent for fit, descent in descents.items() if not descent.converged}
             if not unfinished:
@@ -137,14 +143,22 @@ def fit_logistic_problems(patients: FeatureMatrix, problems: Sequence[Problem])
     models: list[LinearModel | None] = [None] * len(problems)
     for fit, descent in descents.items():
         *weights, intercept = descent.point.tolist()
-        models[fit] = LinearModel(LOGISTIC_REGRESSION, LINEAR, list(problems[fit].features), intercept, weights)
+        settings = Settings(
+            class_weight="balanced",
+            loss_weight=float(problems[fit].loss_weight),
+            max_iterations=MAX_ITERATIONS,
+            n_training=int(n_patients[fit].sum()),
+            n_resampled=int(sizes[fit].sum()),
+        )
+        features = list(problems[fit].features)
+        models[fit] = LinearModel(LOGISTIC_REGRESSION, LINEAR, features, intercept, weights, settings=settings)
     return models
 
 
-def fit_logistic(training: FeatureMatrix) -> LinearModel:
+def fit_logistic(training: FeatureMatrix, loss_weight: float = 1.0) -> LinearModel:
     """Fit on the unscaled features. A row counts as often as its column ``copies`` says, if there is one."""
     copies = F.col("copies") if "copies" in training.carried else F.lit(1)
-    [model] = fit_logistic_problems(training, [Problem(training.features, copies)])
+    [model] = fit_logistic_problems(training, [Problem(training.features, copies, loss_weight)])
     if model is None:
         require_both_classes(class_sizes(training.complete().rows))
     return model

@@ -29,15 +29,14 @@ def _gain_shares(tree_nodes: DataFrame) -> DataFrame:
 
 
 def feature_importance(tables: ModelTables) -> DataFrame:
-    """Per model and listed feature: the absolute weight, or the mean share of the trees' gain."""
+    """Per model and each of its features: the absolute weight, or the mean share of the trees' gain."""
     by_weight = tables.model_weights.selectExpr("model", "feature", "abs(weight) as importance", "true as is_linear")
     by_gain = _gain_shares(tables.tree_nodes).withColumn("is_linear", F.lit(False))
-    listed = tables.feature_list.agg(F.collect_list(F.struct("feature", "pos"))).scalar()
     return (
-        tables.saved_models.withColumns({"is_linear": F.col("kind").isin(*LINEAR_KINDS), "listed": listed})
-        .select("model", "is_linear", F.inline("listed"))
+        tables.saved_models.withColumn("is_linear", F.col("kind").isin(*LINEAR_KINDS))
+        .select("model", "is_linear", F.posexplode("features").alias("pos", "feature"))
         .join(by_weight.union(by_gain), ["model", "is_linear", "feature"], "left")
-        .select("model", "feature", F.col("pos").cast("int"), F.zeroifnull("importance").alias("importance"))
+        .select("model", "feature", "pos", F.zeroifnull("importance").alias("importance"))
     )
 
 

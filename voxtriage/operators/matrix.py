@@ -86,9 +86,10 @@ class FeatureMatrix:
             return F.col("values")
         return sql_array(f"`values`[{pos}]" for pos in self.positions(features))
 
-    def lacking(self) -> Column:
-        """The names of the features for which a row has no value, in order."""
-        return F.filter(text_array(self.features), lambda _, pos: F.get("values", pos).isNull())
+    def lacking(self, features: Sequence[str] | None = None) -> Column:
+        """The names of the features, among all or the given ones, for which a row has no value, in order."""
+        names = self.features if features is None else features
+        return F.filter(text_array(names), lambda _, pos: F.get(self.values_of(names), pos).isNull())
 
     def select(self, features: Sequence[str]) -> "FeatureMatrix":
         """Keep only these features, in this order."""

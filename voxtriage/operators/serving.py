@@ -39,33 +39,42 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def check_requests(requests: DataFrame, features: Sequence[str], available: Sequence[str]) -> FeatureMatrix:
-    """Add each request's ``status`` and HTTP ``code``, its ``model``, and the features that are ``missing``."""
+def check_requests(
+    requests: DataFrame, features: Sequence[str], available: Sequence[str], models: Sequence[Model] = ()
+) -> FeatureMatrix:
+    """Add each request's ``status`` and HTTP ``code``, its ``model``, and the features that are ``missing``.
+
+    A request needs all ``features``, unless it names one of ``models`` that takes only some of them.
+    """
     parsed = parse_requests(requests, features)
     model, status = F.col("model"), F.col("status")
+    is_complete, missing = has_no_nulls(F.col("values")), parsed.lacking()
+    for own in (own for own in models if list(own.features) != list(features)):
+        is_complete = F.when(model == own.name, has_no_nulls(parsed.values_of(own.features))).otherwise(is_complete)
+        missing = F.when(model == own.name, parsed.lacking(own.features)).otherwise(missing)
     first_fault = (
         F.when(~F.col("well_formed"), MALFORMED)
         .when(model.isNull() | ~model.isin(*MODEL_NAMES), BAD_MODEL)
         .when(~F.array_contains(text_array(available), model), UNAVAILABLE)
-        .when(~has_no_nulls(F.col("values")), MISSING_FEATURES)
+        .when(~is_complete, MISSING_FEATURES)
     )
     return (
         parsed.with_column("status", first_fault.otherwise(OK))
         .with_column("code", F.when(status == OK, 200).when(status == UNAVAILABLE, 503).otherwise(422))
         .with_column("model", F.when(~status.isin(MALFORMED, BAD_MODEL), model))
-        .with_column("missing", F.when(status == MISSING_FEATURES, parsed.lacking()).otherwise(text_array([])))
+        .with_column("missing", F.when(status == MISSING_FEATURES, missing).otherwise(text_array([])))
     )
 
 
 def valid_requests(requests: DataFrame, features: Sequence[str], available: Sequence[str]) -> FeatureMatrix:
-    """The distinct requests that can be answered, with ``request_id`` and ``model``."""
+    """The distinct requests that can be answered, with ``request_id``, ``received_at`` and ``model``."""
     valid = check_requests(requests, features, available).where(F.col("status") == OK)
-    return valid.carrying("request_id", "model").transform(distinct_requests)
+    return valid.carrying("request_id", "received_at", "model").transform(distinct_requests)
 
 
 def answer_requests(requests: DataFrame, model_set: ModelSet) -> DataFrame:
-    """The response to each row, scored by the model that it names. Only rejected rows keep their ``body``."""
-    checked = check_requests(requests, model_set.features, model_set.names)
+    """The response to each row, checked and scored for the model that it names. Only rejected rows keep their body."""
+    checked = check_requests(requests, model_set.inputs, model_set.names, model_set.models)
     is_valid, model = F.col("status") == OK, F.col("model")
     by_named_model = [probability(model_set.get(name), checked, is_valid & (model == name)) for name in MODEL_NAMES]
     return (

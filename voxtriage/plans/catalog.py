@@ -1,27 +1,25 @@
 """What a workspace offers to callers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from voxtriage.models.classifiers import ModelSet
 from voxtriage.operators.importance import model_catalog
-from voxtriage.runtime import small_frame
-from voxtriage.sources.model_tables import ModelTableFolder, ModelTables
+from voxtriage.sources.model_tables import ModelTableFolder
 from voxtriage.sources.workspace import Workspace
 
 
 def list_features(workspace: Workspace) -> DataFrame:
     """One row with the features that a request must hold, in model input order."""
-    features = workspace.load_features()
-    return small_frame(workspace.spark, [(len(features), features)], "feature_count int, features array<string>")
+    return workspace.scan_features().select(F.size("features").alias("feature_count"), "features")
 
 
 def list_models(workspace: Workspace) -> DataFrame:
     """One row per saved model, and none if nothing has been saved."""
-    saved = ModelSet([], [workspace.load_model(name) for name in workspace.model_names()])
-    return model_catalog(ModelTables.of(workspace.spark, saved))
+    return model_catalog(workspace.scan_models())
 
 
 def import_models(workspace: Workspace, tables: str) -> DataFrame:
-    """Save the feature list and the models of a folder of model tables, and list what the workspace then holds."""
-    workspace.save(ModelTableFolder(workspace.spark, tables).load())
+    """Check and save the feature list and models of a folder of model tables, and list what is then saved."""
+    checked = ModelTableFolder(workspace.spark, tables).load()
+    workspace.save(checked.features, checked.models)
     return list_models(workspace)

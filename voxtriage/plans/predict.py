@@ -9,12 +9,12 @@ from voxtriage.runtime import concurrently, materialize
 from voxtriage.sources.inputs import read_recordings
 from voxtriage.sources.uploads import accepted_lines, distinct_pieces
 from voxtriage.sources.workspace import Workspace
-from voxtriage.study import DEFAULT_MODEL
+from voxtriage.study import DEFAULT_MODEL, MODEL_NAMES
 
 
 def predict(workspace: Workspace, requests: DataFrame) -> DataFrame:
     """Answer a log of requests. Responses, as JSON records, and rejected requests replace those of earlier runs."""
-    answers = materialize(distinct_requests(answer_requests(requests, workspace.load())))
+    answers = materialize(distinct_requests(answer_requests(requests, workspace.load(MODEL_NAMES))))
     writes = [
         lambda: workspace.table("responses", file_format="json").replace(responses(answers)),
         lambda: workspace.table("rejected_requests").replace(rejections(answers)),
@@ -24,8 +24,8 @@ def predict(workspace: Workspace, requests: DataFrame) -> DataFrame:
 
 def screen_uploads(workspace: Workspace, uploads: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
     """Score every readable line of the uploads, or say which features it is missing."""
-    model_set = workspace.load()
-    lines = accepted_lines(distinct_pieces(uploads), model_set.features, ["upload_id", "line_no", "id"])
+    model_set = workspace.load([model])
+    lines = accepted_lines(distinct_pieces(uploads), model_set.inputs, ["upload_id", "line_no", "id"])
     scored = score(lines.with_column("missing", lines.lacking()), model_set.get(model))
     return workspace.table("scored_uploads").replace(scored)
 
@@ -33,5 +33,5 @@ def screen_uploads(workspace: Workspace, uploads: DataFrame, model: str = DEFAUL
 def screen_patients(workspace: Workspace, data: str | DataFrame) -> DataFrame:
     """Score every patient, diagnosed or not, with every saved model."""
     model_set = workspace.load()
-    patients = all_patients(read_recordings(workspace.spark, data), model_set.features)
+    patients = all_patients(read_recordings(workspace.spark, data), model_set.inputs)
     return workspace.table("patient_scores").replace(score_all(patients.carrying("id"), model_set.models))

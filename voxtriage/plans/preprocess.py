@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from voxtriage.functions.columns import index_of, name_at, text_array
 from voxtriage.operators.matrix import FeatureMatrix
-from voxtriage.operators.patients import diagnosed_patients, diagnoses, intake_summary
+from voxtriage.operators.patients import diagnosed_cells, diagnosed_patients, diagnoses, feature_columns, intake_summary
 from voxtriage.operators.sampling import Holdout, find_holdout
 from voxtriage.operators.selection import screen_features
 from voxtriage.runtime import concurrently
+from voxtriage.sources.exports import read_export
 from voxtriage.sources.inputs import read_recordings
 from voxtriage.sources.workspace import Workspace
 from voxtriage.study import CORRELATION_THRESHOLD, K_FEATURES, TEST_SIZE
@@ -18,20 +21,15 @@ from voxtriage.study import CORRELATION_THRESHOLD, K_FEATURES, TEST_SIZE
 logger = logging.getLogger(__name__)
 
 
-def preprocess(
+def select_patients(
     workspace: Workspace,
-    data: str | DataFrame,
+    recordings: DataFrame,
     k_features: int = K_FEATURES,
     threshold: float = CORRELATION_THRESHOLD,
     absolute: bool = False,
     unseen: Holdout | None = None,
 ) -> FeatureMatrix:
-    """Average per patient, drop correlated features and keep the k best of the rest.
-
-    Saves the feature list, the patient matrix and an account of what was left out, and returns the matrix.
-    The patients held out by ``unseen`` have no say in the selection.
-    """
-    recordings = read_recordings(workspace.spark, data)
+    """All of ``preprocess`` but saving the feature list. Patients held out by ``unseen`` have no say in selecting."""
 
     def report_intake() -> None:
         intake = workspace.table("intake_summary").replace(intake_summary(recordings))
@@ -41,11 +39,44 @@ def preprocess(
     [screen] = screen_features(patients.where(unseen.is_training()) if unseen else patients, threshold)
     features = screen.select(k_features, threshold, absolute)
     written = workspace.table("patient_matrix").replace(patients.select(features).wide())
-    workspace.save_features(features)
     logger.info("Selected %d of %d features: %s", len(features), len(patients.features), ", ".join(features))
     return FeatureMatrix.from_wide(written, features, ["id", "class"])
 
 
+def preprocess(
+    workspace: Workspace,
+    data: str | DataFrame,
+    k_features: int = K_FEATURES,
+    threshold: float = CORRELATION_THRESHOLD,
+    absolute: bool = False,
+) -> FeatureMatrix:
+    """Average per patient, drop correlated features and keep the k best of the rest.
+
+    Saves the feature list, the patient matrix and an account of what was left out, and returns the matrix.
+    """
+    patients = select_patients(workspace, read_recordings(workspace.spark, data), k_features, threshold, absolute)
+    workspace.save_features(patients.features)
+    return patients
+
+
+def load_export(workspace: Workspace, export: str, k_features: int = K_FEATURES) -> DataFrame:
+    """Infer the column types of a study's own CSV files and preprocess them, whatever the columns are called.
+
+    Writes and returns one row per column: its type and missing fields, the patients who have it, and its place in
+    the selection.
+    """
+    loaded = read_export(workspace.spark, export)
+    features = feature_columns(loaded.recordings)
+    selected = preprocess(workspace, loaded.recordings, k_features).features
+    having = diagnosed_cells(loaded.recordings, features).groupBy("pos").agg(F.count("value").alias("n_patients"))
+    columns = (
+        loaded.columns.join(having.select(name_at(features).alias("column_name"), "n_patients"), "column_name", "left")
+        .withColumn("n_patients", F.when(~F.col("column_name").isin("id", "class"), F.zeroifnull("n_patients")))
+        .withColumn("selected_pos", F.nullif(index_of(text_array(selected), F.col("column_name")), F.lit(-1)))
+    )
+    return workspace.table("export_columns").replace(columns)
+
+
 @dataclass(frozen=True)
 class SplitPatients:
     """Diagnosed patients and their split. Those who lack a feature are split like the others, but then left out."""

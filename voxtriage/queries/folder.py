@@ -42,5 +42,5 @@ def workspace_with_features(spark: SparkSession, data_dir: str) -> Workspace:
 def workspace_with_models(spark: SparkSession, data_dir: str, kinds: Sequence[str] | None = None) -> Workspace:
     """A new workspace that holds the folder's feature list and its models, or those of some kinds."""
     workspace = Workspace.scratch(spark)
-    workspace.save(ModelTableFolder(spark, data_dir).load(kinds))
+    workspace.save(*ModelTableFolder(spark, data_dir).stored(kinds))
     return workspace

@@ -1,5 +1,7 @@
 """Small-file access through Hadoop, so that a path may be on any file system that Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,7 +31,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.isDirectory(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    entries = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not entries:
+        return []
+    # One text, "{folder/a,folder/b}", spares several calls to the JVM for each entry.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(entries)
+    return sorted(f",{listing[1:-1]}".split(f",{entries[0].getParent().toString().rstrip('/')}/")[1:])
 
 
 def first_data_file(spark: SparkSession, path: str) -> str:
@@ -52,10 +59,34 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def _without_checksums(file_system):
+    """The local file system keeps a checksum beside each file, and two files can't be replaced in one step."""
+    return file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
+    stream = _without_checksums(file_system).create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def _rename_over(spark: SparkSession, draft: str, path: str) -> None:
+    (file_system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    if not _without_checksums(file_system).rename(source, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(source, target, options)
+
+
+def replace_texts(spark: SparkSession, texts: dict[str, str]) -> None:
+    """Write all files under draft names, and only then rename each into place, so no reader sees half of one."""
+    drafts = {path: f"{path}.{uuid.uuid4().hex}.draft" for path in texts}
+    for path, draft in drafts.items():
+        _write_text(spark, draft, texts[path])
+    for path, draft in drafts.items():
+        _rename_over(spark, draft, path)

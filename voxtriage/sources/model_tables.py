@@ -4,19 +4,29 @@
 one per node. ``feature_list`` gives the order of the inputs.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
-from voxtriage.models.classifiers import LINEAR, MARGIN, MAX_MODEL_NODES, LinearModel, Model, ModelSet, Nodes, TreeModel
-from voxtriage.runtime import concurrently, small_frame
+from voxtriage.models.classifiers import (
+    LINEAR,
+    MARGIN,
+    MAX_MODEL_NODES,
+    LinearModel,
+    Model,
+    ModelSet,
+    Nodes,
+    StoredModel,
+    StoredTrees,
+    TreeModel,
+)
+from voxtriage.runtime import concurrently
 
 SCHEMAS = {
     "feature_list": "feature string, pos long",
@@ -30,63 +40,42 @@ LINEAR_KINDS = (LINEAR, MARGIN)
 
 
 def _fetch(table: DataFrame) -> pa.Table:
-    """Collect model parameters, refusing more than could be sent to tasks."""
+    """Collect model parameters. One row more than could be sent to tasks is all that is ever read, and is refused."""
     rows = table.limit(MAX_MODEL_NODES + 1).toArrow()
     if len(rows) > MAX_MODEL_NODES:
         raise InvalidInput(f"A model has more than {MAX_MODEL_NODES} rows, too many to send to tasks.")
     return rows
 
 
-def _linear_model(name: str, kind: str, intercept: float, features: list[str], rows: pa.Table) -> LinearModel:
-    weight = dict(zip(rows["feature"].to_pylist(), rows["weight"].to_pylist()))
-    return LinearModel(name, kind, features, intercept, [weight[feature] for feature in features])
+def read_nodes(spark: SparkSession, trees: StoredTrees) -> DataFrame:
+    """A model's rows of ``tree_nodes``, under the name that it has now."""
+    nodes = spark.read.schema(SCHEMAS["tree_nodes"]).parquet(trees.node_table)
+    return nodes.where(F.col("model") == trees.node_key).withColumn("model", F.lit(trees.name))
 
 
-def _tree_model(name: str, kind: str, intercept: float, features: list[str], rows: pa.Table) -> TreeModel:
-    position = pc.if_else(rows["is_leaf"], -1, pc.index_in(rows["feature"], pa.array(features, pa.string())))
+def ready_to_score(spark: SparkSession, model: StoredModel) -> Model:
+    """The model with everything in memory that tasks need to apply it."""
+    if isinstance(model, Model):
+        return model
+    rows = _fetch(read_nodes(spark, model))
+    position = pc.if_else(rows["is_leaf"], -1, pc.index_in(rows["feature"], pa.array(model.features, pa.string())))
     renamed = rows.rename_columns({"left_node": "left", "right_node": "right", "leaf_value": "value"})
     nodes = Nodes.from_table(renamed.drop_columns("feature").append_column("feature", position))
-    return TreeModel(name, kind, features, intercept, nodes)
-
-
-def _node_rows(model: TreeModel) -> Iterator[tuple]:
-    nodes = model.nodes
-    root = model.roots[np.unique(nodes.tree, return_inverse=True)[1]]
-    columns = [
-        np.full(len(root), model.name),
-        nodes.tree,
-        np.arange(len(root)) - root,
-        nodes.feature < 0,
-        np.array([*model.features, ""])[nodes.feature],
-        nodes.threshold,
-        np.maximum(nodes.left - root, -1),
-        np.maximum(nodes.right - root, -1),
-        nodes.value,
-        nodes.gain,
-        nodes.cover.astype(int),
-    ]
-    return zip(*(column.tolist() for column in columns))
+    return TreeModel(**vars(model), nodes=nodes)
+
+
+def model_set(spark: SparkSession, features: Sequence[str], models: Sequence[StoredModel]) -> ModelSet:
+    return ModelSet(features, concurrently(spark, [partial(ready_to_score, spark, model) for model in models]))
 
 
 @dataclass(frozen=True)
 class ModelTables:
-    feature_list: DataFrame
+    """Scans of stored models. Here ``saved_models`` also has each model's ordered ``features``."""
+
     saved_models: DataFrame
     model_weights: DataFrame
     tree_nodes: DataFrame
 
-    @staticmethod
-    def of(spark: SparkSession, model_set: ModelSet) -> "ModelTables":
-        linear = model_set.of_kind(*LINEAR_KINDS)
-        trees = [model for model in model_set.models if model.kind not in LINEAR_KINDS]
-        rows = {
-            "feature_list": [(feature, pos) for pos, feature in enumerate(model_set.features)],
-            "saved_models": [(model.name, model.kind, model.intercept) for model in model_set.models],
-            "model_weights": [(model.name, *term) for model in linear for term in zip(model.features, model.weights)],
-            "tree_nodes": [row for model in trees for row in _node_rows(model)],
-        }
-        return ModelTables(**{name: small_frame(spark, rows[name], schema) for name, schema in SCHEMAS.items()})
-
 
 class ModelTableFolder:
     """A folder with the four tables as ``<name>.parquet``. Only those that a question needs are opened."""
@@ -98,7 +87,9 @@ class ModelTableFolder:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
     def tables(self) -> ModelTables:
-        return ModelTables(**{name: self._read(name) for name in SCHEMAS})
+        listed = self._read("feature_list").agg(F.sort_array(F.collect_list(F.struct("pos", "feature")))["feature"])
+        models = self._read("saved_models").withColumn("features", listed.scalar())
+        return ModelTables(models, self._read("model_weights"), self._read("tree_nodes"))
 
     def features(self) -> list[str]:
         return _fetch(self._read("feature_list")).sort_by("pos")["feature"].to_pylist()
@@ -106,14 +97,20 @@ class ModelTableFolder:
     def names(self) -> list[str]:
         return sorted(_fetch(self._read("saved_models"))["model"].to_pylist())
 
-    def load(self, kinds: Sequence[str] | None = None) -> ModelSet:
-        """All models, or those of the given kinds."""
-        catalog = self._read("saved_models")
-        wanted = catalog if kinds is None else catalog.where(F.col("kind").isin(*kinds))
-        features, entries = concurrently(self.spark, [self.features, lambda: _fetch(wanted).sort_by("model")])
+    def stored(self, kinds: Sequence[str] | None = None) -> tuple[list[str], list[StoredModel]]:
+        """The feature list, and all models or those of the given kinds. No tree is read."""
+        reads = [partial(_fetch, self._read(name)) for name in ("saved_models", "model_weights")]
+        features, entries, terms = concurrently(self.spark, [self.features, *reads])
+        weight = {(term["model"], term["feature"]): term["weight"] for term in terms.to_pylist()}
+
+        def described(model: str, kind: str, intercept: float) -> StoredModel:
+            if kind in LINEAR_KINDS:
+                return LinearModel(model, kind, features, intercept, [weight[model, name] for name in features])
+            return StoredTrees(model, kind, features, intercept, f"{self.path}/tree_nodes.parquet", model)
 
-        def load_one(model: str, kind: str, intercept: float) -> Model:
-            table, build = ("model_weights", _linear_model) if kind in LINEAR_KINDS else ("tree_nodes", _tree_model)
-            return build(model, kind, intercept, features, _fetch(self._read(table).where(F.col("model") == model)))
+        wanted = [row for row in entries.sort_by("model").to_pylist() if kinds is None or row["kind"] in kinds]
+        return features, [described(**row) for row in wanted]
 
-        return ModelSet(features, concurrently(self.spark, [partial(load_one, **row) for row in entries.to_pylist()]))
+    def load(self, kinds: Sequence[str] | None = None) -> ModelSet:
+        """All models, or those of the given kinds, ready to score."""
+        return model_set(self.spark, *self.stored(kinds))

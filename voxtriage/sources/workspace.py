@@ -1,42 +1,75 @@
 """The folder through which jobs hand their results to each other.
 
-    feature_names.json           the ordered inputs of the models
-    models/<name>.model.json     one self-contained file per model
+    feature_names.json           the ordered inputs that training last selected
+    models/<name>.model.json     one file per model, with its own features and settings
+    models/nodes/<token>/        the trees that such a file points to, as Parquet
     tables/<name>/               Parquet or JSON outputs, see ``Table``
     streams/<name>/              the progress of streaming jobs
 """
 
 import json
-import logging
+import re
+import uuid
 from collections.abc import Sequence
-from dataclasses import fields
-from functools import partial
+from dataclasses import asdict, fields
+from functools import partial, reduce
 from urllib.parse import quote, unquote
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxtriage.errors import ArtifactMissing
-from voxtriage.models.classifiers import LinearModel, Model, ModelSet, Nodes, TreeModel
-from voxtriage.runtime import concurrently, scratch_folder
+from voxtriage.models.classifiers import (
+    SETTINGS_SCHEMA,
+    LinearModel,
+    Model,
+    ModelSet,
+    Settings,
+    StoredModel,
+    StoredTrees,
+)
+from voxtriage.runtime import concurrently, scratch_folder, small_frame
 from voxtriage.sources import files
+from voxtriage.sources.model_tables import SCHEMAS, ModelTables, model_set, read_nodes, ready_to_score
 from voxtriage.sources.tables import Table
 
-logger = logging.getLogger(__name__)
-
 MODEL_SUFFIX = ".model.json"
 
+_MODEL_FILE = f"kind string, features array<string>, weights array<double>, settings struct<{SETTINGS_SCHEMA}>"
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """Read one model and name it after its file."""
+
+def _stored_model(spark: SparkSession, path: str) -> StoredModel:
     if not files.is_file(spark, path):
         raise ArtifactMissing(f"No model is saved at {path}. Train or import it first.")
-    name = unquote(path.rsplit("/", 1)[-1].removesuffix(MODEL_SUFFIX))
-    content = json.loads(files.read_text(spark, path))
-    if "nodes" not in content:
+    folder, _, file_name = path.rpartition("/")
+    name, content = unquote(file_name.removesuffix(MODEL_SUFFIX)), json.loads(files.read_text(spark, path))
+    content["settings"] = Settings(**content["settings"])
+    if "weights" in content:
         return LinearModel(name, **content)
-    nodes = Nodes(**{field: np.array(column) for field, column in content.pop("nodes").items()})
-    return TreeModel(name, nodes=nodes, **content)
+    return StoredTrees(name, **content | {"node_table": f"{folder or '.'}/{content['node_table']}"})
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """Read one model and name it after its file."""
+    return ready_to_score(spark, _stored_model(spark, path))
+
+
+def scan_models(spark: SparkSession, paths: Sequence[str]) -> ModelTables:
+    """The models in these files as tables, which Spark reads where they lie."""
+    stored = {path: _stored_model(spark, path) for path in paths}
+    reader = spark.read.schema(_MODEL_FILE)
+    models = reduce(
+        DataFrame.unionByName,
+        [reader.json(path).withColumn("model", F.lit(model.name)) for path, model in stored.items()],
+        small_frame(spark, [], f"model string, {_MODEL_FILE}"),
+    )
+    nodes = reduce(
+        DataFrame.unionByName,
+        [read_nodes(spark, model) for model in stored.values() if isinstance(model, StoredTrees)],
+        small_frame(spark, [], SCHEMAS["tree_nodes"]),
+    )
+    weights = models.select("model", F.inline(F.arrays_zip("features", "weights")).alias("feature", "weight"))
+    return ModelTables(models.drop("weights"), weights, nodes)
 
 
 class Workspace:
@@ -64,16 +97,26 @@ class Workspace:
     def has_features(self) -> bool:
         return files.is_file(self.spark, self.feature_path)
 
+    def _saved_feature_path(self) -> str:
+        if not self.has_features():
+            raise ArtifactMissing(f"No feature list is saved at {self.feature_path}. Run preprocessing first.")
+        return self.feature_path
+
     def save_features(self, features: Sequence[str]) -> None:
-        files.write_text(self.spark, self.feature_path, json.dumps(list(features)))
+        self.save(features, [])
 
     def load_features(self) -> list[str]:
-        if not self.has_features():
-            raise ArtifactMissing(f"No feature list is saved at {self.feature_path}. Run preprocessing first.")
-        return json.loads(files.read_text(self.spark, self.feature_path))
+        return json.loads(files.read_text(self.spark, self._saved_feature_path()))
+
+    def scan_features(self) -> DataFrame:
+        """The saved list as one row with the array ``features``."""
+        saved = self.spark.read.text(self._saved_feature_path(), wholetext=True)
+        return saved.select(F.from_json("value", "array<string>").alias("features"))
 
     def model_path(self, name: str) -> str:
-        return f"{self.path}/models/{quote(name, safe='')}{MODEL_SUFFIX}"
+        # Spark doesn't read files whose names begin with a dot or an underscore.
+        stem = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+        return f"{self.path}/models/{stem}{MODEL_SUFFIX}"
 
     def model_names(self) -> list[str]:
         """The names of the saved models, sorted. Other files and an absent folder are no error."""
@@ -81,27 +124,36 @@ class Workspace:
         names = [unquote(entry.removesuffix(MODEL_SUFFIX)) for entry in entries if entry.endswith(MODEL_SUFFIX)]
         return sorted(name for name in names if files.is_file(self.spark, self.model_path(name)))
 
-    def save_model(self, model: Model) -> None:
-        """Save a model under its name, in place of an earlier one."""
-        content = {field.name: getattr(model, field.name) for field in fields(model) if field.name != "name"}
-        if isinstance(model, TreeModel):
-            content["nodes"] = {field: column.tolist() for field, column in model.nodes._asdict().items()}
-        files.write_text(self.spark, self.model_path(model.name), json.dumps(content))
+    def _model_file(self, model: StoredModel) -> str:
+        """The text of a model's file. Its trees are copied first, to a new folder that nothing points to yet."""
+        form = LinearModel if isinstance(model, LinearModel) else StoredTrees
+        content = {field.name: getattr(model, field.name) for field in fields(form) if field.name != "name"}
+        if form is StoredTrees:
+            content |= {"node_table": f"nodes/{uuid.uuid4().hex}", "node_key": model.name}
+            read_nodes(self.spark, model).write.save(f"{self.path}/models/{content['node_table']}", "parquet")
+        return json.dumps(content, default=asdict)
+
+    def save(self, features: Sequence[str] | None, models: Sequence[StoredModel]) -> None:
+        """Save models in place of earlier ones of their names, and last the feature list, if one is given.
+
+        Nothing becomes visible before all of it has been written.
+        """
+        texts = concurrently(self.spark, [partial(self._model_file, model) for model in models])
+        by_path = {self.model_path(model.name): text for model, text in zip(models, texts)}
+        if features is not None:
+            by_path[self.feature_path] = json.dumps(list(features))
+        files.replace_texts(self.spark, by_path)
+
+    def save_model(self, model: StoredModel) -> None:
+        self.save(None, [model])
 
     def load_model(self, name: str) -> Model:
         return load_model(self.spark, self.model_path(name))
 
-    def save(self, model_set: ModelSet) -> None:
-        self.save_features(model_set.features)
-        for model in model_set.models:
-            self.save_model(model)
-
-    def load(self) -> ModelSet:
-        """The feature list and the models that fit it. Models left from a run with other features are skipped."""
-        features, models = self.load_features(), []
-        for model in map(self.load_model, self.model_names()):
-            if model.features == features:
-                models.append(model)
-            else:
-                logger.warning("Model %s was trained on other features than the saved list; retrain it.", model.name)
-        return ModelSet(features, models)
+    def load(self, names: Sequence[str] | None = None) -> ModelSet:
+        """The feature list with all saved models, or with those of the given names that are saved."""
+        paths = [self.model_path(name) for name in self.model_names() if names is None or name in names]
+        return model_set(self.spark, self.load_features(), [_stored_model(self.spark, path) for path in paths])
+
+    def scan_models(self) -> ModelTables:
+        return scan_models(self.spark, [self.model_path(name) for name in self.model_names()])

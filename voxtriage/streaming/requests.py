@@ -10,6 +10,7 @@ from voxtriage.runtime import cached
 from voxtriage.sources.tables import Table
 from voxtriage.sources.workspace import Workspace
 from voxtriage.streaming.runner import first_arrivals, start
+from voxtriage.study import MODEL_NAMES
 
 
 def response_log(workspace: Workspace) -> Table:
@@ -32,13 +33,13 @@ def serve(workspace: Workspace, requests: DataFrame, every: str | None = None) -
             response_log(workspace).append(responses(batch), version)
             rejection_log(workspace).append(rejections(batch), version)
 
-    answers = first_arrivals(answer_requests(requests, workspace.load()), "request_id")
+    answers = first_arrivals(answer_requests(requests, workspace.load(MODEL_NAMES)), "request_id")
     return start(workspace, "serve", answers, write_batch, every)
 
 
 def watch_requests(workspace: Workspace, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count the distinct requests, and those predicted affected, per hour and status."""
-    outcomes = answer_requests(requests, workspace.load()).select(
+    outcomes = answer_requests(requests, workspace.load(MODEL_NAMES)).select(
         "request_id", hour_start(F.col("received_at")).alias("hour_start"), "status", "prediction"
     )
     counts = (
