@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from voxtriage import study
 from voxtriage.errors import VoxtriageError
 from voxtriage.functions.columns import quoted
+from voxtriage.models.ensembles import MAX_BINS, MAX_FOREST_PATIENTS
+from voxtriage.operators.shapley import N_FEATURE_SETS
 from voxtriage.plans import (
     catalog,
     evaluate,
@@ -21,8 +24,10 @@ from voxtriage.plans import (
     patient_store,
     predict,
     preprocess,
+    report,
     steps,
     train,
+    upkeep,
 )
 from voxtriage.runtime import session_builder
 from voxtriage.sources.inputs import REQUEST_SCHEMA, TRIAL_SCHEMA, UPLOAD_SCHEMA, read_recordings, read_stream
@@ -49,8 +54,11 @@ def _stream(schema: str | None = None) -> Reader:
     return lambda spark, path: read_stream(spark, path, schema or spark.read.parquet(path).schema)
 
 
+_FITTING = [field.name for field in fields(train.Fitting)]
+
 JOBS = {
-    "ingest": Job(ingest.ingest, _batch(UPLOAD_SCHEMA)),
+    "ingest": Job(ingest.ingest, _batch(UPLOAD_SCHEMA), ["features"]),
+    "load-csv": Job(preprocess.load_export, options=["export", "k_features"]),
     "store-patients": Job(patient_store.store_patients, read_recordings),
     "merge-uploads": Job(patient_store.merge_uploads, _batch(UPLOAD_SCHEMA)),
     "explore": Job(explore.explore, read_recordings),
@@ -61,12 +69,17 @@ JOBS = {
     "oversample": Job(steps.oversample_training, read_recordings, ["test_size"]),
     "split": Job(steps.split_and_resample, read_recordings, ["test_size"]),
     "background": Job(steps.draw_background, read_recordings, ["test_size"]),
-    "train": Job(train.train, read_recordings, ["k_features", "test_size", "seed", "model", "n_trees", "leak_free"]),
-    "retrain": Job(train.retrain, read_recordings, ["test_size", "seed", "model", "n_trees", "scaled"]),
+    "train": Job(train.train, read_recordings, ["k_features", "leak_free", *_FITTING]),
+    "retrain": Job(train.retrain, read_recordings, _FITTING),
+    "tune": Job(upkeep.tune, read_recordings, ["loss_weights", "forest_depths", "boosting_depths", "n_trees"]),
+    "promote": Job(upkeep.promote, read_recordings, ["k_features"]),
+    "recalibrate": Job(upkeep.recalibrate, read_recordings),
     "cross-validate": Job(model_studies.cross_validate, read_recordings),
-    "evaluate": Job(evaluate.evaluate, read_recordings, ["model_path", "k_features"]),
+    "evaluate": Job(evaluate.evaluate, read_recordings, ["model_path", "k_features", "n_sets"]),
     "overfitting": Job(evaluate.overfitting_check, read_recordings),
     "report": Job(evaluate.report, read_recordings, ["recommended"]),
+    "report-data": Job(report.report_data, read_recordings, ["k_features"]),
+    "report-models": Job(report.report_models),
     "rank-trial": Job(evaluate.rank_trial_models, _batch(TRIAL_SCHEMA)),
     "predict": Job(predict.predict, _batch(REQUEST_SCHEMA)),
     "screen-uploads": Job(predict.screen_uploads, _batch(UPLOAD_SCHEMA), ["model"]),
@@ -76,7 +89,7 @@ JOBS = {
     "import-models": Job(catalog.import_models, options=["tables"]),
     "serve": Job(requests.serve, _stream(REQUEST_SCHEMA), ["every"]),
     "watch-requests": Job(requests.watch_requests, _stream(REQUEST_SCHEMA), ["every"]),
-    "follow-uploads": Job(uploads.follow_uploads, _stream(UPLOAD_SCHEMA), ["every"]),
+    "follow-uploads": Job(uploads.follow_uploads, _stream(UPLOAD_SCHEMA), ["every", "features"]),
     "track-means": Job(patients.track_means, _stream(), ["every"]),
     "track-risks": Job(patients.track_risks, _stream(), ["every", "model"]),
     "track-trial": Job(trial.track_trial, _stream(TRIAL_SCHEMA), ["every"]),
@@ -91,6 +104,15 @@ OPTIONS = {
     "test_size": {"type": float, "help": f"share of patients held out (default {study.TEST_SIZE})"},
     "seed": {"type": int, "help": f"seed of the fits (default {study.MODEL_SEED})"},
     "n_trees": {"type": int, "help": f"trees per ensemble (default {study.N_TREES})"},
+    "max_training_rows": {"type": int, "help": f"patients that the forest learns from (default {MAX_FOREST_PATIENTS})"},
+    "max_bins": {"type": int, "help": f"bins per feature between which trees may split (default {MAX_BINS})"},
+    "boosting_tasks": {"type": int, "help": "tasks that share each pass of boosting (default: by the patients)"},
+    "loss_weights": {"type": float, "nargs": "*", "help": f"values of C (default {upkeep.LOSS_WEIGHTS})"},
+    "forest_depths": {"type": int, "nargs": "*", "help": f"forest depths (default {upkeep.FOREST_DEPTHS})"},
+    "boosting_depths": {"type": int, "nargs": "*", "help": f"boosting depths (default {upkeep.BOOSTING_DEPTHS})"},
+    "n_sets": {"type": int, "help": f"feature sets per sampled Shapley value (default {N_FEATURE_SETS})"},
+    "features": {"nargs": "+", "help": "features that get a column of their own (default: the study's 753)"},
+    "export": {"required": True, "help": "a CSV file with a header, or a folder of them"},
     "model": {"help": f"one of {', '.join(study.MODEL_NAMES)}; training also takes '{train.ALL_MODELS}'"},
     "model_path": {"help": "file of a single model to evaluate (default: all saved models)"},
     "recommended": {"help": f"model that the report recommends (default {study.DEFAULT_MODEL})"},

@@ -5,9 +5,10 @@ Each study reads the wide patient matrix as often as a single selection does, ho
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtriage.operators.correlation import Cohorts
@@ -21,25 +22,42 @@ from voxtriage.study import CORRELATION_THRESHOLD, K_FEATURES, N_FOLDS
 THRESHOLD_PERCENTS = (50, 60, 70, 80, 90)
 
 
-def preprocessing_funnel(recordings: DataFrame, k: int = K_FEATURES) -> DataFrame:
-    """The number of features, and of rows in each class, after every step from recordings to the fitted set."""
+@dataclass(frozen=True)
+class Funnel:
+    """What is left after each step of preprocessing. Sizes are pairs: the rows of class 0 and of class 1."""
+
+    n_features: int
+    n_kept: int
+    selected: list[str]
+    recordings: tuple[int, int]
+    patients: tuple[int, int]
+    validation: tuple[int, int]
+    training: tuple[int, int]
+
+    def steps(self, spark: SparkSession) -> DataFrame:
+        """The number of features, and of rows in each class, after every step from recordings to the fitted set."""
+        n_selected = len(self.selected)
+        steps = [
+            ("recordings", self.n_features, *self.recordings),
+            ("patients", self.n_features, *self.patients),
+            ("uncorrelated", self.n_kept, *self.patients),
+            ("selected", n_selected, *self.patients),
+            ("validation", n_selected, *self.validation),
+            ("training", n_selected, *self.training),
+            ("oversampled", n_selected, *[max(self.training) if size else 0 for size in self.training]),
+        ]
+        schema = "place int, step string, n_features int, n_class_0 long, n_class_1 long"
+        return small_frame(spark, [(place, *step) for place, step in enumerate(steps, 1)], schema)
+
+
+def trace_preprocessing(recordings: DataFrame, k: int = K_FEATURES) -> Funnel:
     split = split_patients(recordings)
     [screen] = screen_features(split.patients)
-    chosen = SplitPatients(split.patients.select(screen.select(k)), split.holdout)
+    selected = screen.select(k)
+    chosen = SplitPatients(split.patients.select(selected), split.holdout)
     tables = [recordings, split.patients.rows, chosen.validation.rows, chosen.training.rows]
-    raw, averaged, validation, training = concurrently(split.patients.spark, [partial(class_sizes, t) for t in tables])
-    n_all, n_selected = len(split.patients.features), len(chosen.patients.features)
-    steps = [
-        ("recordings", n_all, *raw),
-        ("patients", n_all, *averaged),
-        ("uncorrelated", len(screen.pairs.prune().kept), *averaged),
-        ("selected", n_selected, *averaged),
-        ("validation", n_selected, *validation),
-        ("training", n_selected, *training),
-        ("oversampled", n_selected, *[max(training) if size else 0 for size in training]),
-    ]
-    schema = "place int, step string, n_features int, n_class_0 long, n_class_1 long"
-    return small_frame(recordings.sparkSession, [(place, *step) for place, step in enumerate(steps, 1)], schema)
+    sizes = concurrently(split.patients.spark, [partial(class_sizes, table) for table in tables])
+    return Funnel(len(split.patients.features), len(screen.pairs.prune().kept), selected, *sizes)
 
 
 def threshold_sweep(

@@ -12,6 +12,7 @@ from voxtriage.operators.roc import binary_metrics
 from voxtriage.plans.evaluate import evaluate, report
 from voxtriage.plans.predict import screen_patients
 from voxtriage.plans.preprocess import validation_patients
+from voxtriage.plans.upkeep import recalibrate
 from voxtriage.queries import folder
 from voxtriage.sources.model_tables import ModelTableFolder
 from voxtriage.study import LOGISTIC_REGRESSION
@@ -71,3 +72,8 @@ def metrics_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_metrics(scored.withColumnRenamed("probability", "score"), ["model", "gender"]).select(
         "model", "gender", F.col("n_rows").alias("n_patients"), "accuracy", "sensitivity", "specificity", "roc_auc"
     )
+
+
+def recalibrate_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's held-out probabilities, and what they become once corrected for the present cohort."""
+    return recalibrate(folder.workspace_with_models(spark, data_dir), folder.recordings(spark, data_dir))

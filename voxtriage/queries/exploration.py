@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxtriage.operators import patients, profile
 from voxtriage.plans.explore import explore
+from voxtriage.plans.report import report_data
 from voxtriage.plans.steps import average_patients
 from voxtriage.queries import folder
 from voxtriage.sources.workspace import Workspace
@@ -45,3 +46,13 @@ def patient_means(spark: SparkSession, data_dir: str) -> DataFrame:
     recordings = folder.recordings(spark, data_dir)
     table = average_patients(Workspace.scratch(spark), recordings)
     return patients.listed_means(table, patients.measured_columns(recordings))
+
+
+def feature_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature repeats across a patient's recordings."""
+    return profile.repeatability(folder.recordings(spark, data_dir))
+
+
+def report_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report's section on data and preprocessing, and return its overview."""
+    return report_data(Workspace.scratch(spark), folder.recordings(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxtriage.models.classifiers import LINEAR
 from voxtriage.operators import serving
+from voxtriage.operators.drift import weekly_drift
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.operators.patients import diagnosed_patients
 from voxtriage.plans.predict import predict
@@ -65,3 +66,10 @@ def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = serving.valid_requests(folder.requests(spark, data_dir), saved.features, saved.names)
     patients = diagnosed_patients(folder.recordings(spark, data_dir), saved.features).complete()
     return serving.strongest_reasons(valid, saved.models, patients)
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how far each feature's distribution in valid requests is from that in the recordings."""
+    features, available = _features_and_model_names(spark, data_dir)
+    valid = serving.valid_requests(folder.requests(spark, data_dir), features, available)
+    return weekly_drift(valid, FeatureMatrix.from_wide(folder.recordings(spark, data_dir), features))

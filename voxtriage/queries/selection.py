@@ -27,7 +27,7 @@ def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocessing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many features and rows of each class are left after every step, for the methods section of a report."""
-    return selection_studies.preprocessing_funnel(folder.recordings(spark, data_dir))
+    return selection_studies.trace_preprocessing(folder.recordings(spark, data_dir)).steps(spark)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

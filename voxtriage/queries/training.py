@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from voxtriage.operators.importance import feature_importance, top_features
 from voxtriage.operators.scoring import score_all
 from voxtriage.operators.shapley import shapley_values
-from voxtriage.plans import model_studies
+from voxtriage.plans import model_studies, upkeep
 from voxtriage.plans.evaluate import overfitting_check
 from voxtriage.plans.predict import predict
 from voxtriage.plans.preprocess import split_patients
+from voxtriage.plans.report import report_models
 from voxtriage.plans.train import TrainingRun, retrain, train
 from voxtriage.queries import folder
 from voxtriage.runtime import small_frame
-from voxtriage.sources.model_tables import ModelTableFolder, ModelTables
+from voxtriage.sources.model_tables import ModelTableFolder
 from voxtriage.sources.workspace import Workspace
 from voxtriage.study import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST
 
@@ -65,8 +66,9 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected features, ranked by their importance in each freshly trained model."""
-    trained = _trained(spark, data_dir).trained
-    return top_features(feature_importance(ModelTables.of(spark, trained)), len(trained.features))
+    workspace = Workspace.scratch(spark)
+    trained = train(workspace, folder.recordings(spark, data_dir)).trained
+    return top_features(feature_importance(workspace.scan_models()), len(trained.features))
 
 
 def trained_model_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +107,22 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forest overtakes the logistic regression as the training set grows."""
     features = ModelTableFolder(spark, data_dir).features()
     return model_studies.learning_curve(split_patients(folder.recordings(spark, data_dir), features))
+
+
+def report_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the three models, and describe their parameters and training data from what was saved."""
+    workspace = Workspace.scratch(spark)
+    train(workspace, folder.recordings(spark, data_dir))
+    parameters = "class_weight max_iterations n_trees eval_metric max_depth seed test_size".split()
+    training_data = ["features", "n_training", "n_resampled"]
+    return report_models(workspace).select("model", "display_name", *parameters, *training_data)
+
+
+def promote_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the default model, refitted on freshly selected features, beats the saved one and so replaces it."""
+    return upkeep.promote(folder.workspace_with_models(spark, data_dir), folder.recordings(spark, data_dir))
+
+
+def tune_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine models and settings as judged on training patients alone, with the held-out ROC-AUC of the winner."""
+    return upkeep.tune(folder.workspace_with_features(spark, data_dir), folder.recordings(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxtriage.operators import metrics, roc
+from voxtriage.operators import comparison, metrics, roc
 from voxtriage.plans.evaluate import rank_trial_models
 from voxtriage.queries import folder
 from voxtriage.sources.workspace import Workspace
@@ -72,3 +72,8 @@ def patient_level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each model's patient-level ROC-AUC, to tell real leads from noise."""
     return roc.bootstrap_auc(metrics.per_patient(_scores(spark, data_dir))).withColumnRenamed("n_rows", "n_patients")
+
+
+def paired_auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model really beats another in ROC-AUC, on the patients that both scored."""
+    return comparison.paired_auc_difference(metrics.per_patient(_scores(spark, data_dir)))
