@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, near-duplicate and substring removal, decontamination, encoding.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the data
-folder. All but the last return the columns that they were given, whatever their names, and an empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
+data folder. All but the last return the columns that they were given, whatever their names, and an empty table stays
+empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document holds, correct ``n_chars``, and drop the documents that lose every word.
+    """Cut the passages that an earlier document holds, correct ``n_chars``, and drop documents that lose every word.
 
     Rows that lose nothing stay as they are, also if their text or id is null.
     """
