@@ -57,8 +57,8 @@ def scan_licenses(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     The whole text is scanned, whatever its length. Case, punctuation, comment marks and line wrapping don't matter,
     and a sentence that merely mentions or denies a licence isn't a known one. A licence is listed once. The category is
     that of the most restrictive one, ``unknown`` if there are licence sentences but they complete no rule, and
-    otherwise ``none``, as for null and empty texts. Equal texts get equal results. An empty table gives no rows; columns
-    named like the added ones are replaced.
+    otherwise ``none``, as for null and empty texts. Equal texts get equal results. An empty table gives no rows;
+    columns named like the added ones are replaced.
     """
 
     def findings(ids: Column) -> Column:

@@ -36,19 +36,26 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ),
 ngrams AS (
-    SELECT id AS item_id, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS run
+    SELECT id AS item_id, n,
+        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS run
     FROM (SELECT *, least(len(words), 10) AS n FROM texts WHERE is_item AND len(words) > 0)
 ),
-words AS (SELECT id AS doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE NOT is_item),
+words AS (
+    SELECT id AS doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE NOT is_item
+),
 ahead AS (
     SELECT doc_id, place,
         list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
     FROM words
 ),
-windows AS (SELECT doc_id, place, n, array_to_string(words[1:n], ' ') AS run FROM ahead, (SELECT DISTINCT n FROM ngrams)),
+windows AS (
+    SELECT doc_id, place, n, array_to_string(words[1:n], ' ') AS run FROM ahead, (SELECT DISTINCT n FROM ngrams)
+),
 hits AS (SELECT doc_id, item_id, unnest(range(place, place + n)) AS place FROM windows JOIN ngrams USING (n, run)),
 found AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items

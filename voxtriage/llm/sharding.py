@@ -45,7 +45,7 @@ def _is_one_text(load: Row) -> bool:
 
 
 def _new_splitters(records: DataFrame, overfull: dict[int, Row], target: float, attempt: int) -> set[str]:
-    """Keys that cut the overfull ranges into parts of about ``target`` bytes, between different texts if they have any."""
+    """Keys that cut the overfull ranges into parts of about ``target`` bytes, between texts where possible."""
     bytes_per_sample = target / _SAMPLES_PER_RANGE
     sample = (
         records.where(uniform_draw("key", F.lit(attempt)) * bytes_per_sample < F.col("size"))

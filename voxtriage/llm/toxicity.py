@@ -24,7 +24,7 @@ from voxtriage.llm.frames import ROW_KEY, row_key, settled, text_udf, uniform_dr
 
 MAX_TRAINING_ROWS = 200_000
 
-# What may travel to every task: the labels drawn for training, beyond which they are joined by a shuffle, and the model.
+# What may travel to every task: the training labels, beyond which they are joined by a shuffle, and the model.
 MAX_BROADCAST_LABELS = 1_000_000
 MAX_LEXICON_BYTES = 64 << 20
 
@@ -162,7 +162,7 @@ def _log_odds(toxic: Column, clean: Column, toxic_share: float) -> Column:
 
 
 def _lexicons(examples: DataFrame, n_toxic: int, n_clean: int) -> tuple[dict, list[dict], float]:
-    """Log-odds of the telling tokens, the same without one clean and without one toxic holder, and of any other token."""
+    """Log-odds of the telling tokens, the same less one clean and less one toxic holder, and of any other token."""
     share = (n_toxic + 1) / (n_toxic + n_clean + 2)
     toxic, clean = F.col("toxic"), F.col("clean")
     distinct_tokens = text_udf("array<string>", lambda text: list(dict.fromkeys(_tokens(text))))

@@ -36,7 +36,8 @@ def tokens_of(url: Column) -> Column:
         return F.transform(runs, lambda run: F.concat(F.lit(f"{name}:"), run))
 
     query = F.regexp_extract(url, "://[^?#]*([^#]*)", 1)
-    return F.array_distinct(F.concat(marked("host", host_of(url)), marked("path", path_of(url)), marked("query", query)))
+    parts = marked("host", host_of(url)), marked("path", path_of(url)), marked("query", query)
+    return F.array_distinct(F.concat(*parts))
 
 
 def _listed(urls: DataFrame, url_list: DataFrame) -> DataFrame:
@@ -99,13 +100,14 @@ def _proposed_rules(examples: DataFrame, n_examples: int, min_support: float, mi
             F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence"
         ).where(F.col("verdict").isin(ALLOW, BLOCK))
     )
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_urls", "token")))
     return (
         rules.withColumn("token", F.explode("tokens"))
         .withColumn("shorter", F.array_remove("tokens", F.col("token")))
         .join(rules.toDF("shorter", "verdict", "to_beat"), ["shorter", "verdict"], "left")
         .join(frequent, "token")
         .groupBy("tokens", "verdict", "confidence")
-        .agg(F.max("to_beat").alias("to_beat"), F.sort_array(F.collect_list(F.struct("n_urls", "token"))).alias("by_use"))
+        .agg(F.max("to_beat").alias("to_beat"), rarest_first.alias("by_use"))
         .where(F.col("confidence") > F.coalesce("to_beat", F.lit(0.0)))
         .select(F.col("by_use.token").alias("tokens"), "verdict")
     )
