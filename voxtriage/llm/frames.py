@@ -67,13 +67,10 @@ def settled(frame: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def uniform_draw(*key: Column | str) -> Column:
-    """A number in [0, 1) that looks random but depends on the key alone, so a repeated task draws the same."""
-    return F.shiftrightunsigned(F.xxhash64(*key), 11) / float(1 << 53)
-
-
-def sliced_udf(result_type: str, make_kernel: Callable[[], Callable[..., list]]) -> Callable[..., Column]:
-    """An Arrow UDF that works in slices of about ``SLICE_BYTES`` of its first argument, a text or an array.
+def sliced_udf(
+    result_type: str, make_kernel: Callable[[], Callable[..., list]], slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
+    """An Arrow UDF that works in slices of about ``slice_bytes`` of its first argument, a text or an array.
 
     ``make_kernel`` is called once per task. The kernel gets one list per argument and returns one value per row.
     """
@@ -84,7 +81,7 @@ def sliced_udf(result_type: str, make_kernel: Callable[[], Callable[..., list]])
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             length = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
-            slice_of_row = np.cumsum(length(columns[0]).fill_null(0).to_numpy()) // SLICE_BYTES
+            slice_of_row = np.cumsum(length(columns[0]).fill_null(0).to_numpy()) // slice_bytes
             starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
             for start, stop in pairwise([*starts, len(slice_of_row)]):
                 yield pa.array(kernel(*(column[start:stop].to_pylist() for column in columns)), arrow_type)

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
 from voxtriage.llm.frames import settled, sliced_udf, text_udf, with_fields
+from voxtriage.llm.sampling import lowest_draws, uniform_draw
 
 UNDETERMINED = "und"
 
@@ -140,25 +141,21 @@ def fit_languages(
     texts = (
         labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64("text"))
+        .withColumn("draw", uniform_draw("text"))
     )
-
-    def lowest_draws(rows: DataFrame, n_rows: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        return rows.distinct().withColumn("place", place).where(F.col("place") <= n_rows)
-
-    drawn = lowest_draws(texts.drop("text"), max_training_rows)
+    drawn = lowest_draws(settled(texts.drop("text").distinct()), max_training_rows, ["lang"])
     cutoffs = settled(drawn.groupBy("lang").agg(F.max("draw").alias("cutoff")))
     n_languages = cutoffs.count()
     if n_languages > MAX_LANGUAGES:
         raise InvalidInput(f"Column {lang_col} has {n_languages} values; at most {MAX_LANGUAGES} can be learned.")
     n_bytes = min(reference_bytes, MAX_TOTAL_BYTES // max(n_languages, 1))
     cut_up = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
-    passages = (
+    passages = settled(
         texts.join(F.broadcast(cutoffs), "lang")
         .where(F.col("draw") <= F.col("cutoff"))
         .select("lang", F.explode(cut_up).alias("passage"))
-        .withColumn("draw", F.xxhash64("passage"))
+        .withColumn("draw", uniform_draw("passage"))
+        .distinct()
     )
 
     def build(text: str) -> tuple:
@@ -166,9 +163,9 @@ def fit_languages(
         return len(reference), *suffix_automaton(reference)
 
     built = (
-        lowest_draws(passages, max(max_training_rows, n_bytes // PASSAGE_CHARS))
+        lowest_draws(passages, max(max_training_rows, n_bytes // PASSAGE_CHARS), ["lang"])
         .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "passage")))["passage"], " ").alias("text"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("draw", "passage")))["passage"], " ").alias("text"))
         .select("lang", text_udf("size int, moves array<int>, targets array<int>", build)("text").alias("built"))
         .select("lang", "built.*")
     )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
 from voxtriage.functions.columns import text_array
-from voxtriage.llm.frames import settled, uniform_draw, unused_name
+from voxtriage.llm.frames import settled, unused_name
+from voxtriage.llm.sampling import uniform_draw
 
 RECORD_OVERHEAD = 16
 TOLERANCE = 0.02

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
 from voxtriage.functions.arrays import sigmoid
-from voxtriage.llm.frames import ROW_KEY, row_key, settled, text_udf, uniform_draw, with_fields
+from voxtriage.llm.frames import ROW_KEY, row_key, settled, text_udf, with_fields
+from voxtriage.llm.sampling import lowest_draws, uniform_draw
 
 MAX_TRAINING_ROWS = 200_000
 
@@ -121,12 +122,8 @@ def _sketch(text: str | None) -> tuple:
 
 def _drawn_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` documents with their label, drawn by a hash of the id."""
-    labels = settled(labels.where(F.col("toxic").isin(0, 1)).dropna().groupBy("doc").agg(F.max("toxic").alias("toxic")))
-    n_labels = labels.count()
-    if n_labels <= max_rows:
-        return labels
-    draw = uniform_draw("doc")
-    return settled(labels.where(draw < (1.1 * max_rows + 100) / n_labels).orderBy(draw, "doc").limit(max_rows))
+    labels = labels.where(F.col("toxic").isin(0, 1)).dropna().groupBy("doc").agg(F.max("toxic").alias("toxic"))
+    return settled(lowest_draws(settled(labels.withColumn("draw", uniform_draw("doc"))), max_rows).drop("draw"))
 
 
 def _independent_rows(examples: DataFrame) -> DataFrame:
