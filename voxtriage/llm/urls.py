@@ -14,9 +14,6 @@ RULE_SCHEMA = "tokens array<string>, verdict string, support double, confidence
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.95
-
-# FP-growth lists every subset of a frequent basket, so it proposes rules from each URL's most telling tokens. That
-# bounds the itemsets by 2 ** (BASKET_TOKENS + 1) / support. Rules are then measured and matched on all tokens.
 BASKET_TOKENS = 10
 
 
@@ -76,7 +73,9 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _proposed_rules(examples: DataFrame, n_examples: int, min_support: float, min_confidence: float) -> DataFrame:
+def _proposed_rules(
+    examples: DataFrame, n_examples: int, min_support: float, min_confidence: float, basket_tokens: int
+) -> DataFrame:
     """``tokens``, rarest first, and ``verdict`` of the confident rules that do better than with any token left out."""
     is_blocked = (F.col("label") == BLOCK).cast("int")
     overall = examples.agg(F.avg(is_blocked)).first()[0]
@@ -90,7 +89,7 @@ def _proposed_rules(examples: DataFrame, n_examples: int, min_support: float, mi
     baskets = settled(
         items.join(frequent, "token")
         .groupBy("url", "label")
-        .agg(F.array_append(F.slice(ranked, 1, BASKET_TOKENS), F.col("label")).alias("items"))
+        .agg(F.array_append(F.slice(ranked, 1, basket_tokens), F.col("label")).alias("items"))
         .select("items")
     )
     n_tasks = examples.sparkSession.sparkContext.defaultParallelism
@@ -117,6 +116,7 @@ def mine_url_rules(
     labelled: DataFrame,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
+    basket_tokens: int = BASKET_TOKENS,
     *,
     url_col: str = "url",
     verdict_col: str = "verdict",
@@ -125,6 +125,10 @@ def mine_url_rules(
 
     Learns from every distinct URL that is labelled ``allow`` or ``block``; other rows and null URLs are skipped, and no
     rows give no rules. A rule that is no more confident than with one token fewer is pruned.
+
+    FP-growth lists every subset of a frequent basket, so a template with 60 shared tokens would never end. It therefore
+    proposes rules from each URL's ``basket_tokens`` frequent tokens that say most about the label, which bounds the
+    itemsets by ``2 ** (basket_tokens + 1) / min_support``. Rules are then measured and matched on all tokens.
     """
     if not (0 < min_support <= 1 and 0 < min_confidence <= 1):
         raise InvalidInput("Support and confidence are shares above 0.")
@@ -135,7 +139,7 @@ def mine_url_rules(
         return labelled.sparkSession.createDataFrame([], RULE_SCHEMA)
     n_right = F.count_if(F.col("label") == F.col("verdict"))
     return settled(
-        _matches(examples, _proposed_rules(examples, n_examples, min_support, min_confidence))
+        _matches(examples, _proposed_rules(examples, n_examples, min_support, min_confidence, basket_tokens))
         .groupBy("tokens", "verdict")
         .agg((n_right / n_examples).alias("support"), (n_right / F.count("*")).alias("confidence"))
         .where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
