@@ -5,6 +5,8 @@ data folder. All but the last return the columns that they were given, whatever
 empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from voxtriage.llm.pieces import Vocabulary, encode_texts
 from voxtriage.llm.queries import table
 from voxtriage.llm.simhash import drop_near_duplicates
 from voxtriage.llm.substrings import remove_repeats
-from voxtriage.runtime import staged
+from voxtriage.runtime import session_builder, staged
 
 # Low enough for a short text that several learned languages share, and far above what an unlearned language gets.
 MIN_LANGUAGE_SCORE = 0.2
@@ -78,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args(arguments)
+    run(session_builder().appName("corpus pipeline").getOrCreate(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
