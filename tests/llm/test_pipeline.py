@@ -58,7 +58,8 @@ def test_a_stage_takes_an_empty_table_and_a_row_of_nulls(spark, data_dir, name,
     assert [set(row) for row in kept] == ([] if name == "language_id" else [{None}])
 
 
-def test_the_whole_run_keeps_most_of_the_corpus_and_no_copy(spark, tiny_dir):
-    found = corpus_pipeline.run(spark, tiny_dir).collect()
+def test_the_whole_run_keeps_most_of_the_corpus_and_no_copy(spark, tiny_dir, tmp_path):
+    corpus_pipeline.main([tiny_dir, str(tmp_path / "tokens")])
+    found = spark.read.parquet(str(tmp_path / "tokens")).collect()
     assert 0.8 < len(found) / queries.table(spark, tiny_dir, "documents").count() < 1
     assert len({tuple(row.token_ids) for row in found}) == len(found)
