@@ -1,17 +1,16 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import DataFrame
 
 from voxtriage.errors import InvalidInput
 from voxtriage.operators.patients import diagnosed_patients, diagnoses
-from voxtriage.operators.serving import valid_requests
 from voxtriage.plans.preprocess import validation_patients
 from voxtriage.queries import evaluation, folder, requests, selection, trial, uploads
 from voxtriage.runtime import CHECKPOINT_SETTING, materialize, shared_folder
-from voxtriage.study import MODEL_NAMES
 
 
 @pytest.fixture
@@ -50,8 +49,12 @@ def test_scaling_averages_the_recordings_once(spark, odd_dir, plan_of):
     assert "ReusedExchange" in plan_of(scaled)
 
 
-def test_request_bodies_are_parsed_once_and_never_shuffled(spark, small_dir, plan_of):
-    plan = plan_of(valid_requests(folder.table(spark, small_dir, "predict_requests"), ["ppe"], MODEL_NAMES).rows)
+def test_a_log_that_fills_the_cores_is_parsed_once_and_its_bodies_are_not_shuffled(spark, odd_dir, tmp_path, plan_of):
+    log = folder.table(spark, odd_dir, "predict_requests").repartition(spark.sparkContext.defaultParallelism)
+    log.write.parquet(str(tmp_path / "predict_requests.parquet"))
+    for name in ("feature_list", "saved_models"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path)
+    plan = plan_of(requests.validate_requests(spark, str(tmp_path)))
     after_shuffle, _ = plan.split("Exchange")
     assert "body" not in after_shuffle
     assert plan.count("from_json(StructField(model") == 1
@@ -81,9 +84,10 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch, master):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(InvalidInput, match=CHECKPOINT_SETTING):
         shared_folder(spark)
