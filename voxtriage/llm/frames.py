@@ -23,8 +23,13 @@ SLICE_BYTES = 2 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def version_of(id_col: str, text_col: str) -> Column:
+    """A hash that tells the texts under one id apart. Any number of rows may lack an id, so theirs is the longer."""
+    return F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.hash(text_col))
+
+
 def row_key(id_col: str, text_col: str) -> list[Column]:
-    return [F.col(id_col).alias("doc"), F.hash(text_col).alias("version")]
+    return [F.col(id_col).alias("doc"), version_of(id_col, text_col).alias("version")]
 
 
 def unused_name() -> str:
@@ -45,7 +50,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, id_col: str, text_col: s
     same_row = found["doc"].eqNullSafe(F.col(id_col)) & (found["version"] == F.col(version))
     # Hashing ahead of the join keeps the text out of the shuffle unless the caller goes on to use it.
     return (
-        docs.withColumn(version, F.hash(text_col))
+        docs.withColumn(version, version_of(id_col, text_col))
         .join(findings.select(F.struct("*").alias(name)), same_row, "left")
         .withColumns({field: found[field] for field in findings.columns if field not in ROW_KEY})
         .drop(name, version)
