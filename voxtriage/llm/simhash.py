@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
 from voxtriage.llm.components import connected_components, local_stars
-from voxtriage.llm.frames import ROW_KEY, row_key, settled, text_udf, unused_name, with_findings
+from voxtriage.llm.frames import ROW_KEY, row_key, settled, text_udf, unused_name, version_of, with_findings
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -141,12 +141,18 @@ def near_links(
     )
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
-    """Per ``ROW_KEY``, the fingerprint ``bits`` and the key of the group's ``first`` row."""
-    if shingle_words < 1 or not 0 <= max_distance <= _LARGEST_RADIUS:
-        raise InvalidInput(f"Shingles need a word, and the distance must be from 0 to {_LARGEST_RADIUS} bits.")
+def _fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
+    """Per ``ROW_KEY``, the fingerprint ``bits`` and the ``count`` of rows."""
+    if shingle_words < 1:
+        raise InvalidInput("A shingle has at least one word.")
     bits = text_udf("bigint", lambda text: _fingerprint(text, shingle_words))(F.col(text_col).cast("binary"))
-    rows = settled(docs.select(*row_key(id_col, text_col), bits.alias("bits")).dropDuplicates(ROW_KEY))
+    return settled(docs.select(*row_key(id_col, text_col), bits.alias("bits")).groupBy(*ROW_KEY, "bits").count())
+
+
+def _with_first_of_group(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Add the key of the ``first`` row that links lead to."""
+    if not 0 <= max_distance <= _LARGEST_RADIUS:
+        raise InvalidInput(f"The distance must be from 0 to {_LARGEST_RADIUS} bits.")
     first = F.min(F.struct(F.col("doc").isNull().alias("lacks_id"), *ROW_KEY))
     distinct = settled(rows.groupBy("bits").agg(first.alias("first")))
     roots = connected_components(near_links(distinct.select("bits"), max_distance)).toDF("bits", "root")
@@ -172,7 +178,7 @@ def group_near_duplicates(
     Each row is judged by its own text, so repeated rows agree. Rows without an id link too, and a group without any id
     has a null ``component_id``. An empty table gives no rows; columns named like the added ones are replaced.
     """
-    found = _groups(docs, shingle_words, max_distance, id_col, text_col).select(
+    found = _with_first_of_group(_fingerprints(docs, shingle_words, id_col, text_col), max_distance).select(
         *ROW_KEY, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.doc").alias("component_id")
     )
     return with_findings(docs, found, id_col, text_col)
@@ -187,9 +193,12 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Keep one row of each group of ``group_near_duplicates``: that with the smallest id, nulls last, and only once."""
-    keep = unused_name()
+    mark, rows = unused_name(), _fingerprints(docs, shingle_words, id_col, text_col)
     is_first = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("version") == F.col("first.version"))
-    groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
-    kept = with_findings(docs, groups.select(*ROW_KEY, is_first.alias(keep)), id_col, text_col).where(F.col(keep))
-    copy_no = F.row_number().over(Window.partitionBy(id_col, F.hash(text_col)).orderBy(keep))
-    return kept.withColumn(keep, copy_no).where(F.col(keep) == 1).drop(keep)
+    later = settled(_with_first_of_group(rows, max_distance).where(~is_first).select(*ROW_KEY, F.lit(1).alias(mark)))
+    kept = with_findings(docs, later, id_col, text_col).where(F.col(mark).isNull())
+    # Only a table with repeated rows pays for another shuffle of its texts.
+    if not rows.where(F.col("count") > 1).isEmpty():
+        copy_no = F.row_number().over(Window.partitionBy(id_col, version_of(id_col, text_col)).orderBy(mark))
+        kept = kept.withColumn(mark, copy_no).where(F.col(mark) == 1)
+    return kept.drop(mark)
