@@ -21,15 +21,15 @@ def automata(spark):
 
 
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=60))
-def test_phrases_are_the_longest_substrings_of_the_reference(reference, text):
+def test_phrases_are_the_longest_substrings_of_the_specimen(specimen, text):
     expected, rest = 0, text
     while rest:
-        longest = max(length for length in range(len(rest) + 1) if rest[:length] in reference)
+        longest = max(length for length in range(len(rest) + 1) if rest[:length] in specimen)
         expected, rest = expected + 1, rest[max(longest, 1) :]
-    moves, targets = (np.array(part, np.int32) for part in suffix_automaton(reference.encode()))
-    assert len(moves) <= 3 * len(reference)
+    moves, targets = (np.array(part, np.int32) for part in suffix_automaton(specimen.encode()))
+    assert len(moves) <= 3 * len(specimen)
     segment = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert CrossParser(Automaton("x", len(reference), moves, targets)).count_phrases(segment) == [expected]
+    assert CrossParser(Automaton("x", len(specimen), moves, targets)).count_phrases(segment) == [expected]
 
 
 def test_odd_rows(spark, automata):
@@ -66,7 +66,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_the_model_has_a_size_bound(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_TOTAL_BYTES", 3000)
-    assert [automaton.reference_bytes for automaton in fit_languages(_labelled(spark, LABELLED))] == [1000] * 3
+    assert [automaton.specimen_bytes for automaton in fit_languages(_labelled(spark, LABELLED))] == [1000] * 3
     monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
     with pytest.raises(InvalidInput, match="3 values"):
         fit_languages(_labelled(spark, LABELLED))

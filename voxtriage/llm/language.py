@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language has a reference text and its suffix automaton, which accepts exactly the reference's substrings. A text is
+Each language has a specimen text and its suffix automaton, which accepts exactly the specimen's substrings. A text is
 cut greedily into the longest phrases that the automaton accepts. Naming a phrase takes as many bits as pointing into
-the reference, which makes references of different sizes comparable, and the language that needs the fewest bits wins.
+the specimen, which makes specimens of different sizes comparable, and the language that needs the fewest bits wins.
 """
 
 import math
@@ -20,7 +20,7 @@ from voxtriage.llm.sampling import lowest_draws, uniform_draw
 
 UNDETERMINED = "und"
 
-# All references together. An automaton has under three moves per byte, so a model is smaller than 100 MB.
+# All specimens together. An automaton has under three moves per byte, so a model is smaller than 100 MB.
 MAX_TOTAL_BYTES = 4 << 20
 MAX_LANGUAGES = 1024
 
@@ -39,7 +39,7 @@ class Automaton:
     """A suffix automaton. A state is a multiple of 256, and ``state + byte`` in ``moves`` leads to that target."""
 
     language: str
-    reference_bytes: int
+    specimen_bytes: int
     moves: np.ndarray
     targets: np.ndarray
 
@@ -49,7 +49,7 @@ def _normalised(text: str) -> bytes:
     return b" %s " % b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
 
 
-def suffix_automaton(reference: bytes) -> tuple[list[int], list[int]]:
+def suffix_automaton(specimen: bytes) -> tuple[list[int], list[int]]:
     """The moves and targets of the smallest automaton that accepts all substrings (Blumer et al., 1985)."""
     moves, link, length, last = [{}], [-1], [0], 0
 
@@ -59,7 +59,7 @@ def suffix_automaton(reference: bytes) -> tuple[list[int], list[int]]:
         length.append(own_length)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in specimen:
         state, last = last, add_state({}, 0, length[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last
@@ -85,7 +85,7 @@ class CrossParser:
         self.moves = pd.Index(automaton.moves)
         self.targets = np.append(automaton.targets, np.int32(_NO_PHRASE))
         self.openings = self.targets[self.moves.get_indexer(np.arange(256, dtype=np.int32))]
-        self.phrase_bits = math.log2(automaton.reference_bytes) + _LENGTH_BITS
+        self.phrase_bits = math.log2(automaton.specimen_bytes) + _LENGTH_BITS
 
     def count_phrases(self, segments: np.ndarray) -> np.ndarray:
         states = np.full(segments.shape[1], _NO_PHRASE, np.int32)
@@ -97,7 +97,7 @@ class CrossParser:
         return phrases
 
     def count_bits(self, segments: np.ndarray) -> np.ndarray:
-        """A byte that the reference lacks is a phrase of its own, and has to be spelled out as well."""
+        """A byte that the specimen lacks is a phrase of its own, and has to be spelled out as well."""
         is_foreign = (self.openings == _NO_PHRASE) & (np.arange(256) > 0)
         return self.count_phrases(segments) * self.phrase_bits + 8 * is_foreign[segments].sum(axis=0)
 
@@ -125,19 +125,19 @@ def _identify(texts: list[str | None], parsers: dict[str, CrossParser]) -> list[
 def fit_languages(
     labelled: DataFrame,
     max_training_rows: int = 512,
-    reference_bytes: int = 128 << 10,
+    specimen_bytes: int = 128 << 10,
     *,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> list[Automaton]:
     """Build one automaton per language, from up to ``max_training_rows`` of its distinct texts.
 
-    Texts are drawn by their hash, and so are the passages of them that fill the ``reference_bytes``; neither copies nor
+    Texts are drawn by their hash, and so are the passages of them that fill the ``specimen_bytes``; neither copies nor
     row order nor one very long text sway the model. With many languages each gets an equal share of
     ``MAX_TOTAL_BYTES``. Rows without a language or without a letter are skipped, and no rows give no automata.
     """
-    if max_training_rows < 1 or reference_bytes < 1:
-        raise InvalidInput("A language needs at least one training row and one reference byte.")
+    if max_training_rows < 1 or specimen_bytes < 1:
+        raise InvalidInput("A language needs at least one training row and one specimen byte.")
     texts = (
         labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -148,7 +148,7 @@ def fit_languages(
     n_languages = cutoffs.count()
     if n_languages > MAX_LANGUAGES:
         raise InvalidInput(f"Column {lang_col} has {n_languages} values; at most {MAX_LANGUAGES} can be learned.")
-    n_bytes = min(reference_bytes, MAX_TOTAL_BYTES // max(n_languages, 1))
+    n_bytes = min(specimen_bytes, MAX_TOTAL_BYTES // max(n_languages, 1))
     cut_up = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     passages = settled(
         texts.join(F.broadcast(cutoffs), "lang")
@@ -159,8 +159,8 @@ def fit_languages(
     )
 
     def build(text: str) -> tuple:
-        reference = _normalised(text)[:n_bytes]
-        return len(reference), *suffix_automaton(reference)
+        specimen = _normalised(text)[:n_bytes]
+        return len(specimen), *suffix_automaton(specimen)
 
     built = (
         lowest_draws(passages, max(max_training_rows, n_bytes // PASSAGE_CHARS), ["lang"])
