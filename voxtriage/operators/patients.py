@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from voxtriage.errors import InvalidInput
-from voxtriage.functions.columns import finite, packed, sql_array
+from voxtriage.functions.columns import evaluated_once, finite, packed, sql_array
 from voxtriage.operators.blocks import fold_columns
 from voxtriage.operators.matrix import FeatureMatrix, require_columns
 
 # Three running values per column keep a block's aggregate within the hundred fields of generated code.
 BLOCK_WIDTH = 31
 
-# A sum of n values can be off by n roundings. Where that is all that separates the mean from the maximum, the maximum
-# is taken, so that the mean of equal values is exactly that value however many there are.
-MEAN = "if(max({0}) - avg({0}) <= count(1) * 1.2e-16 * abs(max({0})), max({0}), avg({0}))"
+# The most by which one addition of doubles is off, relative to its result.
+ROUNDING_ERROR = 1.2e-16
 
 
 def numeric_columns(table: DataFrame) -> list[str]:
@@ -45,11 +44,11 @@ def measured_columns(recordings: DataFrame) -> list[str]:
 
 
 def aggregate_blocks(
-    recordings: DataFrame, columns: Sequence[str], width: int = BLOCK_WIDTH, **aggregates: str
+    recordings: DataFrame, columns: Sequence[str], width: int = BLOCK_WIDTH, **functions: str
 ) -> DataFrame:
-    """Per patient and block: the mean class, ``n_recordings`` and one array per named SQL aggregate of column {0}."""
+    """Per patient and block: the mean class, ``n_recordings`` and one array per named SQL aggregate function."""
     width = min(len(columns), width)
-    arrays = [sql_array(sql.format(f"c{i}") for i in range(width)).alias(name) for name, sql in aggregates.items()]
+    arrays = [sql_array(f"{function}(c{i})" for i in range(width)).alias(name) for name, function in functions.items()]
     return (
         fold_columns(recordings, ["id", "class"], columns, width)
         .where("id is not null")
@@ -58,6 +57,20 @@ def aggregate_blocks(
     )
 
 
+def exact_mean_blocks(recordings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``aggregate_blocks`` with the means as ``values``, where the mean of equal values is exactly that value.
+
+    A sum of n values can be off by n roundings, which would make a constant feature vary between patients. Where no
+    more than that separates a mean from the maximum, the maximum is taken.
+    """
+
+    def corrected(mean: Column, high: Column) -> Column:
+        return F.when(high - mean <= F.col("n_recordings") * ROUNDING_ERROR * F.abs(high), high).otherwise(mean)
+
+    blocks = aggregate_blocks(recordings, columns, values="avg", highs="max")
+    return blocks.withColumn("values", evaluated_once(F.zip_with("values", "highs", corrected))).drop("highs")
+
+
 def join_blocks(blocks: DataFrame, n_columns: int) -> DataFrame:
     """Put the blocks of each patient together again, into one row with arrays of ``n_columns`` entries."""
     if n_columns <= BLOCK_WIDTH:
@@ -81,7 +94,7 @@ def _with_clear_class(patients: DataFrame) -> DataFrame:
 
 def all_patients(recordings: DataFrame, features: Sequence[str]) -> FeatureMatrix:
     """The feature means of every patient. ``class`` is the mean class: a fraction if diagnoses conflict."""
-    means = join_blocks(aggregate_blocks(recordings, features, values=MEAN), len(features))
+    means = join_blocks(exact_mean_blocks(recordings, features), len(features))
     return FeatureMatrix(means.drop("n_recordings"), features)
 
 
@@ -94,7 +107,7 @@ def diagnosed_patients(recordings: DataFrame, features: Sequence[str] | None = N
 def diagnosed_cells(recordings: DataFrame, features: Sequence[str]) -> DataFrame:
     """The means of ``diagnosed_patients`` as (id, class, pos, value), without the shuffle that joins blocks."""
     return (
-        _with_clear_class(aggregate_blocks(recordings, features, values=MEAN))
+        _with_clear_class(exact_mean_blocks(recordings, features))
         .select("id", "class", "first_pos", F.posexplode_outer("values").alias("shift", "value"))
         .selectExpr("id", "class", "first_pos + shift as pos", "value")
         .where(F.col("pos") < len(features))
@@ -152,7 +165,7 @@ def intake_summary(recordings: DataFrame) -> DataFrame:
 
 def mean_blocks(recordings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The aggregation behind ``patient_table``, on its own so that a stream can keep it as its state."""
-    return aggregate_blocks(recordings, columns, values="avg({0})", _counts="count({0})")
+    return aggregate_blocks(recordings, columns, values="avg", _counts="count")
 
 
 def patient_table(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
