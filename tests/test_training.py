@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tests import by_hand
 from tests.odd_study import LISTED, altered
 from voxtriage.errors import InvalidInput
-from voxtriage.models.ensembles import fit_boosting, fit_forest, oversampled
+from voxtriage.models.ensembles import FOREST_DEPTH, fit_boosting, fit_forest, oversampled
 from voxtriage.models.logistic import fit_logistic
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.operators.scoring import score
@@ -141,8 +141,12 @@ def noisy_patients(spark) -> FeatureMatrix:
 
 def test_a_forest_on_many_rows_grows_to_pure_leaves(spark, noisy_patients):
     nodes = ready_to_score(spark, fit_forest(oversampled(noisy_patients), n_trees=1)).nodes
-    is_leaf = nodes.feature < 0
-    assert np.isin(nodes.value[is_leaf], [0, 1]).mean() > 0.95 and nodes.cover[is_leaf].min() == 1
+    depth = np.zeros(len(nodes.tree))
+    for split in np.flatnonzero(nodes.feature >= 0):
+        depth[[nodes.left[split], nodes.right[split]]] = depth[split] + 1
+    # Spark ML stops at its greatest depth, and joins the leaves there into one if they predict the same.
+    grown_out = (nodes.feature < 0) & (depth < FOREST_DEPTH - 3)
+    assert grown_out.sum() > 300 and set(nodes.value[grown_out]) == {0, 1} and nodes.cover[grown_out].min() == 1
 
 
 @pytest.mark.parametrize("n_patients, class_sizes", [(1001, (500, 501)), (8000, (3000, 5000))])
