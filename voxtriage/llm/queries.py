@@ -13,7 +13,7 @@ from voxtriage.llm.simhash import group_near_duplicates
 from voxtriage.llm.substrings import remove_repeats
 from voxtriage.llm.toxicity import fit_toxicity, score_toxicity
 from voxtriage.llm.urls import ALLOW, BLOCK, LIST_SCHEMA, judge_urls
-from voxtriage.llm.words import ASCII_NON_ALPHANUMERIC, WHITESPACE, words_of
+from voxtriage.llm.words import ASCII_NON_ALPHANUMERIC, words_of
 from voxtriage.runtime import small_frame
 
 N_SHARDS = 40
@@ -39,12 +39,12 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word repeats of earlier documents, and a digest of those it keeps."""
-    cut = remove_repeats(table(spark, data_dir, "documents")).withColumn("kept", words_of("text", WHITESPACE))
+    # Single spaces, by far the most gaps, are left alone instead of being replaced by themselves.
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
+    cut, kept = remove_repeats(table(spark, data_dir, "documents")).withColumn("kept", single_spaced), F.col("kept")
+    n_kept = F.octet_length(kept) - F.octet_length(F.replace(kept, F.lit(" "))) + (kept != "").cast("int")
     return cut.select(
-        "doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
-        "n_removed",
-        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+        "doc_id", (n_kept + F.col("n_removed")).alias("n_words"), "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )
 
 

@@ -11,12 +11,12 @@ Texts are joined in blocks, so no row grows with a document, and a much-copied p
 """
 
 import hashlib
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
@@ -29,7 +29,18 @@ BLOCK_WORDS = 128
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _OWN_BLOCK = [*ROW_KEY, "block"]
 _SOURCE_BLOCK = ["source_id", "source_version", "source_block"]
-_EXTENSION = "matches array<struct<start: int, stop: int>>, open array<struct<start: int, digest: binary>>"
+_EXTENSION = "matches array<struct<start: int, stop: int>>, open array<struct<digest: binary, starts: array<int>>>"
+
+# A word's hash is the sum of a random number for each two neighbouring bytes, the spaces around it included. That needs
+# no Python object per word, and a collision only makes a seed that fails to extend.
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_PAIR_HASHES = np.random.PCG64(0).random_raw(1 << 16) * (np.arange(1 << 16) != int.from_bytes(b"  ", "little"))
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    spaced = np.frombuffer(b" %s " % text.translate(_TO_SPACES), np.uint8)
+    pairs, in_word = np.ndarray(len(spaced) - 1, "<u2", spaced, strides=1), spaced != ord(" ")
+    return np.add.reduceat(_PAIR_HASHES.take(pairs), np.flatnonzero(in_word[1:] > in_word[:-1]))
 
 
 @dataclass(frozen=True)
@@ -45,13 +56,15 @@ class _Matcher:
 
     def anchors(self, text: bytes) -> tuple:
         """The hashes and positions of the anchors: in each window, the run with the lowest hash."""
-        words = text.split()
-        if len(words) < self.window:
+        hashes = _word_hashes(text)
+        n_windows = len(hashes) - self.window + 1
+        if n_windows < 1:
             return [], []
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         runs = np.convolve(hashes, _ODD_MULTIPLIER ** np.arange(self.window - self.reach, dtype=np.uint64), "valid")
-        lowest = sliding_window_view(runs, self.reach + 1).argmin(axis=1)
-        positions = np.flatnonzero(np.bincount(lowest + np.arange(len(lowest))))
+        # With the position in the lower half, a minimum tells where it is, and the first of equals wins.
+        ranks = runs << 32 | np.arange(len(runs), dtype=np.uint64)
+        lowest = reduce(np.minimum, (ranks[skip : skip + n_windows] for skip in range(self.reach + 1)))
+        positions = np.flatnonzero(np.bincount(lowest.astype(np.uint32)) > 0)
         return runs[positions].view(np.int64), positions.astype(np.int32)
 
     def blocks(self, text: bytes) -> list[bytes]:
@@ -62,60 +75,74 @@ class _Matcher:
             for start in range(0, len(words), BLOCK_WORDS)
         ]
 
-    def extend(self, own: bytes, source: bytes, seeds: list[int], shift: int) -> tuple:
-        """Extend seeds that lie ``shift`` words later in the source: the long matches, and the windows left open."""
-        words, others = own.split(), source.split()
-        origin = max(seeds[0] - self.reach, 0)
-        offset = origin + shift - max(seeds[0] + shift - self.reach, 0)
-        low, high = max(-offset, 0), min(len(words), len(others) - offset)
-        matches, open_starts, left, right = [], set(), 0, 0
-        for seed in (position - origin for position in seeds):
-            if seed >= right:
-                left = right = seed
+    def extend(self, own: bytes, source: bytes, seeds: list[int], origin: int, source_origin: int) -> tuple:
+        """Extend seeds over two stretches that begin at the origins: the long matches, and the windows left open."""
+        words, others, window, reach = own.split(), source.split(), self.window, self.reach
+        matches, open_starts, alignment, left, right = [], set(), None, 0, 0
+        for position, source_position in (divmod(seed, 1 << 32) for seed in seeds):
+            seed = position - origin
+            offset = source_position - source_origin - seed
+            if seed >= right or offset != alignment:
+                alignment, left, right = offset, seed, seed
+                low, high = max(-offset, 0), min(len(words), len(others) - offset)
                 while left > low and words[left - 1] == others[left - 1 + offset]:
                     left -= 1
                 while right < high and words[right] == others[right + offset]:
                     right += 1
-                if right - left >= self.window:
+                if right - left >= window:
                     matches.append((origin + left, origin + right))
-            around = range(max(seed - self.reach, 0), min(seed, len(words) - self.window) + 1)
-            open_starts.update(start for start in around if not left <= start <= right - self.window)
-        return matches, [(origin + start, _digest(words[start : start + self.window])) for start in open_starts]
+            if seed - reach < left or seed + window > right:
+                around = range(max(seed - reach, 0), min(seed, len(words) - window) + 1)
+                open_starts.update([start for start in around if not left <= start <= right - window])
+        open_windows = defaultdict(list)
+        for start in open_starts:
+            open_windows[b" ".join(words[start : start + window])].append(origin + start)
+        digests = (hashlib.blake2b(text, digest_size=16).digest() for text in open_windows)
+        return _merged(matches), list(zip(digests, open_windows.values()))
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged = []
+    for start, stop in sorted(spans):
+        if not merged or start > merged[-1][1]:
+            merged.append((start, stop))
+        elif stop > merged[-1][1]:
+            merged[-1] = (merged[-1][0], stop)
+    return merged
 
 
-def _digest(words: list[bytes]) -> bytes:
-    return hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+def _packed(upper: str, lower: str) -> Column:
+    """Two integers as one, which keeps them together and is much cheaper to aggregate than a struct."""
+    return F.shiftleft(F.col(upper).cast("long"), 32) + F.col(lower)
 
 
 def _seed_chains(texts: DataFrame, matcher: _Matcher) -> DataFrame:
-    """Seeds, gathered by the two blocks that they join and by their alignment; at most ``BLOCK_WORDS`` to a row."""
+    """Seeds, gathered by the two blocks that they join; at most ``BLOCK_WORDS`` to a row."""
     anchors_of = text_udf("hashes array<bigint>, positions array<int>", matcher.anchors)
     anchors = (
         texts.select(*ROW_KEY, anchors_of("text").alias("found"))
         .select(*ROW_KEY, "found.positions", F.posexplode("found.hashes").alias("nth", "anchor"))
         .select(*ROW_KEY, "anchor", F.col("positions")[F.col("nth")].alias("position"))
     )
-    # Version and position travel as one number, which keeps them together and the aggregate in generated code.
-    place = F.shiftleft(F.col("version").cast("long"), 32) + F.col("position")
+    place = _packed("version", "position")
     firsts = settled(
         anchors.groupBy("anchor")
         .agg(F.min("doc").alias("source_id"), F.max("doc").alias("last_id"), F.min_by(place, "doc").alias("place"))
         .where(F.col("source_id") < F.col("last_id"))
         .drop("last_id")
     )
-    source_position = F.pmod("place", F.lit(1 << 32)).cast("int")
     return settled(
         anchors.join(firsts, "anchor")
         .where((F.col("doc") != F.col("source_id")) | (place != F.col("place")))
+        .withColumn("source_position", F.pmod("place", F.lit(1 << 32)).cast("int"))
         .groupBy(
             *ROW_KEY,
             (F.col("position") / BLOCK_WORDS).cast("int").alias("block"),
             "source_id",
-            F.shiftright("place", 32).cast("int").alias("source_version"),
-            (source_position / BLOCK_WORDS).cast("int").alias("source_block"),
-            (source_position - F.col("position")).alias("shift"),
+            F.shiftright("place", 32).alias("source_version"),
+            (F.col("source_position") / BLOCK_WORDS).cast("int").alias("source_block"),
         )
-        .agg(F.sort_array(F.collect_set("position")).alias("seeds"))
+        .agg(F.sort_array(F.collect_set(_packed("position", "source_position"))).alias("seeds"))
     )
 
 
@@ -128,19 +155,20 @@ def _extended(chains: DataFrame, texts: DataFrame, matcher: _Matcher) -> DataFra
         .distinct()
     )
 
-    def with_stretch(rows: DataFrame, name: str, block_key: list[str], shift) -> DataFrame:
-        origin = F.greatest(F.col(block_key[-1]) * BLOCK_WORDS - matcher.reach, F.lit(0))
-        start = F.greatest(F.array_min("seeds") + shift - matcher.reach - origin, F.lit(0))
-        stop = F.array_max("seeds") + shift + matcher.window - origin
+    def with_stretch(rows: DataFrame, name: str, block_key: list[str], bits_below: int) -> DataFrame:
+        positions = F.transform("seeds", lambda seed: (F.shiftright(seed, bits_below) % (1 << 32)).cast("int"))
+        start = F.greatest(F.array_min(positions) - matcher.reach, F.lit(0))
+        stop = F.array_max(positions) + matcher.window
+        block_start = F.greatest(F.col(block_key[-1]) * BLOCK_WORDS - matcher.reach, F.lit(0))
         before, through = (
             F.call_function("substring_index", F.col("words").cast("string"), F.lit(" "), n_words).cast("binary")
-            for n_words in (start, stop)
+            for n_words in (start - block_start, stop - block_start)
         )
-        joined = rows.join(blocks.toDF(*block_key, "words"), block_key)
-        return joined.withColumn(name, F.substr(through, F.length(before) + 1)).drop("words")
+        stretch = {name: F.substr(through, F.length(before) + 1), f"{name}_origin": start}
+        return rows.join(blocks.toDF(*block_key, "words"), block_key).withColumns(stretch).drop("words")
 
-    paired = with_stretch(with_stretch(chains, "own", _OWN_BLOCK, 0), "source", _SOURCE_BLOCK, F.col("shift"))
-    extension = text_udf(_EXTENSION, matcher.extend)("own", "source", "seeds", "shift")
+    paired = with_stretch(with_stretch(chains, "own", _OWN_BLOCK, 32), "source", _SOURCE_BLOCK, 0)
+    extension = text_udf(_EXTENSION, matcher.extend)("own", "source", "seeds", "own_origin", "source_origin")
     return settled(
         paired.select(*ROW_KEY, "source_id", extension.alias("found")).select(*ROW_KEY, "source_id", "found.*")
     )
@@ -158,7 +186,8 @@ def _repeats(extended: DataFrame, window: int) -> DataFrame:
     return matches.unionByName(
         windows.join(firsts, "digest")
         .where(F.col("source_id") < F.col("doc"))
-        .select(*ROW_KEY, "source_id", "start", (F.col("start") + window).alias("stop"))
+        .select(*ROW_KEY, "source_id", F.explode("starts").alias("start"))
+        .withColumn("stop", F.col("start") + window)
     )
 
 
