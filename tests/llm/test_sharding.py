@@ -46,12 +46,20 @@ def test_odd_rows(spark, n_shards):
 
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     docs = spark.range(500).selectExpr("id as doc_id", "repeat('x', int(id)) as text")
-    write_shards(assign_shards(docs, 3), str(tmp_path / "shards"))
+    write_shards(docs, str(tmp_path / "shards"), 3)
     written = [pq.read_table(sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))) for shard in range(3)]
     assert all(shard["slot"].to_pylist() == list(range(len(shard))) for shard in written)
     assert sorted(doc_id for shard in written for doc_id in shard["doc_id"].to_pylist()) == list(range(500))
 
 
+def test_one_shuffle_leaves_the_records_in_order_and_in_even_partitions(spark, capsys):
+    assigned = assign_shards(spark.range(4000).selectExpr("id as doc_id", "string(id) as text"), 3)
+    assigned.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    found = assigned.selectExpr("shard", "slot", "spark_partition_id() as task").collect()
+    assert found == sorted(found) and max(Counter(row.task for row in found).values()) < 550
+
+
 def test_an_empty_table_and_no_shards(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
     with pytest.raises(InvalidInput):

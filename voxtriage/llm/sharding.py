@@ -8,6 +8,7 @@ collected, and their number depends on the number of shards, not of records.
 
 import json
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -106,25 +107,36 @@ def assign_shards(
     sort_key = F.concat(*[F.lpad(F.hex(F.xxhash64(name)), _TEXT_DIGITS, "0") for name in (text_col, id_col)])
     splitters, loads = _ranges(settled(docs.select(sort_key.alias("key"), size.alias("size"))), n_shards / tolerance)
 
-    total, before, shards, first_slots, n_slots = sum(load.n_bytes for load in loads), 0, {}, {}, Counter()
+    total = sum(load.n_bytes for load in loads)
+
+    def dealt_into(n_runs: int) -> dict[int, int]:
+        """Each range goes to that of so many equal shares of the bytes in which its middle lies."""
+        ends = accumulate(load.n_bytes for load in loads)
+        return {load.range: (2 * end - load.n_bytes) * n_runs // (2 * total) for load, end in zip(loads, ends)}
+
+    shards, first_slots, n_slots = dealt_into(n_shards), {}, Counter()
     for load in loads:
-        shard = shards[load.range] = (2 * before + load.n_bytes) * n_shards // (2 * total)
-        first_slots[load.range] = n_slots[shard]
-        n_slots[shard] += load.n_rows
-        before += load.n_bytes
+        first_slots[load.range] = n_slots[shards[load.range]]
+        n_slots[shards[load.range]] += load.n_rows
 
-    key, range_no = unused_name(), unused_name()
-    within_range = F.row_number().over(Window.partitionBy(range_no).orderBy(key)) - 1
+    key, range_no, task = unused_name(), unused_name(), unused_name()
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    within_range = F.row_number().over(Window.partitionBy(task, range_no).orderBy(key)) - 1
     return (
         docs.withColumns({key: sort_key, "size": size})
         .withColumn(range_no, _range_of(F.col(key), splitters))
+        .withColumn(task, _per_range(dealt_into(n_tasks), F.col(range_no)).cast("int"))
+        .repartitionById(n_tasks, F.col(task))
         .withColumn("shard", _per_range(shards, F.col(range_no)).cast("int"))
         .withColumn("slot", _per_range(first_slots, F.col(range_no)) + within_range)
-        .drop(key, range_no)
+        .drop(key, range_no, task)
     )
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder: ``shard=<n>`` holds Parquet files in slot order."""
-    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+def write_shards(docs: DataFrame, path: str, n_shards: int, **options) -> None:
+    """Write the result of ``assign_shards`` to a new folder: ``shard=<n>`` holds Parquet files in slot order.
+
+    The records are already partitioned by range, so they are shuffled only once.
+    """
+    in_order = assign_shards(docs, n_shards, **options).sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
