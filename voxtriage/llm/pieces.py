@@ -6,20 +6,24 @@ gives out ids as soon as all of those paths pass through one boundary.
 A unigram model scores a path by its pieces' log-probabilities. A BPE model has merge ranks instead, and maximising them
 would give other ids than the ones that language models were trained on. There a step is allowed only if merging the two
 neighbouring pieces' characters gives those two pieces back. Exactly one path is made of such steps, that of BPE itself.
+
+All paths meet between words, so a task searches each distinct word of a batch once. It takes them in alphabetical
+order, and resumes the search where a word departs from the one before.
 """
 
 import math
 import os
 import re
 from array import array
-from collections import deque
-from collections.abc import Iterable, Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator, MutableSequence, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import count, islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +34,18 @@ from voxtriage.llm.frames import sliced_udf, text_udf, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# How many words, pairs of pieces and lattice columns a task remembers, each.
+# How many pairs of pieces and lattice columns a task remembers, each, and how much text it encodes at once.
 CACHE_ENTRIES = 1 << 18
+BATCH_BYTES = 32 << 20
 
 _SPACE = "▁"
 _UNKNOWN_TEXT = " ⁇ ".encode()
+_UNKNOWN_SCORE = -1000.0
 
-# A path is a list of its score, the boundary at which it ends, its last piece and the path before that piece.
-_SCORE, _END, _PIECE, _BEFORE = range(4)
+# A path is a list of its score, the boundary at which it ends, the characters before it that may yet grow into a piece,
+# its last piece, that piece's packed ids and the path before that piece.
+_SCORE, _END, _RECENT, _PIECE, _IDS, _BEFORE = range(6)
+_START = (0.0, 0, "", "", b"", None)
 
 
 @dataclass(frozen=True)
@@ -47,7 +55,7 @@ class Vocabulary:
     model: bytes
     ids: dict[str, int]
     scores: dict[str, float]
-    surfaces: dict[int, bytes]
+    surfaces: pa.BinaryArray
     byte_ids: list[int]
     unknown_id: int
     is_bpe: bool
@@ -62,7 +70,7 @@ class Vocabulary:
             raise ArtifactMissing(f"No SentencePiece model at {file}. Pass its path, or set TOKENIZER_DIR.")
         content = file.read_bytes()
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        ids, byte_ids, surfaces = {}, [], {}
+        ids, byte_ids, surfaces = {}, [], [_UNKNOWN_TEXT] * len(model)
         for number in range(len(model)):
             piece = model.id_to_piece(number)
             if model.is_byte(number):
@@ -78,21 +86,28 @@ class Vocabulary:
             content,
             ids,
             scores,
-            surfaces,
-            byte_ids=sorted(byte_ids, key=surfaces.get),
+            pa.array(surfaces),
+            byte_ids=sorted(byte_ids, key=surfaces.__getitem__),
             unknown_id=model.unk_id(),
             is_bpe=all(score.is_integer() for score in scores.values()),
             adds_space=model.normalize("a").startswith(_SPACE),
             word_pattern=_word_pattern(list(ids)),
         )
 
-    def decode(self, ids: Iterable[int | None] | None) -> str | None:
+    def decode(self, ids: Sequence[int | None] | None) -> str | None:
         if ids is None:
             return None
-        text = b"".join([self.surfaces.get(number, _UNKNOWN_TEXT) for number in ids]).decode(errors="replace")
+        numbers = np.asarray(ids, float)
+        known = np.where((numbers >= 0) & (numbers < len(self.surfaces)), numbers, self.unknown_id).astype(np.int32)
+        text = _joined(self.surfaces, known).to_pybytes().decode(errors="replace")
         return text.removeprefix(" ") if self.adds_space else text
 
 
+def _joined(parts: pa.BinaryArray, numbers: np.ndarray) -> pa.Buffer:
+    """The numbered parts one after the other, which is how they lie in the last buffer of an Arrow array."""
+    return parts.take(numbers).buffers()[-1]
+
+
 def _word_pattern(pieces: list[str]) -> str:
     """A pattern that cuts a text only where no piece can span the cut, so that all paths are bound to meet there."""
     stems = [piece.lstrip(_SPACE) for piece in pieces]
@@ -107,7 +122,7 @@ def _word_pattern(pieces: list[str]) -> str:
 
 
 class Encoder:
-    """One task's encoder. It remembers recent words, since the search starts afresh at each of them."""
+    """One task's encoder."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -116,8 +131,7 @@ class Encoder:
         self.normalise = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model).normalize
         self.words_of = re.compile(vocabulary.word_pattern).findall
         remembered = lru_cache(CACHE_ENTRIES)
-        self.merges, self.column = remembered(self._merges), remembered(self._column)
-        self.may_follow, self.word_ids = remembered(self._may_follow), remembered(self._word_ids)
+        self.merges, self.may_follow, self.column = map(remembered, (self._merges, self._may_follow, self._column))
 
     def _merges(self, piece: str) -> list[tuple]:
         """How BPE builds a piece: its first and last symbol before each merge, and that merge's score."""
@@ -148,49 +162,69 @@ class Encoder:
             else:
                 return True
 
+    def _packed_ids(self, piece: str) -> bytes:
+        known = self.vocabulary
+        if piece in known.ids or not known.byte_ids:
+            return array("i", [known.ids.get(piece, known.unknown_id)]).tobytes()
+        return array("i", [known.byte_ids[byte] for byte in piece.encode()]).tobytes()
+
     def _column(self, recent: str) -> tuple:
         """The end of the recent characters that may still grow into a piece, and the pieces that end with them."""
         scores = self.vocabulary.scores
         endings = [recent[start:] for start in range(len(recent) + 1)]
         pieces = [ending for ending in endings if ending in scores or len(ending) == 1]
         if self.vocabulary.is_bpe:
-            steps = [(-len(piece), piece, 0.0) for piece in pieces if self.merges(piece)[-1][0] == piece]
+            scored = {piece: 0.0 for piece in pieces if self.merges(piece)[-1][0] == piece}
         else:
-            steps = [(-len(piece), piece, scores.get(piece, -1e3)) for piece in pieces]
+            scored = {piece: scores.get(piece, _UNKNOWN_SCORE) for piece in pieces}
+        steps = [(-len(piece), piece, self._packed_ids(piece), score) for piece, score in scored.items()]
         return next(ending for ending in endings if ending in self.prefixes), steps
 
-    def stream(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces of the best path, each given out once no later character can change it."""
-        column, may_follow = self.column, self.may_follow
-        window = deque([[0.0, 0, "", None]], self.longest)
-        recent, next_check = "", self.longest
-        for end, character in enumerate(characters, 1):
-            recent, steps = column(recent + character)
+    def _advance(self, window: MutableSequence[list], characters: str) -> None:
+        """For each character, append the best path to the boundary after it."""
+        column, may_follow, end, recent = self.column, self.may_follow, window[-1][_END], window[-1][_RECENT]
+        for character in characters:
+            end, (recent, steps) = end + 1, column(recent + character)
             best, best_score = None, -math.inf
-            for back, piece, score in steps:
+            for back, piece, ids, score in steps:
                 before = window[back]
                 if before[_SCORE] + score > best_score and may_follow(before[_PIECE], piece):
                     best_score = before[_SCORE] + score
-                    best = [best_score, end, piece, before]
+                    best = [best_score, end, recent, piece, ids, before]
             window.append(best)
-            if end == next_check:
-                shared = _meeting_point(list(window)[-len(recent) - 1 :])
-                yield from _committed(shared)
-                # Paths that stay apart are compared less and less often, which keeps the time linear.
-                next_check += max(self.longest, end - shared[_END])
-        yield from _committed(window[-1])
-
-    def _word_ids(self, word: str) -> bytes:
-        known, ids = self.vocabulary, array("i")
-        for piece in self.stream(word):
-            if piece in known.ids:
-                ids.append(known.ids[piece])
-            else:
-                ids.extend([known.byte_ids[byte] for byte in piece.encode()] if known.byte_ids else [known.unknown_id])
-        return ids.tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.word_ids, self.words_of(self.normalise(text)))), np.int32)
+    def stream(self, characters: Iterable[str]) -> Iterator[bytes]:
+        """The packed ids of the best path, given out once no later character can change them."""
+        characters, window, stride = iter(characters), deque([list(_START)], self.longest), self.longest
+        while chunk := "".join(islice(characters, stride)):
+            self._advance(window, chunk)
+            shared = _meeting_point(list(window)[-len(window[-1][_RECENT]) - 1 :])
+            yield _ids_along(shared)
+            shared[_BEFORE] = None
+            # Paths that stay apart are compared less and less often, which keeps the time linear.
+            stride = max(self.longest, window[-1][_END] - shared[_END])
+        yield _ids_along(window[-1])
+
+    def _search_words(self, words: Iterable[str]) -> Iterator[bytes]:
+        """A word that fits into the window finds the paths through its beginning left there by the word before."""
+        window, stem = [list(_START)], ""
+        for word in words:
+            if len(word) > self.longest:
+                yield b"".join(self.stream(word))
+                continue
+            while not word.startswith(stem):
+                stem = stem[:-1]
+                window.pop()
+            self._advance(window, word[len(stem) :])
+            stem = word
+            yield _ids_along(window[-1])
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        number_of = defaultdict(count().__next__)
+        numbered = [np.fromiter(map(number_of.__getitem__, self.words_of(self.normalise(t))), np.int32) for t in texts]
+        in_order = sorted(number_of)
+        packed, place = pa.array(self._search_words(in_order), pa.binary()), np.argsort([*map(number_of.get, in_order)])
+        return [np.frombuffer(_joined(packed, place[words]), np.int32) for words in numbered]
 
 
 def _meeting_point(paths: list[list]) -> list:
@@ -202,14 +236,13 @@ def _meeting_point(paths: list[list]) -> list:
     return by_end.popitem()[1]
 
 
-def _committed(path: list) -> list[str]:
-    """The pieces of a path that were not given out yet. The path forgets them."""
-    pieces, step = [], path
-    while step[_BEFORE] is not None:
-        pieces.append(step[_PIECE])
-        step = step[_BEFORE]
-    path[_BEFORE] = None
-    return pieces[::-1]
+def _ids_along(path: list) -> bytes:
+    """The packed ids of a path since the last boundary at which ids were given out."""
+    parts = []
+    while path[_BEFORE] is not None:
+        parts.append(path[_IDS])
+        path = path[_BEFORE]
+    return b"".join(parts[::-1])
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False, *, text_col: str = "text") -> DataFrame:
@@ -225,15 +258,14 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False,
     def make_kernel():
         encoder = Encoder(vocabulary)
 
-        def encoded(text: str | None) -> tuple:
+        def result(text: str | None, ids: np.ndarray) -> tuple:
             if text is None:
                 return None, None, None
-            ids = encoder.encode(text)
-            return ids, len(ids), vocabulary.decode(ids.tolist()) == text if verify else None
+            return ids, len(ids), vocabulary.decode(ids) == text if verify else None
 
-        return lambda texts: list(map(encoded, texts))
+        return lambda texts: list(map(result, texts, encoder.encode(text or "" for text in texts)))
 
-    encode = sliced_udf("token_ids array<int>, n_tokens bigint, round_trip boolean", make_kernel)
+    encode = sliced_udf("token_ids array<int>, n_tokens bigint, round_trip boolean", make_kernel, BATCH_BYTES)
     return with_fields(docs, encode(F.make_valid_utf8(text_col)), ["token_ids", "n_tokens", *["round_trip"] * verify])
 
 
