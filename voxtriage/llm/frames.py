@@ -1,5 +1,6 @@
 """What the corpus operators share: running a helper over texts, and bringing findings back to their rows."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -7,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,6 +21,10 @@ ROW_KEY = ["doc", "version"]
 # A task turns about this much text into Python objects at a time, however large its Arrow batches are.
 SLICE_BYTES = 2 << 20
 
+# An executor holds several copies of each Arrow batch outside its heap, and Spark's default batch has 64 MB.
+ARROW_BATCH_BYTES = 8 << 20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -78,7 +83,11 @@ def sliced_udf(
     """An Arrow UDF that works in slices of about ``slice_bytes`` of its first argument, a text or an array.
 
     ``make_kernel`` is called once per task. The kernel gets one list per argument and returns one value per row.
+    Unless the session names a size for Arrow batches, this sets it to ``ARROW_BATCH_BYTES``.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -90,6 +99,10 @@ def sliced_udf(
             starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
             for start, stop in pairwise([*starts, len(slice_of_row)]):
                 yield pa.array(kernel(*(column[start:stop].to_pylist() for column in columns)), arrow_type)
+        # The worker process goes on to other tasks, and shouldn't keep this one's model and caches.
+        del kernel
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, result_type)
 

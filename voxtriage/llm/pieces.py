@@ -7,8 +7,8 @@ A unigram model scores a path by its pieces' log-probabilities. A BPE model has
 would give other ids than the ones that language models were trained on. There a step is allowed only if merging the two
 neighbouring pieces' characters gives those two pieces back. Exactly one path is made of such steps, that of BPE itself.
 
-All paths meet between words, so a task searches each distinct word of a batch once. It takes them in alphabetical
-order, and resumes the search where a word departs from the one before.
+All paths meet between words, so a task searches only the words that it hasn't seen lately. It takes them in
+alphabetical order, and resumes the search where a word departs from the one before.
 """
 
 import math
@@ -30,13 +30,12 @@ from pyspark.sql import functions as F
 
 from voxtriage.errors import ArtifactMissing
 from voxtriage.llm.components import local_stars
-from voxtriage.llm.frames import sliced_udf, text_udf, with_fields
+from voxtriage.llm.frames import ARROW_BATCH_BYTES, sliced_udf, text_udf, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# How many pairs of pieces and lattice columns a task remembers, each, and how much text it encodes at once.
+# About how many words, pairs of pieces and lattice columns a task remembers, each.
 CACHE_ENTRIES = 1 << 18
-BATCH_BYTES = 32 << 20
 
 _SPACE = "▁"
 _UNKNOWN_TEXT = " ⁇ ".encode()
@@ -130,6 +129,7 @@ class Encoder:
         self.prefixes = {piece[:end] for piece in vocabulary.ids for end in range(len(piece))}
         self.normalise = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model).normalize
         self.words_of = re.compile(vocabulary.word_pattern).findall
+        self.recent_words: dict[str, bytes] = {}
         remembered = lru_cache(CACHE_ENTRIES)
         self.merges, self.may_follow, self.column = map(remembered, (self._merges, self._may_follow, self._column))
 
@@ -222,9 +222,13 @@ class Encoder:
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         number_of = defaultdict(count().__next__)
         numbered = [np.fromiter(map(number_of.__getitem__, self.words_of(self.normalise(t))), np.int32) for t in texts]
-        in_order = sorted(number_of)
-        packed, place = pa.array(self._search_words(in_order), pa.binary()), np.argsort([*map(number_of.get, in_order)])
-        return [np.frombuffer(_joined(packed, place[words]), np.int32) for words in numbered]
+        known = self.recent_words
+        if len(known) > CACHE_ENTRIES:
+            known = self.recent_words = {word: known[word] for word in number_of if word in known}
+        unseen = sorted(word for word in number_of if word not in known)
+        known.update(zip(unseen, self._search_words(unseen)))
+        packed = pa.array([known[word] for word in number_of], pa.binary())
+        return [np.frombuffer(_joined(packed, words), np.int32) for words in numbered]
 
 
 def _meeting_point(paths: list[list]) -> list:
@@ -265,7 +269,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False,
 
         return lambda texts: list(map(result, texts, encoder.encode(text or "" for text in texts)))
 
-    encode = sliced_udf("token_ids array<int>, n_tokens bigint, round_trip boolean", make_kernel, BATCH_BYTES)
+    encode = sliced_udf("token_ids array<int>, n_tokens bigint, round_trip boolean", make_kernel, ARROW_BATCH_BYTES)
     return with_fields(docs, encode(F.make_valid_utf8(text_col)), ["token_ids", "n_tokens", *["round_trip"] * verify])
 
 
