@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from voxtriage.functions.columns import bound
 from voxtriage.llm.frames import ROW_KEY
 
-# The characters between words, as the inside of a regular expression's character class.
-WHITESPACE = r"\x20\x09-\x0D"
-ASCII_NON_ALPHANUMERIC = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The characters between words, as the inside of a regular expression's character class. They are listed one by one,
+# because Java then looks them up in a table, several times faster than it tests ranges.
+ASCII_NON_ALPHANUMERIC = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -23,7 +23,7 @@ def ascii_lower(text: Column | str) -> Column:
 
 def words_of(text: Column | str, separators: str) -> Column:
     """The runs of other characters than the separators; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{separators}]+"), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{separators}]+"), "")
 
 
 def merged_spans(spans: DataFrame, *summaries: Column) -> DataFrame:
