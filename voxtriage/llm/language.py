@@ -143,7 +143,7 @@ def fit_languages(
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", uniform_draw("text"))
     )
-    drawn = lowest_draws(settled(texts.drop("text").distinct()), max_training_rows, ["lang"])
+    drawn = lowest_draws(settled(texts.drop("text").distinct()), max_training_rows, "lang")
     cutoffs = settled(drawn.groupBy("lang").agg(F.max("draw").alias("cutoff")))
     n_languages = cutoffs.count()
     if n_languages > MAX_LANGUAGES:
@@ -163,7 +163,7 @@ def fit_languages(
         return len(specimen), *suffix_automaton(specimen)
 
     built = (
-        lowest_draws(passages, max(max_training_rows, n_bytes // PASSAGE_CHARS), ["lang"])
+        lowest_draws(passages, max(max_training_rows, n_bytes // PASSAGE_CHARS), "lang")
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("draw", "passage")))["passage"], " ").alias("text"))
         .select("lang", text_udf("size int, moves array<int>, targets array<int>", build)("text").alias("built"))

@@ -1,7 +1,5 @@
 """Samples that depend on the rows alone, so that a repeated task or another partitioning draws the same."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,17 +11,15 @@ def uniform_draw(*key: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*key), 11) / float(1 << 53)
 
 
-def lowest_draws(rows: DataFrame, n_rows: int, by: Sequence[str] = ()) -> DataFrame:
+def lowest_draws(rows: DataFrame, n_rows: int, by: str) -> DataFrame:
     """At most ``n_rows`` of each group, those with the lowest ``draw``. The rows are read twice.
 
     A group's size tells how low a draw has to be. Few more rows than wanted pass that test, so only those are sorted.
     """
-    grouped = rows.withColumn("group", F.struct(F.lit(0), *by))
-    sizes = settled(grouped.groupBy("group").count())
     return (
-        grouped.join(sizes, "group")
+        rows.join(settled(rows.groupBy(by).count()), by)
         .where(F.col("draw") * F.col("count") < 1.2 * n_rows + 100)
-        .withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("draw")))
+        .withColumn("place", F.row_number().over(Window.partitionBy(by).orderBy("draw")))
         .where(F.col("place") <= n_rows)
         .select(rows.columns)
     )

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
 from voxtriage.functions.arrays import sigmoid
+from voxtriage.functions.columns import draw_key
 from voxtriage.llm.frames import ROW_KEY, row_key, settled, text_udf, with_fields
-from voxtriage.llm.sampling import lowest_draws, uniform_draw
+from voxtriage.operators.ranking import cutoff_for_lowest
 
 MAX_TRAINING_ROWS = 200_000
 
@@ -122,8 +123,9 @@ def _sketch(text: str | None) -> tuple:
 
 def _drawn_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` documents with their label, drawn by a hash of the id."""
-    labels = labels.where(F.col("toxic").isin(0, 1)).dropna().groupBy("doc").agg(F.max("toxic").alias("toxic"))
-    return settled(lowest_draws(settled(labels.withColumn("draw", uniform_draw("doc"))), max_rows).drop("draw"))
+    labels = settled(labels.where(F.col("toxic").isin(0, 1)).dropna().groupBy("doc").agg(F.max("toxic").alias("toxic")))
+    draw = draw_key("toxicity", "doc")
+    return labels.where(draw < cutoff_for_lowest(labels, draw, lambda _: max_rows))
 
 
 def _independent_rows(examples: DataFrame) -> DataFrame:
