@@ -10,6 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxtriage.functions.columns import evaluated_once
 from voxtriage.llm.decontamination import benchmark_ngrams, decontaminate
 from voxtriage.llm.language import UNDETERMINED, fit_languages, identify_languages
 from voxtriage.llm.pieces import Vocabulary, encode_texts
@@ -51,8 +52,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(was_cut, n_chars).otherwise(F.col("row.n_chars")))
-    kept = remove_repeats(_boxed(docs)).where(~was_cut | F.col("text").rlike(r"\S"))
-    return kept.select(row.alias("row")).select("row.*")
+    cut = remove_repeats(_boxed(docs)).withColumn("text", evaluated_once(F.col("text")))
+    return cut.where(~was_cut | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
