@@ -1,9 +1,12 @@
 """Each corpus operator with its production settings, applied to the whole of its table in a data folder."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtriage.llm.decontamination import benchmark_ngrams, mark_contamination
+from voxtriage.llm.frames import text_udf
 from voxtriage.llm.language import fit_languages, identify_languages
 from voxtriage.llm.licenses import scan_licenses
 from voxtriage.llm.pieces import Vocabulary, encode_texts
@@ -37,15 +40,16 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
 
+def _word_digest(text: bytes | None) -> tuple[int, str]:
+    words = (text or b"").split()
+    return len(words), hashlib.sha256(b" ".join(words)).hexdigest()
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word repeats of earlier documents, and a digest of those it keeps."""
-    # Single spaces, by far the most gaps, are left alone instead of being replaced by themselves.
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
-    cut, kept = remove_repeats(table(spark, data_dir, "documents")).withColumn("kept", single_spaced), F.col("kept")
-    n_kept = F.octet_length(kept) - F.octet_length(F.replace(kept, F.lit(" "))) + (kept != "").cast("int")
-    return cut.select(
-        "doc_id", (n_kept + F.col("n_removed")).alias("n_words"), "n_removed", F.sha2(kept, 256).alias("kept_sha256")
-    )
+    kept = text_udf("n_words bigint, sha256 string", _word_digest)(F.col("text").cast("binary"))
+    cut = remove_repeats(table(spark, data_dir, "documents")).withColumn("kept", kept)
+    return cut.selectExpr("doc_id", "kept.n_words + n_removed as n_words", "n_removed", "kept.sha256 as kept_sha256")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from voxtriage.errors import InvalidInput
 from voxtriage.llm.frames import ROW_KEY, row_key, settled, text_udf, with_findings
-from voxtriage.llm.words import WHITESPACE, merged_spans, n_covered, without_spans
+from voxtriage.llm.words import merged_spans, n_covered
 
 MIN_WORDS = 13
 BLOCK_WORDS = 128
@@ -37,10 +37,25 @@ _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _PAIR_HASHES = np.random.PCG64(0).random_raw(1 << 16) * (np.arange(1 << 16) != int.from_bytes(b"  ", "little"))
 
 
-def _word_hashes(text: bytes) -> np.ndarray:
+def _spaced(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The text between two spaces with all white space made spaces, and the offsets of its words in the text itself."""
     spaced = np.frombuffer(b" %s " % text.translate(_TO_SPACES), np.uint8)
-    pairs, in_word = np.ndarray(len(spaced) - 1, "<u2", spaced, strides=1), spaced != ord(" ")
-    return np.add.reduceat(_PAIR_HASHES.take(pairs), np.flatnonzero(in_word[1:] > in_word[:-1]))
+    in_word = spaced != ord(" ")
+    return spaced, np.flatnonzero(in_word[1:] > in_word[:-1])
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    spaced, offsets = _spaced(text)
+    return np.add.reduceat(_PAIR_HASHES.take(np.ndarray(len(spaced) - 1, "<u2", spaced, strides=1)), offsets)
+
+
+def _cut(text: bytes | None, spans: list[dict]) -> bytes | None:
+    """The text less the words in the spans, each with the white space after it."""
+    if text is None:
+        return None
+    offsets = np.append(_spaced(text)[1], len(text))
+    ends = [0, *offsets[[span[end] for span in spans for end in ("start", "stop")]], len(text)]
+    return b"".join(text[start:stop] for start, stop in zip(ends[::2], ends[1::2]))
 
 
 @dataclass(frozen=True)
@@ -67,13 +82,11 @@ class _Matcher:
         positions = np.flatnonzero(np.bincount(lowest.astype(np.uint32)) > 0)
         return runs[positions].view(np.int64), positions.astype(np.int32)
 
-    def blocks(self, text: bytes) -> list[bytes]:
-        """Blocks of words, each with a margin that holds every window around the anchors that start in it."""
-        words = text.split()
-        return [
-            b" ".join(words[max(start - self.reach, 0) : start + BLOCK_WORDS + self.window - 1])
-            for start in range(0, len(words), BLOCK_WORDS)
-        ]
+    def blocks(self, text: bytes, wanted: list[int]) -> list[tuple]:
+        """Numbered blocks of words, each with a margin that holds every window around the anchors that start in it."""
+        words, length = text.split(), BLOCK_WORDS + self.window - 1
+        starts = ((block, block * BLOCK_WORDS) for block in wanted)
+        return [(block, b" ".join(words[max(start - self.reach, 0) : start + length])) for block, start in starts]
 
     def extend(self, own: bytes, source: bytes, seeds: list[int], origin: int, source_origin: int) -> tuple:
         """Extend seeds over two stretches that begin at the origins: the long matches, and the windows left open."""
@@ -148,12 +161,10 @@ def _seed_chains(texts: DataFrame, matcher: _Matcher) -> DataFrame:
 
 def _extended(chains: DataFrame, texts: DataFrame, matcher: _Matcher) -> DataFrame:
     """Fetch the words around each chain of seeds from both of its documents, and extend the seeds over them."""
-    wanted = chains.select(*_OWN_BLOCK).union(chains.select(*_SOURCE_BLOCK)).distinct()
-    blocks = settled(
-        texts.select(*ROW_KEY, F.posexplode(text_udf("array<binary>", matcher.blocks)("text")).alias("block", "words"))
-        .join(wanted, _OWN_BLOCK, "left_semi")
-        .distinct()
-    )
+    ends = chains.select(*_OWN_BLOCK).union(chains.select(*_SOURCE_BLOCK))
+    wanted = ends.groupBy(*ROW_KEY).agg(F.collect_set("block").alias("wanted"))
+    cut_out = text_udf("array<struct<block: int, words: binary>>", matcher.blocks)("text", "wanted")
+    blocks = settled(texts.join(wanted, ROW_KEY).select(*ROW_KEY, F.inline(cut_out)).distinct())
 
     def with_stretch(rows: DataFrame, name: str, block_key: list[str], bits_below: int) -> DataFrame:
         positions = F.transform("seeds", lambda seed: (F.shiftright(seed, bits_below) % (1 << 32)).cast("int"))
@@ -212,6 +223,7 @@ def remove_repeats(
     repeats = _repeats(_extended(_seed_chains(texts, matcher), texts, matcher), min_words)
     found = settled(merged_spans(repeats, F.min("source_id").alias("source_id")).withColumnRenamed("spans", "repeats"))
     spans = F.coalesce("repeats", F.array())
+    shortened = text_udf("binary", _cut)(F.when(F.size(spans) > 0, F.col(text_col).cast("binary")), spans)
     return with_findings(docs, found, id_col, text_col).withColumns(
-        {text_col: without_spans(F.col(text_col), spans, WHITESPACE), "repeats": spans, "n_removed": n_covered(spans)}
+        {text_col: F.coalesce(shortened.cast("string"), text_col), "repeats": spans, "n_removed": n_covered(spans)}
     )
