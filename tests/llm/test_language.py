@@ -20,16 +20,26 @@ def automata(spark):
     return fit_languages(_labelled(spark, LABELLED), max_training_rows=20)
 
 
-@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=60))
-def test_phrases_are_the_longest_substrings_of_the_specimen(specimen, text):
+def _assert_phrases_are_longest_substrings(specimen: bytes, text: bytes) -> None:
     expected, rest = 0, text
     while rest:
         longest = max(length for length in range(len(rest) + 1) if rest[:length] in specimen)
         expected, rest = expected + 1, rest[max(longest, 1) :]
-    moves, targets = (np.array(part, np.int32) for part in suffix_automaton(specimen.encode()))
-    assert len(moves) <= 3 * len(specimen)
-    segment = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert CrossParser(Automaton("x", len(specimen), moves, targets)).count_phrases(segment) == [expected]
+    moves = suffix_automaton(specimen)
+    assert np.count_nonzero(moves) <= 3 * len(specimen)
+    segment = np.frombuffer(text + bytes(3), np.uint8)[:, None]
+    for table in (moves, moves.astype(np.int32)):
+        assert CrossParser(Automaton("x", len(specimen), table)).count_phrases(segment) == [expected]
+
+
+@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=60))
+def test_phrases_are_the_longest_substrings_of_the_specimen(specimen, text):
+    _assert_phrases_are_longest_substrings(specimen.encode(), text.encode())
+
+
+@given(*[st.lists(st.sampled_from([1, 2, 3, 32, 127, 128, 254, 255]), min_size=1, max_size=200).map(bytes)] * 2)
+def test_states_that_overlap_in_the_table_keep_their_own_moves(specimen, text):
+    _assert_phrases_are_longest_substrings(specimen, text + specimen + text)
 
 
 def test_odd_rows(spark, automata):
@@ -67,6 +77,9 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_the_model_has_a_size_bound(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_TOTAL_BYTES", 3000)
     assert [automaton.specimen_bytes for automaton in fit_languages(_labelled(spark, LABELLED))] == [1000] * 3
+    monkeypatch.setattr(language, "MAX_TABLE_ENTRIES", 3000)
+    with pytest.raises(InvalidInput, match="specimen_bytes"):
+        fit_languages(_labelled(spark, LABELLED))
     monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
     with pytest.raises(InvalidInput, match="3 values"):
         fit_languages(_labelled(spark, LABELLED))

@@ -10,7 +10,6 @@ import string
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +19,9 @@ from voxtriage.llm.sampling import lowest_draws, uniform_draw
 
 UNDETERMINED = "und"
 
-# All specimens together. An automaton has under three moves per byte, so a model is smaller than 100 MB.
+# All specimens together, and all tables of moves, which travel to every task. Prose needs about three entries a byte.
 MAX_TOTAL_BYTES = 4 << 20
+MAX_TABLE_ENTRIES = 32 << 20
 MAX_LANGUAGES = 1024
 
 PASSAGE_CHARS = 256
@@ -30,18 +30,17 @@ PASSAGE_CHARS = 256
 SEGMENT_BYTES = 256
 
 _LENGTH_BITS = 3
-_NO_PHRASE = -256
+_NO_PHRASE, _ROOT = 0, 1
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters else ord(" ") for byte in range(256))
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """A suffix automaton. A state is a multiple of 256, and ``state + byte`` in ``moves`` leads to that target."""
+    """A suffix automaton. If a byte leads from a state to a target, ``moves[state + byte] == 256 * target + byte``."""
 
     language: str
     specimen_bytes: int
     moves: np.ndarray
-    targets: np.ndarray
 
 
 def _normalised(text: str) -> bytes:
@@ -49,8 +48,32 @@ def _normalised(text: str) -> bytes:
     return b" %s " % b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
 
 
-def suffix_automaton(specimen: bytes) -> tuple[list[int], list[int]]:
-    """The moves and targets of the smallest automaton that accepts all substrings (Blumer et al., 1985)."""
+def _interleaved(moves: list[dict[int, int]]) -> np.ndarray:
+    """The moves of all states in one table, each state shifted until it fits into the gaps (Tarjan and Yao, 1979).
+
+    A state is known by its shift. No two have the same, so the byte in an entry tells which state it belongs to.
+    """
+    shifts, shift, taken = [], _NO_PHRASE, 0
+    for own in moves:
+        wanted = sum(1 << byte for byte in own)
+        shift, taken = shift + 1, taken >> 1
+        while taken & wanted:
+            shift, taken = shift + 1, taken >> 1
+        taken |= wanted
+        shifts.append(shift)
+    table = np.zeros(shift + 256, np.int64)
+    places = [state + byte for state, own in zip(shifts, moves) for byte in own]
+    table[places] = [256 * shifts[target] + byte for own in moves for byte, target in own.items()]
+    return table
+
+
+def _narrowed(moves: np.ndarray) -> np.ndarray:
+    """In 32 bits where those are enough, so that twice as many moves stay in the processor's cache."""
+    return moves.astype(np.int32) if moves.max() < 1 << 31 else moves
+
+
+def suffix_automaton(specimen: bytes) -> np.ndarray:
+    """The moves of the smallest automaton that accepts all substrings (Blumer et al., 1985)."""
     moves, link, length, last = [{}], [-1], [0], 0
 
     def add_state(own_moves: dict, own_link: int, own_length: int) -> int:
@@ -72,34 +95,32 @@ def suffix_automaton(specimen: bytes) -> tuple[list[int], list[int]]:
             while state >= 0 and moves[state][byte] == target:
                 moves[state][byte] = clone
                 state = link[state]
-    return (
-        [state * 256 + byte for state, own in enumerate(moves) for byte in own],
-        [target * 256 for own in moves for target in own.values()],
-    )
+    return _interleaved(moves)
 
 
 class CrossParser:
     """Parses many segments against one automaton in step. Segments are the columns of a matrix, padded with zeros."""
 
     def __init__(self, automaton: Automaton):
-        self.moves = pd.Index(automaton.moves)
-        self.targets = np.append(automaton.targets, np.int32(_NO_PHRASE))
-        self.openings = self.targets[self.moves.get_indexer(np.arange(256, dtype=np.int32))]
+        self.moves = automaton.moves
+        from_root = self.moves[_ROOT : _ROOT + 256]
+        self.openings = np.where(from_root % 256 == np.arange(256), from_root // 256, _NO_PHRASE)
         self.phrase_bits = math.log2(automaton.specimen_bytes) + _LENGTH_BITS
 
     def count_phrases(self, segments: np.ndarray) -> np.ndarray:
-        states = np.full(segments.shape[1], _NO_PHRASE, np.int32)
+        states = np.full(segments.shape[1], _NO_PHRASE, self.moves.dtype)
         phrases = np.zeros_like(states)
         for symbols in segments:
-            move = self.moves.get_indexer(states + symbols)
-            phrases += (move < 0) & (symbols > 0)
-            states = np.where(move < 0, self.openings.take(symbols), self.targets.take(move))
+            move = self.moves.take(states + symbols)
+            is_stuck, states = move.astype(np.uint8) != symbols, move >> 8
+            phrases += is_stuck & (symbols > 0)
+            states += is_stuck * (self.openings.take(symbols) - states)
         return phrases
 
     def count_bits(self, segments: np.ndarray) -> np.ndarray:
         """A byte that the specimen lacks is a phrase of its own, and has to be spelled out as well."""
         is_foreign = (self.openings == _NO_PHRASE) & (np.arange(256) > 0)
-        return self.count_phrases(segments) * self.phrase_bits + 8 * is_foreign[segments].sum(axis=0)
+        return self.count_phrases(segments) * self.phrase_bits + 8 * is_foreign[segments].sum(axis=0, dtype=np.int32)
 
 
 def _identify(texts: list[str | None], parsers: dict[str, CrossParser]) -> list[tuple]:
@@ -160,18 +181,20 @@ def fit_languages(
 
     def build(text: str) -> tuple:
         specimen = _normalised(text)[:n_bytes]
-        return len(specimen), *suffix_automaton(specimen)
+        return len(specimen), suffix_automaton(specimen)
 
-    built = (
+    built = settled(
         lowest_draws(passages, max(max_training_rows, n_bytes // PASSAGE_CHARS), "lang")
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("draw", "passage")))["passage"], " ").alias("text"))
-        .select("lang", text_udf("size int, moves array<int>, targets array<int>", build)("text").alias("built"))
+        .select("lang", text_udf("size int, moves array<bigint>", build)("text").alias("built"))
         .select("lang", "built.*")
     )
+    if (built.agg(F.sum(F.size("moves"))).first()[0] or 0) > MAX_TABLE_ENTRIES:
+        raise InvalidInput("The automata are too large to send to every task; lower specimen_bytes.")
     return [
-        Automaton(lang.as_py(), size.as_py(), moves.values.to_numpy(), targets.values.to_numpy())
-        for lang, size, moves, targets in zip(*built.toArrow().sort_by("lang").columns)
+        Automaton(lang.as_py(), size.as_py(), _narrowed(moves.values.to_numpy()))
+        for lang, size, moves in zip(*built.toArrow().sort_by("lang").columns)
     ]
 
 
