@@ -2,6 +2,7 @@
 
 import random
 import re
+from string import ascii_lowercase
 
 import pytest
 
@@ -36,6 +37,58 @@ def _assert_follows_the_list(rows) -> None:
         assert row.verdict in ("allow", "block")
 
 
+def _rules_by_brute_force(known: list[tuple[str, str]], min_support: float, min_confidence: float) -> dict:
+    """Support and confidence by tokens and verdict, from a list of every frequent set of tokens."""
+    baskets = [_tokens(url) for url, _ in known]
+    matching = {frozenset(): set(range(len(known)))}
+    for token in set().union(*baskets):
+        having = {row for row, basket in enumerate(baskets) if token in basket}
+        longer = {tokens | {token}: rows & having for tokens, rows in matching.items()}
+        matching |= {tokens: rows for tokens, rows in longer.items() if len(rows) / len(known) >= min_support}
+    del matching[frozenset()]
+    rules = {}
+    for verdict in "allow", "block":
+        right = {row for row, (_, label) in enumerate(known) if label == verdict}
+        confidence = {tokens: len(rows & right) / len(rows) for tokens, rows in matching.items()}
+        for tokens, rows in matching.items():
+            support = len(rows & right) / len(known)
+            does_better = all(confidence[tokens] > confidence.get(tokens - {token}, 0) for token in tokens)
+            if support >= min_support and confidence[tokens] >= min_confidence and does_better:
+                rules[tokens, verdict] = support, confidence[tokens]
+    return rules
+
+
+def _mined(spark, known: list[tuple[str, str]], *thresholds: float) -> dict:
+    rules = mine_url_rules(spark.createDataFrame(known, "url string, verdict string"), *thresholds).collect()
+    found = {(frozenset(rule.tokens), rule.verdict): (rule.support, rule.confidence) for rule in rules}
+    assert len(found) == len(rules)
+    return found
+
+
+def _template(n_words: int) -> list[str]:
+    return [first + second for first in ascii_lowercase for second in ascii_lowercase][:n_words]
+
+
+def _tracked_if_blocked(n_words: int, share_kept: float) -> list[tuple[str, str]]:
+    generator, known = random.Random(0), []
+    for number in range(240):
+        domain, language = generator.choice(["net", "com"]), generator.choice(["es", "fr", "en"])
+        is_blocked = domain == "net" and language != "en"
+        query = "&".join(word for word in _template(n_words) if is_blocked and generator.random() < share_kept)
+        known.append((f"https://example.{domain}/{language}/{number}?{query}", "block" if is_blocked else "allow"))
+    return known
+
+
+def _noisily_labelled(n_parameters: int) -> list[tuple[str, str]]:
+    generator, known = random.Random(1), []
+    parameters = ["free=yes", "bets=on", *_template(n_parameters - 2)]
+    for number in range(300):
+        query = [parameter for parameter in parameters if generator.random() < 0.7]
+        is_blocked = set(parameters[:3]).issubset(query) != (generator.random() < 0.05)
+        known.append((f"https://example.org/{number}?{'&'.join(query)}", "block" if is_blocked else "allow"))
+    return known
+
+
 def test_odd_rows(spark):
     urls = [
         *[None, "", "example.com/en/", "://", "http://com", "http://com/", "http://example.com:80/en/"],
@@ -75,6 +128,35 @@ def test_mined_rules_find_a_combination_that_no_single_token_reveals(spark):
     assert dict(judged.select("url", "verdict").collect()) == unseen
 
 
+@pytest.mark.parametrize("share_kept", [1.0, 0.9])
+def test_a_long_template_on_one_label_hides_no_rule(spark, share_kept):
+    known = _tracked_if_blocked(12, share_kept)
+    found = _mined(spark, known, 0.1, 0.95)
+    assert (frozenset({"host:net", "path:es"}), "block") in found
+    assert found == _rules_by_brute_force(known, 0.1, 0.95)
+
+
+def test_a_template_with_too_many_subsets_to_list_gives_one_rule_per_word(spark):
+    known = _tracked_if_blocked(60, 0.9)
+    expected = _rules_by_brute_force([(url.partition("?")[0], verdict) for url, verdict in known], 0.1, 0.95)
+    for token in (f"query:{word}" for word in _template(60)):
+        expected[frozenset({token}), "block"] = sum(token in _tokens(url) for url, _ in known) / len(known), 1.0
+    assert _mined(spark, known, 0.1, 0.95) == expected
+
+
+@pytest.mark.parametrize("n_parameters", [9, 12])
+def test_long_rules_are_found_with_each_of_the_tokens_that_go_together(spark, n_parameters):
+    known = _noisily_labelled(n_parameters)
+    expected = _rules_by_brute_force(known, 0.1, 0.9)
+    assert max(len(tokens) for tokens, _ in expected) > 4
+    assert _mined(spark, known, 0.1, 0.9) == expected
+
+
+def test_a_rule_with_exactly_the_least_support_is_found(spark):
+    known = [(f"a://bets/{n}", "block") if n < 7 else (f"a://news/{n}", "allow") for n in range(100)]
+    assert _mined(spark, known, 0.07)[frozenset({"host:bets"}), "block"] == (0.07, 1.0)
+
+
 def test_ties_go_to_the_longer_host_and_then_to_blocking(spark):
     entries = [("b.org", "/", "allow"), ("org", "/xy", "block"), ("c.org", None, "allow"), ("C.org", "", "block")]
     mined = [(["host:d"], "allow", 0.5, 1.0), (["host:d", "path:z"], "block", 0.5, 1.0)]

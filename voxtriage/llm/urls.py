@@ -1,5 +1,9 @@
 """URL filtering by a hand-written list, extended by association rules that FP-growth mines from labelled URLs."""
 
+from bisect import bisect_left
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 from voxtriage.errors import InvalidInput
 from voxtriage.llm.frames import settled, unused_name
 from voxtriage.llm.words import ascii_lower
+from voxtriage.runtime import spread
 
 ALLOW, BLOCK = "allow", "block"
 LIST_SCHEMA = "host string, path string, verdict string"
@@ -14,7 +19,9 @@ RULE_SCHEMA = "tokens array<string>, verdict string, support double, confidence
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.95
-BASKET_TOKENS = 10
+
+# The longest basket whose subsets FP-growth lists quickly. It decides how rules are counted, not which are found.
+FP_GROWTH_ITEMS = 10
 
 
 def host_of(url: Column) -> Column:
@@ -73,50 +80,131 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _proposed_rules(
-    examples: DataFrame, n_examples: int, min_support: float, min_confidence: float, basket_tokens: int
-) -> DataFrame:
-    """``tokens``, rarest first, and ``verdict`` of the confident rules that do better than with any token left out."""
-    is_blocked = (F.col("label") == BLOCK).cast("int")
-    overall = examples.agg(F.avg(is_blocked)).first()[0]
-    items = examples.withColumn("token", F.explode(tokens_of(F.col("url"))))
-    frequent = settled(
-        items.groupBy("token")
-        .agg(F.count("*").alias("n_urls"), F.abs(F.avg(is_blocked) - overall).alias("contrast"))
-        .where(F.col("n_urls") / n_examples >= min_support)
+def _frequent_items(occurrences: DataFrame, min_count: int) -> DataFrame:
+    """Frequent tokens that occur in exactly the same URLs, as the ``members`` of one ``item``.
+
+    Sets of URLs are compared by their size and a 128-bit digest.
+    """
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "url", "label")) for half in range(2)])
+    return (
+        occurrences.groupBy("token")
+        .agg(F.count("*").alias("n_urls"), digest.alias("digest"))
+        .where(F.col("n_urls") >= min_count)
+        .groupBy("n_urls", "digest")
+        .agg(F.min("token").alias("item"), F.collect_list(F.struct("n_urls", "token")).alias("members"))
+        .select("item", "members")
     )
-    ranked = F.sort_array(F.collect_list(F.struct("contrast", "token")), asc=False)["token"]
-    baskets = settled(
-        items.join(frequent, "token")
-        .groupBy("url", "label")
-        .agg(F.array_append(F.slice(ranked, 1, basket_tokens), F.col("label")).alias("items"))
-        .select("items")
+
+
+def _counted_by_fp_growth(baskets: DataFrame, n_baskets: int, min_count: int) -> DataFrame:
+    """``items``, ``verdict``, ``n_right`` and ``n_wrong`` of every frequent rule."""
+    n_tasks = baskets.sparkSession.sparkContext.defaultParallelism
+    # Spark ML rounds the share up to a count, which a floating-point error could raise by one.
+    miner = FPGrowth(minSupport=(min_count - 0.5) / n_baskets, numPartitions=n_tasks)
+    mined = miner.fit(baskets.select(F.array_append("basket", F.col("label")).alias("items")))
+    labels = F.lit([ALLOW, BLOCK])
+    itemsets = settled(
+        mined.freqItemsets.select(
+            F.sort_array(F.array_except("items", labels)).alias("items"),
+            F.get(F.array_intersect("items", labels), 0).alias("verdict"),
+            "freq",
+        )
     )
-    n_tasks = examples.sparkSession.sparkContext.defaultParallelism
-    mined = FPGrowth(minSupport=min_support, minConfidence=min_confidence, numPartitions=n_tasks).fit(baskets)
-    rules = settled(
-        mined.associationRules.select(
-            F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence"
-        ).where(F.col("verdict").isin(ALLOW, BLOCK))
+    return (
+        itemsets.where(F.col("verdict").isNotNull())
+        .withColumnRenamed("freq", "n_right")
+        .join(itemsets.where(F.col("verdict").isNull()).drop("verdict"), "items")
+        .select("items", "verdict", "n_right", (F.col("freq") - F.col("n_right")).alias("n_wrong"))
     )
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_urls", "token")))
+
+
+def _with_shorter(rules: DataFrame) -> DataFrame:
+    """One row per rule and ``item``, with the ``shorter`` set that lacks this item."""
+    return rules.withColumn("item", F.explode("items")).withColumn("shorter", F.array_remove("items", F.col("item")))
+
+
+def _extensions(baskets: DataFrame, open_levels: Sequence[DataFrame], min_count: int) -> DataFrame:
+    """The counts of the frequent rules that add one later item to a rule of the last level, or to nothing."""
+
+    def extended(sets: DataFrame) -> DataFrame:
+        rest = F.slice("basket", F.col("pos") + 2, F.size("basket"))
+        longer = {"items": F.array_append("items", F.col("item")), "basket": rest}
+        return sets.select("*", F.posexplode("basket").alias("pos", "item")).withColumns(longer).drop("pos", "item")
+
+    def side(verdict: str, other: str) -> Column:
+        return F.struct(F.lit(verdict).alias("verdict"), F.col(verdict).alias("n_right"), F.col(other).alias("n_wrong"))
+
+    held = extended(spread(baskets).withColumn("items", F.array().cast("array<string>")))
+    for level in open_levels:
+        held = extended(held.join(level, "items", "left_semi"))
     return (
-        rules.withColumn("token", F.explode("tokens"))
-        .withColumn("shorter", F.array_remove("tokens", F.col("token")))
-        .join(rules.toDF("shorter", "verdict", "to_beat"), ["shorter", "verdict"], "left")
-        .join(frequent, "token")
-        .groupBy("tokens", "verdict", "confidence")
-        .agg(F.max("to_beat").alias("to_beat"), rarest_first.alias("by_use"))
+        held.groupBy("items")
+        .agg(*[F.sum(label).alias(label) for label in (ALLOW, BLOCK)])
+        .select("items", F.inline(F.array(side(ALLOW, BLOCK), side(BLOCK, ALLOW))))
+        .where(F.col("n_right") >= min_count)
+    )
+
+
+def _counted_by_level(baskets: DataFrame, min_count: int) -> DataFrame:
+    """Like ``_counted_by_fp_growth``, but without the rules that are sure to be pruned.
+
+    An item that rids a rule of no wrongly matched URL can't raise its confidence, nor that of any longer rule. So a
+    rule is extended only while it has wrong matches, and fewer than with any of its items left out.
+    """
+    baskets = settled(baskets.groupBy("basket").pivot("label", [ALLOW, BLOCK]).count().fillna(0))
+    levels, open_levels = [settled(_extensions(baskets, [], min_count))], []
+    while not (open_rules := levels[-1].where(F.col("n_wrong") > 0)).isEmpty():
+        open_levels.append(open_rules)
+        baskets = settled(
+            baskets.withColumn("item", F.explode("basket"))
+            .join(open_rules.select(F.explode("items").alias("item")).distinct(), "item")
+            .groupBy("basket", ALLOW, BLOCK)
+            .agg(F.sort_array(F.collect_list("item")).alias("in_use"))
+            .groupBy(F.col("in_use").alias("basket"))
+            .agg(*[F.sum(label).alias(label) for label in (ALLOW, BLOCK)])
+        )
+        shorter = open_rules.select(F.col("items").alias("shorter"), "verdict", F.col("n_wrong").alias("to_beat"))
+        longer = (
+            _with_shorter(_extensions(baskets, open_levels, min_count))
+            .join(shorter, ["shorter", "verdict"])
+            .groupBy(*open_rules.columns)
+            .agg(F.count("*").alias("n_open"), F.min("to_beat").alias("to_beat"))
+            .where((F.col("n_open") == F.size("items")) & (F.col("n_wrong") < F.col("to_beat")))
+        )
+        levels.append(settled(longer.select(*open_rules.columns)))
+    return reduce(DataFrame.union, levels)
+
+
+def _pruned(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """The rules that do better than with any item left out, with the members of each item as ``choices``."""
+    shorter = rules.select(F.col("items").alias("shorter"), "verdict", F.col("confidence").alias("to_beat"))
+    return (
+        _with_shorter(rules)
+        .join(shorter, ["shorter", "verdict"], "left")
+        .join(items, "item")
+        .groupBy(*rules.columns)
+        .agg(F.max("to_beat").alias("to_beat"), F.collect_list("members").alias("choices"))
         .where(F.col("confidence") > F.coalesce("to_beat", F.lit(0.0)))
-        .select(F.col("by_use.token").alias("tokens"), "verdict")
     )
 
 
+def _spelled_out(rules: DataFrame) -> DataFrame:
+    """One rule for each way to choose a member of every item, with these as its ``tokens``, rarest first.
+
+    A second member of the same item would match the same URLs, so that rule would be pruned.
+    """
+    longest = rules.agg(F.max(F.size("choices"))).first()[0] or 1
+    names = [f"member_{place}" for place in range(longest)]
+    for place, name in enumerate(names):
+        rules = rules.withColumn(name, F.explode_outer(F.get("choices", place)))
+    tokens = F.sort_array(F.array_compact(F.array(*names)))["token"]
+    return rules.select(tokens.alias("tokens"), "verdict", "support", "confidence")
+
+
 def mine_url_rules(
     labelled: DataFrame,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
-    basket_tokens: int = BASKET_TOKENS,
     *,
     url_col: str = "url",
     verdict_col: str = "verdict",
@@ -124,26 +212,38 @@ def mine_url_rules(
     """Rules "a URL with all of these ``tokens`` gets this ``verdict``", with their ``support`` and ``confidence``.
 
     Learns from every distinct URL that is labelled ``allow`` or ``block``; other rows and null URLs are skipped, and no
-    rows give no rules. A rule that is no more confident than with one token fewer is pruned.
+    rows give no rules. Every rule that meets both thresholds is found, but one that is no more confident than with one
+    token fewer is pruned.
 
-    FP-growth lists every subset of a frequent basket, so a template with 60 shared tokens would never end. It therefore
-    proposes rules from each URL's ``basket_tokens`` frequent tokens that say most about the label, which bounds the
-    itemsets by ``2 ** (basket_tokens + 1) / min_support``. Rules are then measured and matched on all tokens.
+    FP-growth lists every subset of a frequent basket, so a template with 60 shared tokens would never end. Tokens that
+    occur in the same URLs are therefore mined as one item. If a basket still has more than ``FP_GROWTH_ITEMS``, rules
+    are counted level by level instead, which gives the same rules.
     """
     if not (0 < min_support <= 1 and 0 < min_confidence <= 1):
         raise InvalidInput("Support and confidence are shares above 0.")
     examples = labelled.select(F.col(url_col).alias("url"), F.col(verdict_col).alias("label")).dropna()
     examples = settled(examples.where(F.col("label").isin(ALLOW, BLOCK)).distinct())
     n_examples = examples.count()
-    if not n_examples:
-        return labelled.sparkSession.createDataFrame([], RULE_SCHEMA)
-    n_right = F.count_if(F.col("label") == F.col("verdict"))
-    return settled(
-        _matches(examples, _proposed_rules(examples, n_examples, min_support, min_confidence, basket_tokens))
-        .groupBy("tokens", "verdict")
-        .agg((n_right / n_examples).alias("support"), (n_right / F.count("*")).alias("confidence"))
-        .where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
+    min_count = bisect_left(range(n_examples), min_support, key=lambda count: count / n_examples)
+    occurrences = examples.withColumn("token", F.explode(tokens_of(F.col("url"))))
+    items = settled(_frequent_items(occurrences, min_count))
+    baskets = settled(
+        occurrences.join(items.select(F.col("item").alias("token")), "token")
+        .groupBy("url", "label")
+        .agg(F.sort_array(F.collect_list("token")).alias("basket"))
+        .drop("url")
     )
+    n_baskets, longest = baskets.agg(F.count("*"), F.max(F.size("basket"))).first()
+    if not n_baskets:
+        return labelled.sparkSession.createDataFrame([], RULE_SCHEMA)
+    if longest <= FP_GROWTH_ITEMS:
+        counted = _counted_by_fp_growth(baskets, n_baskets, min_count)
+    else:
+        counted = _counted_by_level(baskets, min_count)
+    support, confidence = F.col("n_right") / n_examples, F.col("n_right") / (F.col("n_right") + F.col("n_wrong"))
+    rules = counted.select("items", "verdict", support.alias("support"), confidence.alias("confidence"))
+    kept = settled(_pruned(rules.where(F.col("confidence") >= min_confidence), items))
+    return settled(_spelled_out(kept))
 
 
 def judge_urls(
