@@ -17,6 +17,7 @@ from voxtriage.models.ensembles import FOREST_DEPTH, fit_boosting, fit_forest, o
 from voxtriage.models.logistic import fit_logistic
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.operators.scoring import score
+from voxtriage.plans.model_studies import learning_curve
 from voxtriage.plans.preprocess import split_patients
 from voxtriage.queries import folder, requests, training
 from voxtriage.sources.model_tables import ready_to_score
@@ -109,6 +110,20 @@ def test_the_learning_curve(spark, large_dir):
             assert row.roc_auc == pytest.approx(by_hand.auc(held_out["class"], optimum), abs=0.001)
 
 
+def test_the_learning_curve_tells_how_many_patients_each_model_was_fitted_on(spark, small_dir):
+    features = by_hand.listed_features(small_dir)
+    n_patients = len(_sides(small_dir, features)[0])
+    half, bound = (n_patients + 1) // 2, n_patients * 3 // 4
+    split = split_patients(folder.recordings(spark, small_dir), features)
+    found = learning_curve(split, percents=(50, 100), n_trees=2, max_training_rows=bound).collect()
+    assert {(row.model, row.pct): row.n_training for row in found} == {
+        ("logistic_regression", 50): half,
+        ("logistic_regression", 100): n_patients,
+        ("random_forest", 50): half,
+        ("random_forest", 100): bound,
+    }
+
+
 @pytest.mark.parametrize("fit, estimator", [(fit_forest, RandomForestClassifier), (fit_boosting, GBTClassifier)])
 def test_converted_trees_give_the_probabilities_of_spark_ml(odd_training, monkeypatch, fit, estimator):
     fitted, spark_fit = [], estimator.fit
