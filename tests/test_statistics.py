@@ -1,7 +1,10 @@
 """Correlations, pruning and quantiles."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from voxtriage.errors import InvalidInput
-from voxtriage.operators.correlation import Cohorts, pairwise_correlations
+from voxtriage.functions.arrays import to_lists
+from voxtriage.operators.correlation import Cohorts, _scan, pairwise_correlations
 from voxtriage.operators.matrix import FeatureMatrix
 from voxtriage.operators.patients import diagnosed_patients
 from voxtriage.operators.profile import class_quantiles
 from voxtriage.operators.selection import StrongPairs, best_features, screen_features
 from voxtriage.queries import exploration
+from voxtriage.runtime import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 
 
 def test_correlations_of_overlapping_cohorts_across_partitions(spark):
@@ -38,6 +43,52 @@ def test_correlations_of_overlapping_cohorts_across_partitions(spark):
         np.testing.assert_allclose(pairs.r, rows.corr().to_numpy()[pairs.a, pairs.b], atol=1e-9)
 
 
+def _peak_bytes_of_scan(n_rows: int, width: int) -> int:
+    values = np.random.default_rng(0).normal(size=(n_rows, width))
+    batch = pa.record_batch({"part": np.zeros(n_rows, np.int32), "values": to_lists(values)})
+    tracemalloc.start()
+    try:
+        list(_scan(iter([batch]), width))
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_ten_times_the_rows_are_correlated_in_the_same_memory():
+    assert _peak_bytes_of_scan(20_000, width=200) < 1.2 * _peak_bytes_of_scan(2_000, width=200)
+
+
+def test_wide_rows_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    rows = spark.range(5000, numPartitions=1).selectExpr("array_repeat(double(id), 750) as `values`")
+    matrix = FeatureMatrix(rows, [f"x{pos}" for pos in range(750)])
+    spark.conf.set(ARROW_BATCH_SETTING, "1000000")
+    pairwise_correlations(matrix)
+    assert spark.conf.get(ARROW_BATCH_SETTING) == "1000000"
+    spark.conf.unset(ARROW_BATCH_SETTING)
+    pairwise_correlations(matrix)
+    assert rows.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 1.1 * ARROW_BATCH_BYTES
+
+
+def test_correlations_of_a_task_with_many_slices_of_rows(spark):
+    generator = np.random.default_rng(1)
+    values = generator.normal(size=(12_000, 6)) + generator.normal(size=(12_000, 1))
+    values[generator.random(values.shape) < 0.2] = np.nan
+    values[:, 1], values[:9000, 2], values[7000, 3] = 0.1, np.nan, 1e5
+    values[:, 4] = np.where(np.isnan(values[:, 5]), generator.normal(size=12_000), 0.7)
+    table = pd.DataFrame(values).add_prefix("x")
+    matrix = FeatureMatrix.from_wide(spark.createDataFrame(table).coalesce(1), list(table.columns))
+
+    pairs = pairwise_correlations(matrix).toPandas()
+
+    present = table.notna().to_numpy(dtype=int)
+    assert len(pairs) == 21
+    np.testing.assert_array_equal(pairs.n, (present.T @ present)[pairs.a, pairs.b])
+    np.testing.assert_allclose(pairs.r, table.corr().to_numpy()[pairs.a, pairs.b], atol=1e-12)
+
+
 def test_rounding_in_the_mean_of_a_constant_is_not_variation(spark):
     # Patient 12 has nearly all rows, and so by far the largest rounding error.
     recordings = spark.range(500_000, numPartitions=1).selectExpr("least(id, 12) as id")
