@@ -5,9 +5,11 @@ import pytest
 from tests import by_hand
 from tests.odd_study import LISTED, altered
 from voxtriage.errors import InvalidInput
-from voxtriage.models.classifiers import BOOSTED, LINEAR, LinearModel
+from voxtriage.models.classifiers import BOOSTED, FOREST, LINEAR, LinearModel, Nodes, TreeModel
+from voxtriage.models.paths import leaf_paths, leaf_words
 from voxtriage.operators.matrix import FeatureMatrix
-from voxtriage.operators.shapley import ALL_SETS, feature_sets, shapley_values
+from voxtriage.operators.scoring import _leaf_totals
+from voxtriage.operators.shapley import ALL_SETS, _exact, _tree_mixes, feature_sets, shapley_values
 from voxtriage.queries import evaluation, explanation
 from voxtriage.sources.model_tables import ModelTableFolder
 
@@ -52,6 +54,54 @@ def test_values_are_exact_when_all_sets_are_asked_for_and_close_otherwise(spark,
         _assert_follows_the_definition(rows, lambda known, p=predict: p(background.assign(**known)).mean(), patients)
 
 
+def _random_trees(kind: str, width: int, depths: list[int], lopsided: bool = False) -> TreeModel:
+    """Full trees with whole thresholds or, if ``lopsided``, chains that test one feature after the other."""
+    generator, nodes = np.random.default_rng(0), []
+
+    def grow(tree: int, depth: int) -> int:
+        at = len(nodes)
+        nodes.append((tree, -1, 0.0, -1, -1, generator.random(), 0.0, generator.integers(1, 9)))
+        if depth:
+            feature = depth - 1 if lopsided else generator.integers(width)
+            threshold = 3.0 if lopsided else generator.integers(-2, 3)
+            left, right = grow(tree, depth - 1), grow(tree, 0 if lopsided else depth - 1)
+            nodes[at] = (tree, feature, threshold, left, right, 0.0, 1.0, nodes[left][-1] + nodes[right][-1])
+        return at
+
+    for tree, depth in enumerate(depths):
+        grow(tree, depth)
+    features = [f"x{pos}" for pos in range(width)]
+    return TreeModel("m", kind, features, 0.0, "", "m", nodes=Nodes(*map(np.array, zip(*nodes))))
+
+
+def test_patients_who_fare_alike_at_a_leaf_share_its_work(monkeypatch):
+    forest, rows = _random_trees(FOREST, 5, [3, 3]), np.random.default_rng(1).normal(size=(4000, 5))
+    sizes, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda logs: sizes.append(logs.size) or exp(logs))
+    values, base = _exact(forest, list(leaf_paths(forest)), rows)
+    n_leaves, n_outcomes, n_points = 16, 8, 2
+    assert 0 < sum(sizes) <= n_leaves * n_outcomes * n_points
+    np.testing.assert_allclose(values.sum(axis=1) + base, forest.link(_leaf_totals(forest, rows)), atol=1e-12)
+
+
+@pytest.mark.parametrize("n_rows", [1, 255, 256])
+def test_forest_values_add_up_on_empty_and_long_paths_and_at_thresholds(n_rows):
+    forest = _random_trees(FOREST, 70, [0, 9, 70], lopsided=True)
+    rows = np.random.default_rng(2).normal(scale=2, size=(n_rows, 70)).round()
+    values, base = _exact(forest, list(leaf_paths(forest)), rows)
+    np.testing.assert_allclose(values.sum(axis=1) + base, forest.link(_leaf_totals(forest, rows)), atol=1e-12)
+
+
+@pytest.mark.parametrize("depths", [[0], [0, 1, 6, 7], [8] * 9, [2] * 30])
+def test_mixes_reach_the_leaves_that_scoring_reaches(depths):
+    model, generator = _random_trees(BOOSTED, 6, depths), np.random.default_rng(3)
+    rows, background = (generator.integers(-6, 7, size=(n_rows, 6)) / 2 for n_rows in (40, 7))
+    masks = np.vstack([np.zeros(6, bool), np.ones(6, bool), generator.random((8, 6)) < 0.5])
+    for mask, totals in zip(masks, _tree_mixes(list(leaf_words(model)), rows, background, masks), strict=True):
+        mixed = np.where(mask, rows[:, None], background).reshape(-1, 6)
+        np.testing.assert_allclose(totals.ravel(), _leaf_totals(model, mixed), atol=1e-12)
+
+
 @pytest.mark.parametrize("n_features, n_sets", [(2, 100), (7, 100), (30, 100), (30, 1002), (50, 150)])
 def test_a_budget_is_used_as_given(n_features, n_sets):
     masks, weights = feature_sets(n_features, n_sets, seed=0)
